@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import strict_date
@@ -148,16 +148,14 @@ def assign_ranges(games: DataFrame, ranges: DataFrame) -> DataFrame:
     return games.join(F.broadcast(days), "released_date")
 
 
-def paginate(
-    games_in_ranges: DataFrame, page_size: int = PAGE_SIZE, record_columns: list[str] | None = None
-) -> DataFrame:
+def paginate(games_in_ranges: DataFrame, page_size: int = PAGE_SIZE, record_col: str | None = None) -> DataFrame:
     """Cut each range into pages, newest release first, then by game id.
 
     The game at 1-based rank r sits on page ``(r - 1) div page_size + 1``.
     Ranks come from ``number_within``, so an oversized range is numbered in
     slices rather than in one task.  One row per range and page with
-    ``records`` and ``game_ids`` in page order; ``record_columns`` adds an
-    ordered ``results`` array of those columns for page bodies.
+    ``records`` and ``game_ids`` in page order; ``record_col`` (a struct
+    column) adds an ordered ``results`` array of it for page bodies.
     """
     ranked = number_within(
         games_in_ranges,
@@ -167,8 +165,8 @@ def paginate(
     )
     paged = ranked.withColumn("page", (F.floor((F.col("_rank") - 1) / page_size) + 1).cast("long"))
     items = [F.col("_rank").alias("r"), F.col("game_id").alias("id")]
-    if record_columns:
-        items.append(F.struct(*record_columns).alias("rec"))
+    if record_col:
+        items.append(F.col(record_col).alias("rec"))
     grouped = paged.groupBy("range_start", "range_end", "page").agg(
         F.sort_array(F.collect_list(F.struct(*items))).alias("_items")
     )
@@ -178,7 +176,7 @@ def paginate(
         "page",
         F.size("_items").cast("long").alias("records"),
         F.transform("_items", lambda i: i["id"]).alias("game_ids"),
-        *([F.transform("_items", lambda i: i["rec"]).alias("results")] if record_columns else []),
+        *([F.transform("_items", lambda i: i["rec"]).alias("results")] if record_col else []),
     )
     return out
 
@@ -186,3 +184,66 @@ def paginate(
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
     """The first ``max_pages`` pages of a run: oldest range first, pages in order."""
     return pages.orderBy("range_start", "page").limit(max_pages)
+
+
+def page_record(updated_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
+    """A game's current state as the service serves it in ``results`` (id first, updated as text)."""
+    return F.struct(
+        F.col("game_id").alias("id"),
+        "name",
+        "released",
+        "rating",
+        "ratings_count",
+        "added",
+        "playtime",
+        "metacritic",
+        F.date_format("updated", updated_format).alias("updated"),
+        "genres",
+        "platforms",
+        "stores",
+    )
+
+
+RECORD_SOURCE_COLUMNS = [
+    "name", "released", "rating", "ratings_count", "added", "playtime", "metacritic", "updated", "genres", "platforms", "stores",
+]
+
+
+def page_files(pages: DataFrame, year: int, stem: str = "games", page_size: int = PAGE_SIZE) -> DataFrame:
+    """Page rows (with ``results``) as landing files: ``file_path`` and JSON ``body``.
+
+    The body is ``{count, next, previous, results}``: ``count`` is the range's
+    record total, ``next`` names the following page (null on the last page),
+    nulls are kept and text is written unescaped.
+    """
+    day = "yyyyMMdd"
+    # one row per range: bounded by the calendar, so it is broadcast back
+    totals = pages.groupBy("range_start", "range_end").agg(
+        F.sum("records").alias("_count"), F.max("page").alias("_last")
+    )
+    dates = F.concat(F.date_format("range_start", "yyyy-MM-dd"), F.lit(","), F.date_format("range_end", "yyyy-MM-dd"))
+    next_url = F.when(
+        F.col("page") < F.col("_last"),
+        F.concat(F.lit("games?dates="), dates, F.lit("&page="), (F.col("page") + 1).cast("string"), F.lit(f"&page_size={page_size}")),
+    )
+    path = F.concat(
+        F.lit(f"year={int(year):04d}/{stem}_"),
+        F.date_format("range_start", day),
+        F.lit("_"),
+        F.date_format("range_end", day),
+        F.lit("_"),
+        F.format_string("%03d", F.col("page")),
+        F.lit(".json"),
+    )
+    body = F.to_json(
+        F.struct(
+            F.col("_count").alias("count"),
+            next_url.alias("next"),
+            F.lit(None).cast("string").alias("previous"),
+            F.col("results").alias("results"),
+        ),
+        {"ignoreNullFields": "false"},
+    )
+    return pages.join(F.broadcast(totals), ["range_start", "range_end"]).select(
+        path.alias("file_path"), body.alias("body"), "range_start", "range_end", "page", "records"
+    )

@@ -70,10 +70,14 @@ def safe_ranges(spark: SparkSession, root: str, year: int = 2024, cap: int = X.R
     return X.safe_ranges(spark, games, f"{year}-01-01", f"{year}-12-31", cap)
 
 
-def planned_pages(spark: SparkSession, root: str, year: int = 2024, cap: int = X.RANGE_CAP, record_columns=None) -> DataFrame:
-    games = X.requested_games(read_catalog_feed(spark, root), record_columns)
+def planned_pages(spark: SparkSession, root: str, year: int = 2024, cap: int = X.RANGE_CAP, with_records: bool = False) -> DataFrame:
+    """Pages of ``year``'s extract; ``with_records`` adds each page's ``results``."""
+    extra = X.RECORD_SOURCE_COLUMNS if with_records else None
+    games = X.requested_games(read_catalog_feed(spark, root), extra)
+    if with_records:
+        games = games.withColumn("record", X.page_record())
     ranges = X.safe_ranges(spark, games, f"{year}-01-01", f"{year}-12-31", cap).select("range_start", "range_end")
-    return X.paginate(X.assign_ranges(games, ranges), X.PAGE_SIZE, record_columns)
+    return X.paginate(X.assign_ranges(games, ranges), X.PAGE_SIZE, "record" if with_records else None)
 
 
 def paginate(spark: SparkSession, root: str, year: int = 2024, cap: int = X.RANGE_CAP) -> DataFrame:
