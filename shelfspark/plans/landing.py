@@ -106,42 +106,61 @@ def build_game_platform(spark: SparkSession, root: str, year: int = 2024) -> Dat
 
 # ---------------------------------------------------------------- process one year
 
-def gate_report(page_files: DataFrame, year: int) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
-    """The year's build checks: shape, emptiness and key uniqueness, one row per check and target.
+def year_stats(envelopes: DataFrame, records: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """One small report for a year's build: ``(kind, item, value)``.
 
-    Returns the report, the five built tables and the records.  The records
-    are the shared input of all five tables.
+    ``rows`` of the records, of each built table and of the bad files, and
+    ``surplus`` rows on each table's key.  All parts are unioned into one
+    job, so a single action answers every check.
     """
-    envelopes = PG.page_envelopes(page_files, year)
-    records = PG.page_records(envelopes)
-    tables = N.build_tables(records)
-    parts = [
-        PG.shape_problems(envelopes).agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit("shape").alias("check_name"), F.lit("pages").alias("target"), "failures"
-        ),
-        records.limit(1).agg(F.count(F.lit(1)).alias("_n")).select(
-            F.lit("not_empty").alias("check_name"), F.lit("records").alias("target"),
-            F.when(F.col("_n") == 0, 1).otherwise(0).cast("long").alias("failures"),
-        ),
-    ]
-    for name, df in tables.items():
+    def count(df: DataFrame, kind: str, item: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(kind).alias("kind"), F.lit(item).alias("item"), "value")
+
+    parts = [count(records, "rows", "records")]
+    parts += [count(df, "rows", name) for name, df in tables.items()]
+    parts.append(count(PG.shape_problems(envelopes), "rows", "bad_files"))
+    for name, keys in PROCESSED_KEYS.items():
         parts.append(
-            df.limit(1).agg(F.count(F.lit(1)).alias("_n")).select(
-                F.lit("not_empty").alias("check_name"), F.lit(name).alias("target"),
-                F.when(F.col("_n") == 0, 1).otherwise(0).cast("long").alias("failures"),
+            Q.surplus_rows(tables[name], keys, []).select(
+                F.lit("surplus").alias("kind"), F.lit(name).alias("item"), F.coalesce("surplus", F.lit(0)).alias("value")
             )
         )
-    for name, keys in PROCESSED_KEYS.items():
-        surplus = Q.surplus_rows(tables[name], keys, []).select(F.coalesce(F.col("surplus"), F.lit(0)).alias("failures"))
-        parts.append(surplus.select(F.lit("unique_key").alias("check_name"), F.lit(name).alias("target"), "failures"))
-    report = Q._union(parts).withColumn("failures", F.col("failures").cast("long"))
+    return Q._union(parts).withColumn("value", F.col("value").cast("long"))
+
+
+def gate_from_stats(stats: list[tuple]) -> list[tuple]:
+    """The gate's rows ``(check_name, target, failures)`` from collected ``year_stats``."""
+    rows = {(k, i): v for k, i, v in stats}
+    out = [("shape", "pages", rows[("rows", "bad_files")])]
+    for item in ["records", *PROCESSED_KEYS]:
+        out.append(("not_empty", item, 1 if rows[("rows", item)] == 0 else 0))
+    for item in PROCESSED_KEYS:
+        out.append(("unique_key", item, rows.get(("surplus", item), 0) or 0))
+    return out
+
+
+def build_year(page_files: DataFrame, year: int):
+    """Envelopes, records and the five built tables of one year folder (records not yet cached)."""
+    envelopes = PG.page_envelopes(page_files, year)
+    records = PG.page_records(envelopes)
+    return envelopes, records
+
+
+def gate_report(page_files: DataFrame, year: int) -> tuple[DataFrame, dict[str, DataFrame], DataFrame]:
+    """The year's build checks as a DataFrame ``(check_name, target, failures)``.
+
+    Returns the report, the five built tables and the records they share.
+    """
+    envelopes, records = build_year(page_files, year)
+    tables = N.build_tables(records)
+    stats = [tuple(r) for r in year_stats(envelopes, records, tables).collect()]
+    report = page_files.sparkSession.createDataFrame(gate_from_stats(stats), "check_name string, target string, failures long")
     return report, tables, records
 
 
 def quality_gate(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     """Run one year's build checks together; ``passed`` is false when any check fails."""
     report, _, _ = gate_report(read_page_files(spark, root), year)
-    report = report.cache()
     passed = Q.gate(report)
     return report.withColumn("passed", F.lit(passed))
 
@@ -175,25 +194,22 @@ def write_processed(spark: SparkSession, root: str, year: int = 2024, out_root:
 def process_year(spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None) -> DataFrame:
     """Turn one year's page files into five validated tables, writing nothing when a check fails.
 
-    The records are persisted once and feed all five tables and their checks.
-    Output: one row per item (records, the five tables, bad_files) with its
-    row count and whether the tables were written.
+    The records are persisted once and feed all five tables and their checks;
+    every count and key check is answered by one job.  Output: one row per
+    item (records, the five tables, bad_files) with its row count and whether
+    the tables were written.
     """
     out = out_root or scratch_path(spark, "processed")
-    pages = read_page_files(spark, root)
-    envelopes = PG.page_envelopes(pages, year)
-    records = PG.page_records(envelopes).persist()
+    envelopes, records = build_year(read_page_files(spark, root), year)
+    records = records.persist()
     try:
         tables = N.build_tables(records)
-        bad = PG.shape_problems(envelopes)
-        counts = {"records": records.count(), **{n: df.count() for n, df in tables.items()}, "bad_files": bad.count()}
-        surplus = sum(
-            (Q.surplus_rows(tables[n], keys, []).collect() or [[0]])[0][0] or 0 for n, keys in PROCESSED_KEYS.items()
-        )
-        written = counts["bad_files"] == 0 and surplus == 0 and all(v > 0 for k, v in counts.items() if k != "bad_files")
+        stats = [tuple(r) for r in year_stats(envelopes, records, tables).collect()]
+        written = all(f == 0 for _, _, f in gate_from_stats(stats))
         if written:
             stamped = {n: (N.stamp_year(df, year) if n in YEAR_STAMPED else df) for n, df in tables.items()}
             write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out, year)
     finally:
         records.unpersist()
-    return spark.createDataFrame([(k, int(v), bool(written)) for k, v in counts.items()], "item string, rows long, written boolean")
+    counts = [(item, int(v), bool(written)) for kind, item, v in stats if kind == "rows"]
+    return spark.createDataFrame(counts, "item string, rows long, written boolean")

@@ -28,6 +28,21 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
+
+    Parsing page bodies is the costly step, and a table stored as one small
+    file is read by one task.  Large inputs are already split by the reader
+    and are left alone (no shuffle); streams are left alone too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def page_envelopes(page_files: DataFrame, year: int | None = None) -> DataFrame:
     """One row per ``.json`` file (of ``year`` when given) with its parse state.
 
@@ -35,7 +50,7 @@ def page_envelopes(page_files: DataFrame, year: int | None = None) -> DataFrame:
     is not one JSON object), ``valid_json``, ``results_present`` and
     ``results`` (the array, null unless ``results`` is an array).
     """
-    files = page_files.where(P.is_json_file(F.col("file_path")))
+    files = spread(page_files).where(P.is_json_file(F.col("file_path")))
     if year is not None:
         files = files.where(F.col("file_path").startswith(f"year={year:04d}/"))
     doc = P.parse_body(F.col("body"))
@@ -76,13 +91,14 @@ def shape_problems(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("file_path", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def page_records(envelopes: DataFrame) -> DataFrame:
+def page_records(envelopes: DataFrame, with_shape: bool = False) -> DataFrame:
     """Flatten each valid page's ``results`` into ordered records.
 
     One row per array element with ``file_path``, ``pos`` (0-based), the eight
-    scalar fields, ``genres`` and ``platforms`` as ``array<struct<id, name>>``,
-    and ``is_object`` (false for elements that are not JSON objects, whose
-    fields are all null).  Repeated games are kept.
+    scalar fields and ``genres`` and ``platforms`` as ``array<struct<id, name>>``.
+    Elements that are not JSON objects give all-null fields; ``with_shape``
+    adds ``is_object`` to tell them apart (it costs a pass over each record).
+    Repeated games are kept.
     """
     rec = F.col("rec")
     exploded = envelopes.where(F.col("results").isNotNull()).select(
@@ -95,7 +111,7 @@ def page_records(envelopes: DataFrame) -> DataFrame:
         *P.record_columns(rec),
         P.genre_elements(rec).alias("genres"),
         P.platform_elements(rec).alias("platforms"),
-        P.is_object(rec).alias("is_object"),
+        *([P.is_object(rec).alias("is_object")] if with_shape else []),
     )
 
 
@@ -106,7 +122,7 @@ def quarantine(envelopes: DataFrame) -> DataFrame:
     records carry their position ('not_an_object', 'no_id').
     """
     files = shape_problems(envelopes).select("file_path", F.lit(None).cast("long").alias("pos"), F.col("problem").alias("reason"))
-    recs = page_records(envelopes)
+    recs = page_records(envelopes, with_shape=True)
     reason = F.when(~F.col("is_object"), F.lit("not_an_object")).when(F.col("game_id").isNull(), F.lit("no_id"))
     bad = recs.select("file_path", "pos", reason.alias("reason")).where(F.col("reason").isNotNull())
     return files.unionByName(bad)
