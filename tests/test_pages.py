@@ -43,7 +43,7 @@ def _records(root, year=None):
     return out
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1", "odd"])
 def test_read_raw_pages_and_shape(spark, data_dir, scale):
     root = data_dir / scale
     want, problems = {}, {}
