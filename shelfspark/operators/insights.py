@@ -112,34 +112,26 @@ def top_games_per_genre(
 def genre_score_correlation(stg_game_genre: DataFrame, stg_genres: DataFrame, stg_games: DataFrame) -> DataFrame:
     """Pearson correlation of critic score and user rating per genre name, over joined rows.
 
-    Each game contributes its sufficient statistics (n, sums, sums of squares
-    and cross products) weighted by how many links tie it to the genre name.
-    Null when fewer than 3 pairs or either side has no variance.
+    Each (game, genre name) pair is joined to the game's rated fact rows and
+    repeated once per link tying them, so the statistic runs over exactly the
+    joined rows; Spark's ``corr`` and ``var_pop`` are numerically stable and
+    combine partially before the shuffle.  Null when fewer than 3 pairs or
+    either side has no variance.
     """
-    x, y = F.col("metacritic").cast("double"), F.col("rating")
-    per_game = (
-        stg_games.where(F.col("game_id").isNotNull() & F.col("metacritic").isNotNull() & y.isNotNull() & (y > 0))
-        .groupBy("game_id")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(x).alias("sx"),
-            F.sum(y).alias("sy"),
-            F.sum(x * y).alias("sxy"),
-            F.sum(x * x).alias("sxx"),
-            F.sum(y * y).alias("syy"),
-        )
-    )
+    y = F.col("rating")
+    facts = stg_games.where(
+        F.col("game_id").isNotNull() & F.col("metacritic").isNotNull() & y.isNotNull() & (y > 0)
+    ).select("game_id", F.col("metacritic").cast("double").alias("x"), y.alias("y"))
     links = genre_links(stg_game_genre, stg_genres)
-    w = F.col("links")
-    agg = links.join(per_game, "game_id").groupBy("genre_name").agg(
-        *[F.sum(w * F.col(c)).alias(c) for c in ("n", "sx", "sy", "sxy", "sxx", "syy")]
-    )
-    n = F.col("n").cast("double")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    corr = F.when((F.col("n") >= 3) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return agg.select("genre_name", F.col("n").cast("long").alias("pairs"), corr.alias("correlation"))
+    rows = links.join(facts, "game_id").select("genre_name", "x", "y", F.explode(F.sequence(F.lit(1), F.col("links"))).alias("_copy"))
+    agg = rows.groupBy("genre_name").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.corr("x", "y").alias("_r"),
+        F.var_pop("x").alias("_vx"),
+        F.var_pop("y").alias("_vy"),
+    )
+    ok = (F.col("pairs") >= 3) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    return agg.select("genre_name", "pairs", F.when(ok, F.col("_r")).alias("correlation"))
 
 
 def genre_rating_histogram(stg_game_genre: DataFrame, stg_genres: DataFrame, stg_games: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.operators import insights as I
 from shelfspark.operators import marts as M
 from shelfspark.plans.marts import staging_views
+from shelfspark.operators.marts import GAMES_BY_YEAR_SQL, GENRE_POPULARITY_SQL
 from shelfspark.sources.tables import read_warehouse
 
 
@@ -143,3 +144,57 @@ SELECT genre_name, platform_name, games_count,
        rank() OVER (PARTITION BY platform_name ORDER BY games_count DESC) AS genre_rank
 FROM d
 """
+
+GENRE_SCORE_CORRELATION_SQL = """
+SELECT d.name AS genre_name, count(*) AS pairs,
+       CASE WHEN count(*) >= 3 AND var_pop(g.metacritic) > 0 AND var_pop(g.rating) > 0
+            THEN corr(g.metacritic, g.rating) END AS correlation
+FROM loaded_game_genre gg JOIN genre_dim d ON gg.genre_id = d.genre_id
+JOIN loaded_games g ON gg.game_id = g.game_id
+WHERE g.metacritic IS NOT NULL AND g.rating IS NOT NULL AND g.rating > 0
+GROUP BY d.name
+"""
+
+GENRE_PLATFORM_SHARE_SQL = """
+WITH d AS (
+  SELECT gd.name AS genre_name, pd.name AS platform_name, count(DISTINCT gg.game_id) AS games_count
+  FROM loaded_game_genre gg JOIN genre_dim gd ON gg.genre_id = gd.genre_id
+  JOIN loaded_game_platform gp ON gg.game_id = gp.game_id
+  JOIN platform_dim pd ON gp.platform_id = pd.platform_id
+  WHERE gp.platform_id IN (4, 7, 186, 187) GROUP BY 1, 2),
+t AS (SELECT d.name AS genre_name, count(DISTINCT gg.game_id) AS genre_games
+      FROM loaded_game_genre gg JOIN genre_dim d ON gg.genre_id = d.genre_id GROUP BY 1)
+SELECT d.genre_name, d.platform_name, d.games_count, t.genre_games, d.games_count / t.genre_games AS share
+FROM d LEFT JOIN t ON d.genre_name IS NOT DISTINCT FROM t.genre_name
+"""
+
+RELEASE_TREND_SQL = f"""
+WITH y AS ({GAMES_BY_YEAR_SQL}),
+p AS (SELECT release_year, games_count,
+             lag(release_year) OVER (ORDER BY release_year) AS prev_year,
+             lag(games_count) OVER (ORDER BY release_year) AS prev_count,
+             first_value(games_count) OVER (ORDER BY release_year) AS first_count FROM y)
+SELECT release_year, games_count,
+       CASE WHEN prev_year = release_year - INTERVAL 1 YEAR THEN games_count - prev_count END AS yoy_change,
+       CASE WHEN prev_year = release_year - INTERVAL 1 YEAR THEN 100.0 * (games_count - prev_count) / prev_count END AS yoy_pct,
+       games_count / first_count AS ratio_to_first
+FROM p
+"""
+
+RELEASE_FORECAST_SQL = f"""
+WITH y AS ({GAMES_BY_YEAR_SQL}),
+pts AS (SELECT CAST(year(release_year) AS DOUBLE) AS x, CAST(games_count AS DOUBLE) AS y FROM y
+        WHERE year(release_year) BETWEEN 2020 AND 2025)
+SELECT count(*) AS n_years,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) + regr_slope(y, x) * 2026 END AS forecast_2026
+FROM pts
+"""
+
+TOP_GENRES_BY_ENGAGEMENT_SQL = f"""
+WITH p AS ({GENRE_POPULARITY_SQL})
+SELECT row_number() OVER (ORDER BY total_added DESC, genre_name ASC NULLS LAST) AS rank,
+       genre_name, total_added, avg_added
+FROM p ORDER BY rank LIMIT 5
+"""

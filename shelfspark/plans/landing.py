@@ -213,3 +213,15 @@ def process_year(spark: SparkSession, root: str, year: int = 2024, out_root: str
         records.unpersist()
     counts = [(item, int(v), bool(written)) for kind, item, v in stats if kind == "rows"]
     return spark.createDataFrame(counts, "item string, rows long, written boolean")
+
+
+# DuckDB SQL over the page files, stating what each job returns.
+
+LATE_PAGE_YEARS_SQL = """
+SELECT CAST(substr(file_path, 6, 4) AS BIGINT) AS year, count(*) AS late_files,
+       min(landed_at) AS first_late, max(landed_at) AS last_late
+FROM page_files
+WHERE suffix(file_path, '.json') AND regexp_matches(file_path, '^year=[0-9]{4}/')
+  AND landed_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
+GROUP BY 1
+"""
