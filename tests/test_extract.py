@@ -76,3 +76,12 @@ def test_written_pages_read_back(spark, data_dir, tmp_path):
     text = (tmp_path / "landing").rglob("*.json").__next__().read_text(encoding="utf-8")
     assert '"metacritic":null' in text.replace(" ", "")
     assert F is not None
+
+
+def test_written_pages_keep_unicode_unescaped(spark, data_dir, tmp_path):
+    root = str(data_dir / "sf0.01")
+    out = tmp_path / "landing"
+    yearly.write_raw_pages(spark, root, out=str(out)).count()
+    texts = [p.read_text(encoding="utf-8") for p in out.rglob("*.json")]
+    assert texts and not any("\\u00" in t for t in texts)
+    assert any(any(ord(ch) > 127 for ch in t) for t in texts)

@@ -128,3 +128,69 @@ def test_collapse_and_variants(spark, data_dir):
             want.setdefault(gid, None)
     got = {r.genre_id: r.name for r in feed.collapse_by_key(spark, str(root)).collect()}
     assert got == want
+
+
+def _strict(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", text):
+        return None
+    y, m, d = (int(x) for x in text.split("-"))
+    try:
+        return dt.date(y, m, d)
+    except ValueError:
+        return None
+
+
+def _requested(root):
+    import datetime as dt
+
+    pdf = _feed(root).sort_values(["game_id", "updated", "_pos"])
+    cur = pdf.groupby("game_id").tail(1)
+    out = {}
+    for r in cur.to_dict("records"):
+        day = _strict(r["released"])
+        plats = [p for p in (r["platforms"] if r["platforms"] is not None else []) if p is not None]
+        stores = [s for s in (r["stores"] if r["stores"] is not None else []) if s is not None]
+        major = any((p.get("platform") or {}).get("id") in (4, 7, 186, 187) for p in plats)
+        wanted = any((s.get("store") or {}).get("id") in (1, 2, 3, 6, 11) for s in stores)
+        if day and major and wanted:
+            out[r["game_id"]] = day
+    assert dt is not None
+    return out
+
+
+def test_filter_catalog_brute_force(spark, data_dir):
+    import datetime as dt
+
+    root = data_dir / "sf0.01"
+    want = {g: d for g, d in _requested(root).items() if dt.date(2024, 1, 1) <= d <= dt.date(2024, 12, 31)}
+    got = {r.game_id: r.released_date for r in feed.filter_catalog(spark, str(root)).collect()}
+    assert got == want
+
+
+def test_safe_ranges_brute_force(spark, data_dir):
+    import datetime as dt
+
+    root = data_dir / "sf0.01"
+    days = _requested(root)
+    cap = 60
+
+    def count(lo, hi):
+        return sum(1 for d in days.values() if lo <= d <= hi)
+
+    def split(lo, hi):
+        n = count(lo, hi)
+        if n == 0:
+            return []
+        if n <= cap:
+            return [(lo, hi, n, False)]
+        if lo == hi:
+            return [(lo, hi, n, True)]
+        mid = lo + dt.timedelta(days=(hi - lo).days // 2)
+        return split(lo, mid) + split(mid + dt.timedelta(days=1), hi)
+
+    want = split(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    got = sorted(tuple(r) for r in feed.safe_ranges(spark, str(root), cap=cap).collect())
+    assert got == want

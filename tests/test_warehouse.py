@@ -82,3 +82,49 @@ def test_load_year_is_idempotent(spark, data_dir):
     assert state() == first
     games_2024 = wh.table("loaded_games").where("year = 2024").count()
     assert games_2024 == records.select("game_id").distinct().count()
+
+
+def test_dimension_jobs_against_python(spark, data_dir):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from shelfspark.plans import loads
+
+    root = data_dir / "odd"
+    cv = pq.read_table(f"{root}/catalog_versions.parquet").to_pylist()
+    pairs = {(g["id"], g["name"]) if g else (None, None) for r in cv for g in (r["genres"] or [])}
+    got = {tuple(r) for r in loads.create_dimension(spark, str(root)).collect()}
+    assert got == pairs
+
+    lo = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    source = {}
+    for r in cv:
+        ts = r["updated"] if r["updated"].tzinfo else r["updated"].replace(tzinfo=dt.timezone.utc)
+        if not lo <= ts < hi:
+            continue
+        for p in r["platforms"] or []:
+            plat = (p or {}).get("platform") or {}
+            key, name = plat.get("id"), plat.get("name")
+            if name is not None:
+                source[key] = max(source.get(key) or name, name)
+            else:
+                source.setdefault(key, None)
+    target = pq.read_table(f"{root}/platform_dim.parquet").to_pylist()
+    known = {t["platform_id"] for t in target if t["platform_id"] is not None}
+    want = [(t["platform_id"], source[t["platform_id"]] if t["platform_id"] in source and t["platform_id"] is not None else t["name"]) for t in target]
+    want += [(k, v) for k, v in source.items() if k is None or k not in known]
+    got = [tuple(r) for r in loads.merge_dimension(spark, str(root)).collect()]
+    key = lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or "")
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_views_show_later_changes(spark, data_dir):
+    from shelfspark.plans import loads
+
+    wh = loads.fresh_warehouse(spark, str(data_dir / "sf0.001"))
+    views = loads.register_views(wh)
+    before = views["stg_game_genre"].count()
+    wh.append("loaded_game_genre", spark.createDataFrame([(1, 2, 2030)], "game_id long, genre_id long, year long"))
+    assert spark.table(wh.name("stg_game_genre")).count() == before + 1
