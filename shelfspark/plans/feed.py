@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import month_ranges, utc_timestamp
 from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
-from shelfspark.operators.ordering import checked_broadcast
+from shelfspark.session import shared_dir
 from shelfspark.sources.tables import read_catalog_feed, read_table
 
 KEEP_COLUMNS = ["game_id", "name", "released", "rating", "added", "updated"]
@@ -73,10 +73,14 @@ def safe_ranges(spark: SparkSession, root: str, year: int = 2024, cap: int = X.R
 def planned_pages(spark: SparkSession, root: str, year: int = 2024, cap: int = X.RANGE_CAP, with_records: bool = False) -> DataFrame:
     """Pages of ``year``'s extract; ``with_records`` adds each page's ``results``."""
     extra = X.RECORD_SOURCE_COLUMNS if with_records else None
-    games = X.requested_games(read_catalog_feed(spark, root), extra)
+    lo, hi = f"{year}-01-01", f"{year}-12-31"
+    games = X.in_range(X.requested_games(read_catalog_feed(spark, root), extra), lo, hi)
     if with_records:
         games = games.withColumn("record", X.page_record())
-    ranges = X.safe_ranges(spark, games, f"{year}-01-01", f"{year}-12-31", cap).select("range_start", "range_end")
+    # the year's games feed both the range plan and the pages: compute them once
+    shared_dir(spark)
+    games = games.checkpoint(eager=True)
+    ranges = X.safe_ranges(spark, games, lo, hi, cap).select("range_start", "range_end")
     return X.paginate(X.assign_ranges(games, ranges), X.PAGE_SIZE, "record" if with_records else None)
 
 

@@ -225,3 +225,85 @@ WHERE suffix(file_path, '.json') AND regexp_matches(file_path, '^year=[0-9]{4}/'
   AND landed_at > TIMESTAMPTZ '2026-03-01 00:00:00+00'
 GROUP BY 1
 """
+
+# Year 2024's page records and their elements, shared by the statements below.
+_RECORDS_2024 = """
+f AS (SELECT file_path, body FROM page_files
+      WHERE suffix(file_path, '.json') AND starts_with(file_path, 'year=2024/')
+        AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'),
+r AS (SELECT file_path, pos, json_extract(body, '$.results[' || pos || ']') AS rec
+      FROM (SELECT file_path, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos FROM f))
+"""
+UNNEST_RESULTS_SQL = f"""
+WITH {_RECORDS_2024}
+SELECT file_path, pos, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS game_id,
+       json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.released') AS released,
+       TRY_CAST(json_extract(rec, '$.rating') AS DOUBLE) AS rating,
+       TRY_CAST(json_extract(rec, '$.ratings_count') AS BIGINT) AS ratings_count,
+       TRY_CAST(json_extract(rec, '$.added') AS BIGINT) AS added,
+       TRY_CAST(json_extract(rec, '$.playtime') AS BIGINT) AS playtime,
+       TRY_CAST(json_extract(rec, '$.metacritic') AS BIGINT) AS metacritic
+FROM r
+"""
+BUILD_GAMES_SQL = f"""
+WITH u AS ({UNNEST_RESULTS_SQL})
+SELECT game_id, arg_min_null(name, (file_path, pos)) AS name, arg_min_null(released, (file_path, pos)) AS released,
+       arg_min_null(rating, (file_path, pos)) AS rating, arg_min_null(ratings_count, (file_path, pos)) AS ratings_count,
+       arg_min_null(added, (file_path, pos)) AS added, arg_min_null(playtime, (file_path, pos)) AS playtime,
+       arg_min_null(metacritic, (file_path, pos)) AS metacritic
+FROM u GROUP BY game_id
+"""
+_GENRE_ELEMENTS = f"""
+WITH {_RECORDS_2024},
+e AS (SELECT file_path, pos, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS game_id, epos,
+             json_extract(rec, '$.genres[' || epos || ']') AS g
+      FROM (SELECT *, unnest(range(CAST(coalesce(CASE WHEN json_type(rec, '$.genres') = 'ARRAY' THEN json_array_length(rec, '$.genres') END, 0) AS BIGINT))) AS epos FROM r))
+"""
+BUILD_GENRES_SQL = _GENRE_ELEMENTS + """
+SELECT TRY_CAST(json_extract(g, '$.id') AS BIGINT) AS genre_id, arg_max_null(json_extract_string(g, '$.name'), (file_path, pos, epos)) AS name
+FROM e GROUP BY 1
+"""
+BUILD_GAME_GENRE_SQL = _GENRE_ELEMENTS + """
+SELECT DISTINCT game_id, TRY_CAST(json_extract(g, '$.id') AS BIGINT) AS genre_id FROM e
+"""
+_PLATFORM_ELEMENTS = f"""
+WITH {_RECORDS_2024},
+e AS (SELECT file_path, pos, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS game_id, epos,
+             json_extract(rec, '$.platforms[' || epos || '].platform') AS p
+      FROM (SELECT *, unnest(range(CAST(coalesce(CASE WHEN json_type(rec, '$.platforms') = 'ARRAY' THEN json_array_length(rec, '$.platforms') END, 0) AS BIGINT))) AS epos FROM r))
+"""
+BUILD_PLATFORMS_SQL = _PLATFORM_ELEMENTS + """
+SELECT TRY_CAST(json_extract(p, '$.id') AS BIGINT) AS platform_id, arg_max_null(json_extract_string(p, '$.name'), (file_path, pos, epos)) AS name
+FROM e GROUP BY 1
+"""
+BUILD_GAME_PLATFORM_SQL = _PLATFORM_ELEMENTS + """
+SELECT DISTINCT game_id, TRY_CAST(json_extract(p, '$.id') AS BIGINT) AS platform_id FROM e
+"""
+READ_RAW_PAGES_SQL = """
+WITH f AS (SELECT file_path, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' THEN CAST(body AS JSON) END AS doc
+           FROM page_files WHERE suffix(file_path, '.json') AND starts_with(file_path, 'year=2024/'))
+SELECT file_path, doc IS NOT NULL AS valid_json,
+       TRY_CAST(json_extract(doc, '$.count') AS BIGINT) AS count,
+       CASE WHEN json_type(doc, '$.next') = 'VARCHAR' THEN json_extract_string(doc, '$.next') END AS next,
+       CASE WHEN doc IS NULL THEN NULL
+            WHEN json_type(doc, '$.results') = 'ARRAY' THEN CAST(json_array_length(doc, '$.results') AS BIGINT)
+            WHEN json_type(doc, '$.results') IS NULL THEN 0 END AS n_results
+FROM f
+"""
+CHECK_PAGE_SHAPE_SQL = """
+WITH f AS (SELECT file_path, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc
+           FROM page_files WHERE suffix(file_path, '.json')),
+k AS (SELECT file_path, doc IS NOT NULL AND json_type(doc) = 'OBJECT' AS ok,
+             CASE WHEN doc IS NOT NULL AND json_type(doc) = 'OBJECT' THEN json_type(doc, '$.results') END AS results_type
+      FROM f)
+SELECT file_path, CASE WHEN NOT ok THEN 'unparseable' ELSE 'results_not_array' END AS problem
+FROM k WHERE NOT ok OR (results_type IS NOT NULL AND results_type <> 'ARRAY')
+"""
+UNION_ALL_SQL = """
+WITH f AS (SELECT file_path, body FROM page_files
+           WHERE suffix(file_path, '.json') AND regexp_matches(file_path, '^year=[0-9]{4}/')
+             AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY'),
+r AS (SELECT file_path, pos, json_extract(body, '$.results[' || pos || ']') AS rec
+      FROM (SELECT file_path, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos FROM f))
+SELECT CAST(substr(file_path, 6, 4) AS BIGINT) AS year, file_path, pos, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS game_id FROM r
+"""
