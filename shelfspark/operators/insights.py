@@ -189,12 +189,6 @@ def raw_genre_rows(stg_game_genre: DataFrame, stg_genres: DataFrame) -> DataFram
     return stg_game_genre.where(F.col("game_id").isNotNull()).join(dim, "genre_id")
 
 
-def raw_platform_rows(stg_game_platform: DataFrame, stg_platforms: DataFrame) -> DataFrame:
-    """Every bridge row joined with its dimension rows: ``(game_id, platform_id, platform_name)``."""
-    dim = checked_broadcast(stg_platforms.where(F.col("platform_id").isNotNull()), DIMENSION_BROADCAST_ROWS)
-    return stg_game_platform.where(F.col("game_id").isNotNull()).join(dim, "platform_id")
-
-
 def approx_games_by_genre(genre_rows: DataFrame) -> DataFrame:
     """Approximate distinct games per genre name from raw (game_id, genre_name) link rows."""
     return genre_rows.groupBy("genre_name").agg(
@@ -202,12 +196,19 @@ def approx_games_by_genre(genre_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_genre_platform_distribution(genre_rows: DataFrame, platform_rows: DataFrame) -> DataFrame:
-    """Approximate distinct games per genre name and major platform name."""
-    major = platform_rows.where(F.col("platform_id").isin(*MAJOR_PLATFORMS))
+def approx_genre_platform_distribution(
+    stg_game_genre: DataFrame, stg_genres: DataFrame, stg_game_platform: DataFrame, stg_platforms: DataFrame
+) -> DataFrame:
+    """Approximate distinct games per genre name and major platform name.
+
+    Both sides are first reduced to distinct (game, name) pairs, so the
+    many-to-many join per game is bounded by its names, not by its raw links;
+    the per-group sketch then needs no exact distinct shuffle.
+    """
+    genres = genre_links(stg_game_genre, stg_genres).select("game_id", "genre_name")
+    platforms = platform_links(stg_game_platform, stg_platforms, MAJOR_PLATFORMS).select("game_id", "platform_name")
     return (
-        genre_rows.select("game_id", "genre_name")
-        .join(major.select("game_id", "platform_name"), "game_id")
+        genres.join(platforms, "game_id")
         .groupBy("genre_name", "platform_name")
         .agg(F.approx_count_distinct("game_id", DISTINCT_RSD).cast("double").alias("games_estimate"))
     )

@@ -76,15 +76,13 @@ def staging(warehouse: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def genre_links(stg_game_genre: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """``(game_id, genre_name, links)``: how many bridge × dimension rows tie a game to a name.
 
-    The rows are hash-partitioned by ``game_id`` once; the per-(game, name)
-    aggregate and every later join on ``game_id`` reuse that partitioning, so
-    no second shuffle is needed.
+    The aggregate combines on the map side before its shuffle, so even a game
+    holding a large share of all links sends only one row per name onward.
     """
     dim = checked_broadcast(stg_genres.where(F.col("genre_id").isNotNull()), DIMENSION_BROADCAST_ROWS)
     return (
         stg_game_genre.where(F.col("game_id").isNotNull())
         .join(dim, "genre_id")
-        .repartition("game_id")
         .groupBy("game_id", "genre_name")
         .agg(F.count(F.lit(1)).alias("links"))
     )
@@ -98,12 +96,7 @@ def platform_links(stg_game_platform: DataFrame, stg_platforms: DataFrame, platf
         bridge = bridge.where(F.col("platform_id").isin(*platform_ids))
         dim = dim.where(F.col("platform_id").isin(*platform_ids))
     dim = checked_broadcast(dim, DIMENSION_BROADCAST_ROWS)
-    return (
-        bridge.join(dim, "platform_id")
-        .repartition("game_id")
-        .groupBy("game_id", "platform_name")
-        .agg(F.count(F.lit(1)).alias("links"))
-    )
+    return bridge.join(dim, "platform_id").groupBy("game_id", "platform_name").agg(F.count(F.lit(1)).alias("links"))
 
 
 def game_totals(stg_games: DataFrame, measure: str) -> DataFrame:

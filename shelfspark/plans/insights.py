@@ -75,10 +75,7 @@ def approx_games_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_genre_platform_distribution(spark: SparkSession, root: str) -> DataFrame:
     v = staging_views(spark, root)
-    return I.approx_genre_platform_distribution(
-        I.raw_genre_rows(v["stg_game_genre"], v["stg_genres"]),
-        I.raw_platform_rows(v["stg_game_platform"], v["stg_platforms"]),
-    )
+    return I.approx_genre_platform_distribution(v["stg_game_genre"], v["stg_genres"], v["stg_game_platform"], v["stg_platforms"])
 
 
 def approx_added_quantiles(spark: SparkSession, root: str) -> DataFrame:
