@@ -68,11 +68,15 @@ def extract_year(
     return landed_pages(spark, folder)
 
 
-def current_pages(existing: DataFrame, folder: str | None) -> DataFrame:
-    """Landed pages as a table: earlier files plus a landing folder, the newest file per path winning."""
+def current_pages(existing: DataFrame, folder: str | None, year: int | None = None) -> DataFrame:
+    """Landed pages as a table: earlier files plus a landing folder, the newest file per path winning.
+
+    With ``year``, only that year folder is read from the landing folder.
+    """
     if folder is None:
         return existing
-    fresh = PG.read_landing_folder(existing.sparkSession, folder)
+    spark = existing.sparkSession
+    fresh = PG.read_landing_folder(spark, f"{folder.rstrip('/')}/year={year:04d}" if year is not None else folder)
     both = existing.select("file_path", "landed_at", "body").unionByName(fresh)
     return last_per_key(both, ["file_path"], ["landed_at"], ["file_path", "landed_at", "body"])
 
@@ -83,10 +87,11 @@ def refresh_year_in(
     """The four stages for one year; returns (year, stage, status, detail) rows up to the first failure."""
     rows = []
     land_pages(spark, root, landing, year, max_pages=max_pages)
-    landed = PG.read_landing_folder(spark, landing).where(F.col("file_path").startswith(f"year={year:04d}/")).count()
+    in_year = F.col("file_path").startswith(f"year={year:04d}/")
+    landed = PG.landed_paths(spark, landing).where(in_year).count()
     rows.append((year, "extract", "ok", int(landed)))
 
-    pages = current_pages(read_page_files(spark, root), landing)
+    pages = current_pages(read_page_files(spark, root).where(in_year), landing if landed else None, year)
     report, _, records = gate_report(pages, year)
     report = report.cache()
     failures = int(report.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0])

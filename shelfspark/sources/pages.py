@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from shelfspark.functions import pages as P
 
 
+def landed_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Paths (relative to ``root``) of the ``.json`` files in a landing folder, without reading them."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root.rstrip("/") + "/")
+    )
+    return files.select(F.regexp_replace("path", r"^.*?/(year=[0-9]{4}/[^/]+)$", "$1").alias("file_path"))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """A landing folder as ``file_path`` (relative to ``root``), ``landed_at``, ``body``."""
     base = root.rstrip("/") + "/"
@@ -50,9 +61,10 @@ def page_envelopes(page_files: DataFrame, year: int | None = None) -> DataFrame:
     is not one JSON object), ``valid_json``, ``results_present`` and
     ``results`` (the array, null unless ``results`` is an array).
     """
-    files = spread(page_files).where(P.is_json_file(F.col("file_path")))
+    files = page_files.where(P.is_json_file(F.col("file_path")))
     if year is not None:
         files = files.where(F.col("file_path").startswith(f"year={year:04d}/"))
+    files = spread(files)
     doc = P.parse_body(F.col("body"))
     return (
         files.withColumn("year", P.year_folder(F.col("file_path")))
