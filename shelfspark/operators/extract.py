@@ -187,7 +187,7 @@ def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
 
 
 def page_record(updated_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
-    """A game's current state as the service serves it in ``results`` (id first, updated as text)."""
+    """A game's current state as the service serves it in ``results`` (id first, ``updated`` as UTC text)."""
     return F.struct(
         F.col("game_id").alias("id"),
         "name",
@@ -197,7 +197,7 @@ def page_record(updated_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
         "added",
         "playtime",
         "metacritic",
-        F.date_format("updated", updated_format).alias("updated"),
+        F.date_format(F.to_utc_timestamp("updated", F.current_timezone()), updated_format).alias("updated"),
         "genres",
         "platforms",
         "stores",

@@ -126,3 +126,28 @@ WITH e AS (SELECT g.id AS genre_id, g.name AS name, updated
 p AS (SELECT genre_id, name, count(*) AS elements, max(updated) AS last_seen FROM e GROUP BY genre_id, name)
 SELECT * FROM p WHERE genre_id IN (SELECT genre_id FROM p GROUP BY genre_id HAVING count(*) >= 2)
 """
+
+
+def year_reload_plan(spark: SparkSession, root: str, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
+    """Which load years need a reload: fact rows stale against the catalog, or pages landed after ``cutoff``.
+
+    One row per load year present in the fact or holding late page files:
+    ``fact_rows``, ``changed`` and ``missing`` (as ``stale_loaded_games``
+    counts them), ``late_files`` (as ``late_page_years`` counts them) and
+    ``reload_due`` when any of the three is non-zero.
+    """
+    from shelfspark.sources import pages as PG
+    from shelfspark.sources.tables import read_page_files
+
+    games = read_table(spark, root, "loaded_games")
+    current = C.current_values(read_catalog_feed(spark, root), ["rating", "added", "released"])
+    stale = C.stale_rows(games, current).groupBy("year").agg(
+        F.count_if(F.col("status") == "changed").alias("changed"),
+        F.count_if(F.col("status") == "missing").alias("missing"),
+    )
+    sizes = games.groupBy("year").agg(F.count(F.lit(1)).alias("fact_rows"))
+    late = PG.late_files(read_page_files(spark, root), utc_timestamp(cutoff)).select("year", "late_files")
+    plan = sizes.join(stale, "year", "full").join(late, "year", "full")
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("fact_rows", "changed", "missing", "late_files")]
+    out = plan.select("year", *filled)
+    return out.withColumn("reload_due", (F.col("changed") + F.col("missing") + F.col("late_files")) > 0)

@@ -194,3 +194,26 @@ def test_safe_ranges_brute_force(spark, data_dir):
     want = split(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
     got = sorted(tuple(r) for r in feed.safe_ranges(spark, str(root), cap=cap).collect())
     assert got == want
+
+
+def test_stale_rows_and_reload_plan(spark, data_dir):
+    root = data_dir / "odd"
+    pdf = _feed(root).sort_values(["game_id", "updated", "_pos"])
+    cur = pdf.groupby("game_id").tail(1).set_index("game_id")
+    loaded = pq.read_table(f"{root}/loaded_games.parquet").to_pylist()
+    want = {}
+    for r in loaded:
+        gid = r["game_id"]
+        if gid is None:
+            continue
+        if gid not in cur.index:
+            want[(gid, r["year"])] = "missing"
+        elif not all(_same(cur.loc[gid, c], r[c]) for c in ("rating", "added", "released")):
+            want[(gid, r["year"])] = "changed"
+    got = {(r.game_id, r.year): r.status for r in feed.stale_loaded_games(spark, str(root)).collect()}
+    assert got == want
+    plan = {r.year: r for r in feed.year_reload_plan(spark, str(root)).collect()}
+    for year, row in plan.items():
+        assert row.changed == sum(1 for (g, y), s in want.items() if y == year and s == "changed")
+        assert row.missing == sum(1 for (g, y), s in want.items() if y == year and s == "missing")
+        assert row.reload_due == (row.changed + row.missing + row.late_files > 0)
