@@ -32,12 +32,18 @@ def collapse_by_key(source: DataFrame, key: str, values: list[str]) -> DataFrame
 
 
 class Warehouse:
-    """A named Spark database of catalog tables under ``root``."""
+    """A named Spark database of catalog tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    The fact and both bridges are bucketed by ``game_id`` (``buckets`` files
+    per load year, sorted by ``game_id``), so the marts' joins and per-game
+    aggregations on ``game_id`` read co-located data and need no shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"wh_{uuid.uuid4().hex[:10]}"
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
 
     # ------------------------------------------------------------ naming
@@ -61,9 +67,14 @@ class Warehouse:
 
     def create(self, table: str, df: DataFrame) -> None:
         """Create ``table`` from ``df``; yearly tables are partitioned by ``year``."""
-        writer = df.write.format("parquet").option("path", self.path(table))
         if table in YEARLY_TABLES:
-            writer = writer.partitionBy("year")
+            # one writer per bucket, so each year holds one file per bucket rather than one per task and bucket
+            writer = (
+                df.repartition(self.buckets, "game_id").write.format("parquet").option("path", self.path(table))
+                .partitionBy("year").bucketBy(self.buckets, "game_id").sortBy("game_id")
+            )
+        else:
+            writer = df.write.format("parquet").option("path", self.path(table))
         writer.saveAsTable(self.name(table))
 
     def seed(self, tables: dict[str, DataFrame]) -> "Warehouse":
@@ -78,7 +89,10 @@ class Warehouse:
         if not self.exists(table):
             self.create(table, df)
             return
-        df.select(*self.columns(table)).write.insertInto(self.name(table))
+        rows = df.select(*self.columns(table))
+        if table in YEARLY_TABLES:
+            rows = rows.repartition(self.buckets, "game_id")
+        rows.write.insertInto(self.name(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace the table's whole contents in one statement (creating it when absent)."""
@@ -104,7 +118,7 @@ class Warehouse:
             return
         cols = [c for c in self.columns(table) if c != "year"]
         view = f"_reload_{uuid.uuid4().hex[:10]}"
-        rows.select(*cols).createOrReplaceTempView(view)
+        rows.select(*cols).repartition(self.buckets, "game_id").createOrReplaceTempView(view)
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION (year={int(year)}) "
