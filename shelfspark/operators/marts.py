@@ -171,7 +171,7 @@ def build_all(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB SQL over the warehouse tables, stating what each mart returns.  Tests
 # run it beside the DataFrame version and compare the rows.
 

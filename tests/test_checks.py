@@ -1,4 +1,4 @@
-"""Quality checks: golden keys, reference SQL, and the staging test report."""
+"""Quality checks: golden keys, DuckDB statements of each report, and the staging test report."""
 
 from __future__ import annotations
 

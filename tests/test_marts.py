@@ -1,4 +1,4 @@
-"""Marts and staging views against their reference SQL, and the two-page golden case."""
+"""Marts and staging views against DuckDB statements of each mart, and the two-page golden case."""
 
 from __future__ import annotations
 
