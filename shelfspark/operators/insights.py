@@ -53,8 +53,11 @@ def top_genres_by_volume(games_by_genre: DataFrame, k: int = 5) -> DataFrame:
     return top_rows(games_by_genre, "games_count", k, ["genre_name", "games_count"])
 
 
-def top_genres_by_engagement(genre_popularity: DataFrame, k: int = 5) -> DataFrame:
-    return top_rows(genre_popularity, "total_added", k, ["genre_name", "total_added", "avg_added"])
+def top_genres_by_engagement(genre_popularity: DataFrame, k: int = 5, metric: str = "total_added") -> DataFrame:
+    """The ``k`` genres with the highest total (or, with ``metric="avg_added"``, mean) popularity."""
+    if metric not in ("total_added", "avg_added"):
+        raise ValueError(f"metric must be total_added or avg_added, not {metric!r}")
+    return top_rows(genre_popularity, metric, k, ["genre_name", "total_added", "avg_added"])
 
 
 def platform_leaders(distribution: DataFrame) -> DataFrame:

@@ -191,13 +191,16 @@ def write_processed(spark: SparkSession, root: str, year: int = 2024, out_root:
     return Q._union(frames)
 
 
-def process_year(spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None) -> DataFrame:
+def process_year(
+    spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
     """Turn one year's page files into five validated tables, writing nothing when a check fails.
 
     The records are persisted once and feed all five tables and their checks;
     every count and key check is answered by one job.  Output: one row per
     item (records, the five tables, bad_files) with its row count and whether
-    the tables were written.
+    the tables were written.  ``raise_on_failure`` raises instead, listing
+    every failing check.
     """
     out = out_root or scratch_path(spark, "processed")
     envelopes, records = build_year(read_page_files(spark, root), year)
@@ -205,7 +208,11 @@ def process_year(spark: SparkSession, root: str, year: int = 2024, out_root: str
     try:
         tables = N.build_tables(records)
         stats = [tuple(r) for r in year_stats(envelopes, records, tables).collect()]
-        written = all(f == 0 for _, _, f in gate_from_stats(stats))
+        gate = gate_from_stats(stats)
+        written = all(f == 0 for _, _, f in gate)
+        if not written and raise_on_failure:
+            failing = [g for g in gate if g[2] != 0]
+            raise Q.QualityGateError(f"{len(failing)} check(s) failed for {year}: {failing}")
         if written:
             stamped = {n: (N.stamp_year(df, year) if n in YEAR_STAMPED else df) for n, df in tables.items()}
             write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out, year)

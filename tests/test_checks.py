@@ -52,3 +52,30 @@ def test_profile_games(spark, data_dir):
     pdf = pq.read_table(f"{root}/loaded_games.parquet").to_pandas()
     got = {r.column_name: (r.nulls, r.distinct_values) for r in checks.profile_games(spark, str(root)).collect()}
     assert got == {c: (int(pdf[c].isna().sum()), int(pdf[c].dropna().nunique())) for c in pdf.columns}
+
+
+def test_gate_blocks_and_reports_every_failure(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from shelfspark.plans import landing
+
+    # made-up page files: one good page, one with a non-list results, one cut off
+    pages = spark.createDataFrame(
+        [
+            ("year=2024/g_20240101_20240131_001.json", '{"results": [{"id": 1, "genres": [{"id": 4, "name": "A"}],'
+             ' "platforms": [{"platform": {"id": 4, "name": "PC"}}]}]}'),
+            ("year=2024/g_20240101_20240131_002.json", '{"results": "x"}'),
+            ("year=2024/g_20240101_20240131_003.json", '{"results": [{"id": 2'),
+        ],
+        "file_path string, body string",
+    ).withColumn("landed_at", F.current_timestamp())
+    root = tmp_path / "tables"
+    pages.write.parquet(str(root / "page_files.parquet"))
+    out = tmp_path / "processed"
+    result = {r.item: (r.rows, r.written) for r in landing.process_year(spark, str(root), 2024, str(out)).collect()}
+    assert result["bad_files"] == (2, False) and not out.exists()
+    report = landing.quality_gate(spark, str(root), 2024).collect()
+    assert {(r.check_name, r.target): r.failures for r in report}[("shape", "pages")] == 2
+    assert not report[0].passed
+    with pytest.raises(Q.QualityGateError):
+        landing.process_year(spark, str(root), 2024, str(out), raise_on_failure=True)
