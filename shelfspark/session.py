@@ -16,16 +16,15 @@ from pyspark.sql import SparkSession
 
 #: Settings a job session should carry.  Timestamps are read and written in UTC
 #: so calendar years and hour windows never shift with the host's zone.
-#: Adaptive execution sizes shuffle partitions toward the advisory size rather
-#: than toward the core count, and splits skewed join partitions; set
-#: ``spark.sql.shuffle.partitions`` to about input bytes / 128 MiB on a large
-#: cluster and let coalescing merge what turns out small.
+#: Adaptive execution merges small shuffle partitions and splits skewed join
+#: partitions.  On a large cluster set ``spark.sql.shuffle.partitions`` to
+#: about input bytes / 128 MiB and
+#: ``spark.sql.adaptive.coalescePartitions.parallelismFirst=false`` so
+#: coalescing targets the advisory partition size instead of the core count.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
