@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from shelfspark.operators import extract as X
 from shelfspark.plans import feed, yearly
 
@@ -75,7 +73,6 @@ def test_written_pages_read_back(spark, data_dir, tmp_path):
     assert sum(1 for v in first.values() if not v[1]) == len({(s, e) for s, e, _ in pages})
     text = (tmp_path / "landing").rglob("*.json").__next__().read_text(encoding="utf-8")
     assert '"metacritic":null' in text.replace(" ", "")
-    assert F is not None
 
 
 def test_written_pages_keep_unicode_unescaped(spark, data_dir, tmp_path):

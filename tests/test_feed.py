@@ -144,8 +144,6 @@ def _strict(text):
 
 
 def _requested(root):
-    import datetime as dt
-
     pdf = _feed(root).sort_values(["game_id", "updated", "_pos"])
     cur = pdf.groupby("game_id").tail(1)
     out = {}
@@ -157,7 +155,6 @@ def _requested(root):
         wanted = any((s.get("store") or {}).get("id") in (1, 2, 3, 6, 11) for s in stores)
         if day and major and wanted:
             out[r["game_id"]] = day
-    assert dt is not None
     return out
 
 
