@@ -12,15 +12,18 @@ from shelfspark.sources.tables import read_warehouse
 
 
 def release_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in yearly releases and each year's ratio to the earliest year."""
     return I.release_trend(M.games_by_year(staging_views(spark, root)["stg_games"]))
 
 
 def top_genres_by_volume(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` genres with the most distinct games, ties by name."""
     v = staging_views(spark, root)
     return I.top_genres_by_volume(M.games_by_genre(v["stg_game_genre"], v["stg_genres"]), k)
 
 
 def top_genres_by_engagement(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` genres with the highest total popularity, ties by name."""
     v = staging_views(spark, root)
     return I.top_genres_by_engagement(M.genre_popularity(v["stg_game_genre"], v["stg_genres"], v["stg_games"]), k)
 
@@ -30,55 +33,66 @@ def _distribution(v: dict[str, DataFrame]) -> DataFrame:
 
 
 def platform_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Platforms ranked within each genre and genres within each platform by distinct games."""
     return I.platform_leaders(_distribution(staging_views(spark, root)))
 
 
 def genre_year_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per genre name and release year."""
     v = staging_views(spark, root)
     return I.genre_year_trend(v["stg_game_genre"], v["stg_genres"], v["stg_games"])
 
 
 def platform_release_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per platform name and release year, all platforms."""
     v = staging_views(spark, root)
     return I.platform_release_trend(v["stg_game_platform"], v["stg_platforms"], v["stg_games"])
 
 
 def top_games_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` most-added games in each genre, from each game's latest load year."""
     wh = read_warehouse(spark, root)
     v = M.staging(wh)
     return I.top_games_per_genre(v["stg_game_genre"], v["stg_genres"], wh["loaded_games"], k)
 
 
 def genre_score_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, the Pearson correlation of critic scores and user ratings."""
     v = staging_views(spark, root)
     return I.genre_score_correlation(v["stg_game_genre"], v["stg_genres"], v["stg_games"])
 
 
 def genre_rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per genre name and half-point rating bucket."""
     v = staging_views(spark, root)
     return I.genre_rating_histogram(v["stg_game_genre"], v["stg_genres"], v["stg_games"])
 
 
 def genre_platform_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each genre's share of its games available on each major platform."""
     v = staging_views(spark, root)
     return I.genre_platform_share(_distribution(v), M.games_by_genre(v["stg_game_genre"], v["stg_genres"]))
 
 
 def release_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line through 2020-2025 yearly releases and its 2026 value."""
     return I.release_forecast(M.games_by_year(staging_views(spark, root)["stg_games"]))
 
 
 def approx_games_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per genre name by sketch, within a few percent."""
     v = staging_views(spark, root)
     return I.approx_games_by_genre(I.raw_genre_rows(v["stg_game_genre"], v["stg_genres"]))
 
 
 def approx_genre_platform_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games per genre and major platform name by sketch, within a few percent."""
     v = staging_views(spark, root)
     return I.approx_genre_platform_distribution(v["stg_game_genre"], v["stg_genres"], v["stg_game_platform"], v["stg_platforms"])
 
 
 def approx_added_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of popularity per genre name, exact counts."""
     v = staging_views(spark, root)
     return I.approx_added_quantiles(I.raw_genre_rows(v["stg_game_genre"], v["stg_genres"]), v["stg_games"])
 

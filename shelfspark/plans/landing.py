@@ -85,22 +85,27 @@ def late_page_years(spark: SparkSession, root: str, cutoff: str = "2026-03-01 00
 
 
 def build_games(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """One year's games: one row per game id (ids missing form one group), its first record by file path, then position."""
     return N.build_games(year_records(spark, root, year))
 
 
 def build_genres(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """One year's genre dimension from every genre element; the last name seen for an id wins, even when null."""
     return N.build_genres(year_records(spark, root, year))
 
 
 def build_platforms(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """One year's platform dimension from every platform element; the last name seen for an id wins."""
     return N.build_platforms(year_records(spark, root, year))
 
 
 def build_game_genre(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """One year's distinct game-genre links from all records, repeated records of a game included."""
     return N.build_game_genre(year_records(spark, root, year))
 
 
 def build_game_platform(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """One year's distinct game-platform links; an element without a platform id links to a null id."""
     return N.build_game_platform(year_records(spark, root, year))
 
 
