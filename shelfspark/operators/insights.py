@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.operators.marts import DIMENSION_BROADCAST_ROWS, MAJOR_PLATFORMS, genre_links, platform_links
+from shelfspark.functions.numbers import ratio_half_up
+from shelfspark.operators.marts import DIMENSION_BROADCAST_ROWS, MAJOR_PLATFORMS, game_totals, genre_links, platform_links
 from shelfspark.operators.ordering import checked_broadcast, last_per_key, top_k_per_group
 
 
@@ -112,6 +113,25 @@ def top_games_per_genre(
     return ranked.select("genre_name", "rank", "game_id", "name", "added")
 
 
+def platform_popularity(stg_game_platform: DataFrame, stg_platforms: DataFrame, stg_games: DataFrame) -> DataFrame:
+    """Per platform name (all platforms): games with ``added``, its mean to 2 decimals and its exact total.
+
+    The platform counterpart of the genre popularity mart: each (game,
+    platform name) pair counts ``added`` once per link tying them, over every
+    fact row of the game.
+    """
+    links = platform_links(stg_game_platform, stg_platforms)
+    joined = links.join(game_totals(stg_games, "added"), "game_id")
+    agg = joined.groupBy("platform_name").agg(
+        F.count(F.lit(1)).alias("games_count"),
+        F.sum(F.col("links") * F.col("_sum")).alias("total_added"),
+        F.sum(F.col("links") * F.col("_rows")).alias("_n"),
+    )
+    return agg.select(
+        "platform_name", "games_count", ratio_half_up(F.col("total_added"), F.col("_n")).alias("avg_added"), "total_added"
+    )
+
+
 def genre_score_correlation(stg_game_genre: DataFrame, stg_genres: DataFrame, stg_games: DataFrame) -> DataFrame:
     """Pearson correlation of critic score and user rating per genre name, over joined rows.
 

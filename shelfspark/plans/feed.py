@@ -151,3 +151,52 @@ def year_reload_plan(spark: SparkSession, root: str, cutoff: str = "2026-03-01 0
     filled = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("fact_rows", "changed", "missing", "late_files")]
     out = plan.select("year", *filled)
     return out.withColumn("reload_due", (F.col("changed") + F.col("missing") + F.col("late_files")) > 0)
+
+
+def year_coverage(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
+    """Per year: games the catalog would serve, games in that year's landed pages, games loaded for it.
+
+    ``requested``: current-state games released in the year on a major platform
+    in a wanted store; ``landed``: distinct ids in the year folder's valid page
+    records; ``loaded``: distinct ids in the fact's load year.
+    ``missing_from_pages`` counts requested games no page holds, and
+    ``landed_share`` is landed requested games over requested games.  Each
+    side is reduced to distinct (year, game) keys before the outer join.
+    """
+    from shelfspark.sources import pages as PG
+    from shelfspark.sources.tables import read_page_files
+
+    years = years or [2020, 2021, 2022, 2023, 2024, 2025]
+    requested = (
+        X.requested_games(read_catalog_feed(spark, root))
+        .select(F.year("released_date").cast("long").alias("year"), "game_id")
+        .where(F.col("year").isin(*years))
+        .distinct()
+        .withColumn("_r", F.lit(True))
+    )
+    landed = (
+        PG.page_records(PG.page_envelopes(read_page_files(spark, root)))
+        .where(F.col("year").isin(*years) & F.col("game_id").isNotNull())
+        .select("year", "game_id")
+        .distinct()
+        .withColumn("_l", F.lit(True))
+    )
+    loaded = (
+        read_table(spark, root, "loaded_games")
+        .where(F.col("year").isin(*years) & F.col("game_id").isNotNull())
+        .select("year", "game_id")
+        .distinct()
+        .withColumn("_w", F.lit(True))
+    )
+    both = requested.join(landed, ["year", "game_id"], "full").join(loaded, ["year", "game_id"], "full")
+    agg = both.groupBy("year").agg(
+        F.count_if(F.col("_r")).alias("requested"),
+        F.count_if(F.col("_l")).alias("landed"),
+        F.count_if(F.col("_w")).alias("loaded"),
+        F.count_if(F.col("_r") & F.col("_l").isNull()).alias("missing_from_pages"),
+        F.count_if(F.col("_r") & F.col("_l")).alias("_landed_requested"),
+    )
+    return agg.select(
+        "year", "requested", "landed", "loaded", "missing_from_pages",
+        F.try_divide(F.col("_landed_requested").cast("double"), F.col("requested")).alias("landed_share"),
+    )

@@ -56,6 +56,12 @@ def top_games_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame
     return I.top_games_per_genre(v["stg_game_genre"], v["stg_genres"], wh["loaded_games"], k)
 
 
+def platform_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Per platform name: games with a popularity figure, its mean to 2 decimals and its total."""
+    v = staging_views(spark, root)
+    return I.platform_popularity(v["stg_game_platform"], v["stg_platforms"], v["stg_games"])
+
+
 def genre_score_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per genre, the Pearson correlation of critic scores and user ratings."""
     v = staging_views(spark, root)
@@ -209,3 +215,12 @@ SELECT row_number() OVER (ORDER BY total_added DESC, genre_name ASC NULLS LAST)
        genre_name, total_added, avg_added
 FROM p ORDER BY rank LIMIT 5
 """
+
+PLATFORM_POPULARITY_SQL = """
+SELECT d.name AS platform_name, count(DISTINCT g.game_id) AS games_count,
+       round(avg(g.added), 2) AS avg_added, CAST(sum(g.added) AS BIGINT) AS total_added
+FROM loaded_game_platform gp JOIN platform_dim d ON gp.platform_id = d.platform_id
+JOIN loaded_games g ON gp.game_id = g.game_id
+WHERE g.added IS NOT NULL
+GROUP BY d.name
+"""

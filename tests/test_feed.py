@@ -214,3 +214,15 @@ def test_stale_rows_and_reload_plan(spark, data_dir):
         assert row.changed == sum(1 for (g, y), s in want.items() if y == year and s == "changed")
         assert row.missing == sum(1 for (g, y), s in want.items() if y == year and s == "missing")
         assert row.reload_due == (row.changed + row.missing + row.late_files > 0)
+
+
+def test_year_coverage_agrees_with_its_parts(spark, data_dir):
+    from shelfspark.plans import landing
+
+    root = str(data_dir / "sf0.01")
+    cov = {r.year: r for r in feed.year_coverage(spark, root).collect()}
+    assert cov[2024].requested == feed.filter_catalog(spark, root).count()
+    landed = {r.game_id for r in landing.unnest_results(spark, root, 2024).collect() if r.game_id is not None}
+    assert cov[2024].landed == len(landed)
+    requested = {r.game_id for r in feed.filter_catalog(spark, root).collect()}
+    assert cov[2024].missing_from_pages == len(requested - landed)
