@@ -226,3 +226,53 @@ def test_year_coverage_agrees_with_its_parts(spark, data_dir):
     assert cov[2024].landed == len(landed)
     requested = {r.game_id for r in feed.filter_catalog(spark, root).collect()}
     assert cov[2024].missing_from_pages == len(requested - landed)
+
+
+def test_hot_game_gives_the_same_answers(spark, tmp_path):
+    """One game holds a third of all rows; the results must match the plain reading."""
+    import datetime as dt
+    import random
+
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    rows = []
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(3000):
+        gid = 7 if i % 3 == 0 else rng.randint(1, 300)
+        # made-up states: names, ratings and timestamps are invented for the test
+        rows.append({
+            "game_id": gid, "name": f"n{rng.randint(0, 3)}", "released": "2024-05-01", "rating": float(rng.randint(0, 4)),
+            "ratings_count": 1, "added": rng.randint(0, 3), "playtime": 0, "metacritic": None,
+            "updated": base + dt.timedelta(minutes=rng.randint(0, 400)),
+            "genres": [{"id": 4, "name": "A"}], "platforms": [], "stores": [],
+        })
+    rows += rows[:30]  # exact repeats
+    schema = pa.schema([
+        ("game_id", pa.int64()), ("name", pa.string()), ("released", pa.string()), ("rating", pa.float64()),
+        ("ratings_count", pa.int64()), ("added", pa.int64()), ("playtime", pa.int64()), ("metacritic", pa.int64()),
+        ("updated", pa.timestamp("us", tz="UTC")),
+        ("genres", pa.list_(pa.struct([("id", pa.int64()), ("name", pa.string())]))),
+        ("platforms", pa.list_(pa.struct([("platform", pa.struct([("id", pa.int64()), ("name", pa.string())]))]))),
+        ("stores", pa.list_(pa.struct([("store", pa.struct([("id", pa.int64())]))]))),
+    ])
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), str(tmp_path / "catalog_versions.parquet"))
+    root = tmp_path
+    states = _distinct_states(_feed(root)).sort_values(["game_id", "updated", "_first"])
+    compared = ["name", "released", "rating", "ratings_count", "added", "playtime", "metacritic", "genres", "platforms", "stores"]
+    want = set()
+    for gid, g in states.groupby("game_id"):
+        recs = g.to_dict("records")
+        for prev, cur in zip(recs, recs[1:]):
+            changed = tuple(c for c in compared if not _same(prev[c], cur[c]))
+            if changed:
+                want.add((gid, cur["updated"].to_pydatetime().replace(tzinfo=None), prev["updated"].to_pydatetime().replace(tzinfo=None), changed))
+    got = {
+        (r.game_id, r.updated.replace(tzinfo=None), r.prev_updated.replace(tzinfo=None), tuple(r.changed))
+        for r in feed.catalog_diff(spark, str(root)).collect()
+    }
+    assert got == want
+    newest = states.sort_values(["game_id", "updated", "_last"]).groupby("game_id").tail(1).set_index("game_id")
+    cur = {r.game_id: (r.name, r.n_states) for r in feed.catalog_current_state(spark, str(root)).collect()}
+    counts = states.groupby("game_id").size()
+    assert cur == {g: (newest.loc[g, "name"], counts[g]) for g in newest.index}
