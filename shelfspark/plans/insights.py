@@ -107,7 +107,8 @@ def approx_added_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 _LINKS = """
 links AS (SELECT DISTINCT gg.game_id, d.name AS genre_name
-          FROM loaded_game_genre gg JOIN genre_dim d ON gg.genre_id = d.genre_id)
+          FROM loaded_game_genre gg JOIN genre_dim d ON gg.genre_id = d.genre_id
+          WHERE gg.game_id IS NOT NULL)
 """
 
 GENRE_YEAR_TREND_SQL = f"""
