@@ -68,6 +68,25 @@ def extract_year(
     return landed_pages(spark, folder)
 
 
+def land_fetched_pages(spark: SparkSession, fetched: DataFrame, folder: str, year: int, stem: str = "games") -> DataFrame:
+    """Land pages fetched from the catalog service (``sources.paged_api.read_pages``) as page files.
+
+    Each page answered with 200 becomes ``year=<year>/<stem>_<start>_<end>_<page>.json``
+    holding its (key-redacted) body; a closing 404 lands nothing.  Returns the
+    landed files read back.
+    """
+    def day(c: str):
+        return F.regexp_replace(F.col(c), "-", "")
+
+    path = F.concat(
+        F.lit(f"year={int(year):04d}/{stem}_"), day("range_start"), F.lit("_"), day("range_end"), F.lit("_"),
+        F.format_string("%03d", F.col("page")), F.lit(".json"),
+    )
+    ok = fetched.where(F.col("status") == 200).select(path.alias("file_path"), "body")
+    write_landing_files(spark, ok, folder)
+    return landed_pages(spark, folder)
+
+
 def current_pages(existing: DataFrame, folder: str | None, year: int | None = None) -> DataFrame:
     """Landed pages as a table: earlier files plus a landing folder, the newest file per path winning.
 

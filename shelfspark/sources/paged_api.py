@@ -77,27 +77,39 @@ def redact(text: str | None) -> str | None:
 
 
 class RangePartition(InputPartition):
-    def __init__(self, start: str, end: str):
-        super().__init__((start, end))
-        self.start, self.end = start, end
+    """The date ranges one task pages through, in order."""
+
+    def __init__(self, ranges: list[tuple[str, str]]):
+        super().__init__(ranges)
+        self.ranges = ranges
 
 
 class PagedReader(DataSourceReader):
-    def __init__(self, ranges, page_size, transport, sleep):
+    def __init__(self, ranges, page_size, transport, sleep, max_partitions=None):
         self.ranges, self.page_size, self.transport, self.sleep = ranges, page_size, transport, sleep
+        self.max_partitions = max_partitions
 
     def partitions(self):
-        return [RangePartition(s, e) for s, e in self.ranges]
+        """One range per task, or at most ``max_partitions`` tasks to cap concurrent requests."""
+        n = min(len(self.ranges), self.max_partitions or len(self.ranges)) or 1
+        groups = [[] for _ in range(n)]
+        for i, r in enumerate(self.ranges):
+            groups[i % n].append(tuple(r))
+        return [RangePartition(g) for g in groups if g]
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
+        for start, end in partition.ranges:
+            yield from self._read_range(start, end)
+
+    def _read_range(self, start: str, end: str) -> Iterator[tuple]:
         page = 1
-        request = {"dates": f"{partition.start},{partition.end}", "page": page, "page_size": self.page_size}
+        request = {"dates": f"{start},{end}", "page": page, "page_size": self.page_size}
         while request is not None:
             got = fetch_with_retry(self.transport, request, self.sleep)
             body = got.payload or {}
             nxt = body.get("next")
             yield (
-                partition.start, partition.end, page, got.status, got.attempts, got.waited_s,
+                start, end, page, got.status, got.attempts, got.waited_s,
                 body.get("count"), len(body.get("results") or []),
                 redact(json.dumps({**body, "next": nxt}, ensure_ascii=False)) if got.status == 200 else None,
             )
@@ -116,7 +128,8 @@ SCHEMA = (
 def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sleep) -> type[DataSource]:
     """A data source class bound to ``transport``; register it and read with ``format("catalog_pages")``.
 
-    Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs), ``page_size``.
+    Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs), ``page_size``,
+    ``max_partitions`` (most ranges fetched at once; default one task per range).
     """
 
     class CatalogPages(DataSource):
@@ -129,21 +142,24 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
 
         def reader(self, schema) -> PagedReader:
             ranges = json.loads(self.options["ranges"])
-            return PagedReader(ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep)
+            cap = self.options.get("max_partitions")
+            return PagedReader(ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep, int(cap) if cap else None)
 
     return CatalogPages
 
 
 def read_pages(
     spark: SparkSession, ranges: list[tuple[str, str]], transport: Transport, sleep: Callable[[float], None] = time.sleep,
-    page_size: int = PAGE_SIZE,
+    page_size: int = PAGE_SIZE, max_partitions: int | None = None,
 ) -> DataFrame:
-    """Fetch every page of every range through ``transport``, ranges in parallel."""
+    """Fetch every page of every range through ``transport``, ranges in parallel (at most ``max_partitions`` at once)."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(paged_source(transport, sleep))
-    return (
+    reader = (
         spark.read.format("catalog_pages")
         .option("ranges", json.dumps([list(r) for r in ranges]))
         .option("page_size", str(page_size))
-        .load()
     )
+    if max_partitions:
+        reader = reader.option("max_partitions", str(max_partitions))
+    return reader.load()

@@ -74,3 +74,30 @@ def test_paged_source_follows_next_and_ends_on_404(spark):
     rows = sorted(df.collect(), key=lambda r: r.page)
     assert [(r.page, r.status) for r in rows] == [(1, 200), (2, 404)]
     assert "secret" not in rows[0].body and "key=REDACTED" in rows[0].body
+
+
+class ByRange:
+    """A made-up service that serves one page per range and names the range in the result."""
+
+    def __call__(self, request):
+        if "url" in request:
+            return 404, None
+        return 200, {"count": 1, "next": "https://h/api?page=2", "results": [{"id": request["dates"]}]}
+
+
+def test_paged_source_caps_concurrent_ranges(spark):
+    ranges = [(f"2024-01-{d:02d}", f"2024-01-{d:02d}") for d in range(1, 8)]
+    df = read_pages(spark, ranges, ByRange(), sleep=lambda s: None, max_partitions=2)
+    assert df.rdd.getNumPartitions() == 2
+    got = sorted((r.range_start, r.page, r.status) for r in df.collect())
+    assert got == sorted([(s, 1, 200) for s, _ in ranges] + [(s, 2, 404) for s, _ in ranges])
+
+
+def test_fetched_pages_land_as_files(spark, tmp_path):
+    from shelfspark.plans import yearly
+
+    fetched = read_pages(spark, [("2024-01-01", "2024-01-31")], Scripted({1: [200], 2: [404]}), sleep=lambda s: None)
+    landed = yearly.land_fetched_pages(spark, fetched, str(tmp_path / "landing"), 2024).collect()
+    assert [(r.file_path, list(r.ids)) for r in landed] == [("year=2024/games_20240101_20240131_001.json", [1])]
+    text = next((tmp_path / "landing").rglob("*.json")).read_text(encoding="utf-8")
+    assert "secret" not in text
