@@ -85,9 +85,10 @@ class RangePartition(InputPartition):
 
 
 class PagedReader(DataSourceReader):
-    def __init__(self, ranges, page_size, transport, sleep, max_partitions=None):
+    def __init__(self, ranges, page_size, transport, sleep, max_partitions=None, probe=False):
         self.ranges, self.page_size, self.transport, self.sleep = ranges, page_size, transport, sleep
         self.max_partitions = max_partitions
+        self.probe = probe
 
     def partitions(self):
         """One range per task, or at most ``max_partitions`` tasks to cap concurrent requests."""
@@ -99,7 +100,17 @@ class PagedReader(DataSourceReader):
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
         for start, end in partition.ranges:
-            yield from self._read_range(start, end)
+            if self.probe:
+                yield self._count(start, end)
+            else:
+                yield from self._read_range(start, end)
+
+    def _count(self, start: str, end: str) -> tuple:
+        """A count probe: one request with a page size of 1; a 404 here is a failure."""
+        got = fetch_with_retry(self.transport, {"dates": f"{start},{end}", "page": 1, "page_size": 1}, self.sleep)
+        if got.status != 200:
+            raise FetchFailed(f"count probe for {start},{end} answered {got.status}")
+        return (start, end, 1, got.status, got.attempts, got.waited_s, (got.payload or {}).get("count"), None, None)
 
     def _read_range(self, start: str, end: str) -> Iterator[tuple]:
         page = 1
@@ -129,7 +140,8 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
     """A data source class bound to ``transport``; register it and read with ``format("catalog_pages")``.
 
     Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs), ``page_size``,
-    ``max_partitions`` (most ranges fetched at once; default one task per range).
+    ``max_partitions`` (most ranges fetched at once; default one task per range),
+    ``probe`` (``true``: one count probe per range instead of its pages).
     """
 
     class CatalogPages(DataSource):
@@ -143,7 +155,10 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
         def reader(self, schema) -> PagedReader:
             ranges = json.loads(self.options["ranges"])
             cap = self.options.get("max_partitions")
-            return PagedReader(ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep, int(cap) if cap else None)
+            probe = self.options.get("probe", "false") == "true"
+            return PagedReader(
+                ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep, int(cap) if cap else None, probe
+            )
 
     return CatalogPages
 
@@ -163,3 +178,49 @@ def read_pages(
     if max_partitions:
         reader = reader.option("max_partitions", str(max_partitions))
     return reader.load()
+
+
+def probe_counts(
+    spark: SparkSession, ranges: list[tuple[str, str]], transport: Transport, sleep: Callable[[float], None] = time.sleep,
+    max_partitions: int | None = None,
+) -> DataFrame:
+    """One count probe per range, ranges in parallel: ``range_start``, ``range_end``, ``count``."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(paged_source(transport, sleep))
+    reader = spark.read.format("catalog_pages").option("ranges", json.dumps([list(r) for r in ranges])).option("probe", "true")
+    if max_partitions:
+        reader = reader.option("max_partitions", str(max_partitions))
+    return reader.load().select("range_start", "range_end", "count")
+
+
+def plan_ranges_by_probing(
+    spark: SparkSession, start: str, end: str, transport: Transport, cap: int = 9000,
+    sleep: Callable[[float], None] = time.sleep, max_partitions: int | None = None,
+) -> list[tuple[str, str, int, bool]]:
+    """Split ``[start, end]`` by asking the service, one level of the halving at a time.
+
+    Every range of a level is probed in one Spark job; empty ranges are
+    dropped, ranges within ``cap`` kept, a single day over it kept and flagged,
+    the rest halved for the next level.  Only the range list (at most twice
+    the days in the span) is held on the driver.  Returns
+    ``(start, end, records, oversized)`` in date order.
+    """
+    from datetime import date, timedelta
+
+    kept: list[tuple[str, str, int, bool]] = []
+    level = [(start, end)]
+    while level:
+        counts = {(r[0], r[1]): r[2] for r in probe_counts(spark, level, transport, sleep, max_partitions).collect()}
+        following = []
+        for lo, hi in level:
+            n = counts[(lo, hi)] or 0
+            if n == 0:
+                continue
+            if n <= cap or lo == hi:
+                kept.append((lo, hi, n, n > cap))
+                continue
+            a, b = date.fromisoformat(lo), date.fromisoformat(hi)
+            mid = a + timedelta(days=(b - a).days // 2)
+            following += [(lo, mid.isoformat()), ((mid + timedelta(days=1)).isoformat(), hi)]
+        level = following
+    return sorted(kept)

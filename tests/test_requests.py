@@ -101,3 +101,29 @@ def test_fetched_pages_land_as_files(spark, tmp_path):
     assert [(r.file_path, list(r.ids)) for r in landed] == [("year=2024/games_20240101_20240131_001.json", [1])]
     text = next((tmp_path / "landing").rglob("*.json")).read_text(encoding="utf-8")
     assert "secret" not in text
+
+
+class DailyCounts:
+    """A made-up service that knows how many records each day holds."""
+
+    def __init__(self, daily):
+        self.daily = daily
+
+    def __call__(self, request):
+        import datetime as dt
+
+        lo, hi = (dt.date.fromisoformat(x) for x in request["dates"].split(","))
+        n = sum(v for d, v in self.daily.items() if lo <= dt.date.fromisoformat(d) <= hi)
+        return 200, {"count": n, "next": None, "results": []}
+
+
+def test_ranges_planned_by_probing_match_the_table_plan(spark):
+    from shelfspark.sources.paged_api import plan_ranges_by_probing
+
+    daily = {f"2024-01-0{d}": n for d, n in zip(range(1, 9), [3, 0, 0, 0, 12, 0, 2, 1])}
+    got = plan_ranges_by_probing(spark, "2024-01-01", "2024-01-08", DailyCounts(daily), cap=5, sleep=lambda s: None)
+    assert got == [
+        ("2024-01-01", "2024-01-04", 3, False),
+        ("2024-01-05", "2024-01-05", 12, True),
+        ("2024-01-07", "2024-01-08", 3, False),
+    ]
