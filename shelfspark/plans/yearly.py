@@ -87,6 +87,27 @@ def land_fetched_pages(spark: SparkSession, fetched: DataFrame, folder: str, yea
     return landed_pages(spark, folder)
 
 
+def extract_year_from_service(
+    spark: SparkSession, year: int, transport, folder: str, cap: int = X.RANGE_CAP, max_pages: int | None = None,
+    stem: str = "games", max_partitions: int | None = None, sleep=None,
+) -> DataFrame:
+    """Extract one year from the catalog service itself and land its pages.
+
+    Ranges are planned by count probes, the run-wide page cap becomes a page
+    quota per range (oldest range first), ranges are fetched in parallel
+    through the retry rules, and every page lands as one file.  Returns the
+    landed files read back.
+    """
+    import time
+
+    from shelfspark.sources import paged_api as API
+
+    wait = sleep or time.sleep
+    planned = API.plan_ranges_by_probing(spark, f"{year}-01-01", f"{year}-12-31", transport, cap, wait, max_partitions)
+    fetched = API.read_pages(spark, API.page_quotas(planned, max_pages), transport, wait, max_partitions=max_partitions)
+    return land_fetched_pages(spark, fetched, folder, year, stem)
+
+
 def current_pages(existing: DataFrame, folder: str | None, year: int | None = None) -> DataFrame:
     """Landed pages as a table: earlier files plus a landing folder, the newest file per path winning.
 

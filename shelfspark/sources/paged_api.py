@@ -99,11 +99,11 @@ class PagedReader(DataSourceReader):
         return [RangePartition(g) for g in groups if g]
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
-        for start, end in partition.ranges:
+        for start, end, *quota in partition.ranges:
             if self.probe:
                 yield self._count(start, end)
             else:
-                yield from self._read_range(start, end)
+                yield from self._read_range(start, end, quota[0] if quota else None)
 
     def _count(self, start: str, end: str) -> tuple:
         """A count probe: one request with a page size of 1; a 404 here is a failure."""
@@ -112,10 +112,10 @@ class PagedReader(DataSourceReader):
             raise FetchFailed(f"count probe for {start},{end} answered {got.status}")
         return (start, end, 1, got.status, got.attempts, got.waited_s, (got.payload or {}).get("count"), None, None)
 
-    def _read_range(self, start: str, end: str) -> Iterator[tuple]:
+    def _read_range(self, start: str, end: str, quota: int | None = None) -> Iterator[tuple]:
         page = 1
         request = {"dates": f"{start},{end}", "page": page, "page_size": self.page_size}
-        while request is not None:
+        while request is not None and (quota is None or page <= quota):
             got = fetch_with_retry(self.transport, request, self.sleep)
             body = got.payload or {}
             nxt = body.get("next")
@@ -139,7 +139,8 @@ SCHEMA = (
 def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sleep) -> type[DataSource]:
     """A data source class bound to ``transport``; register it and read with ``format("catalog_pages")``.
 
-    Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs), ``page_size``,
+    Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs, optionally with a
+    third element: the most pages to fetch from that range), ``page_size``,
     ``max_partitions`` (most ranges fetched at once; default one task per range),
     ``probe`` (``true``: one count probe per range instead of its pages).
     """
@@ -164,10 +165,13 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
 
 
 def read_pages(
-    spark: SparkSession, ranges: list[tuple[str, str]], transport: Transport, sleep: Callable[[float], None] = time.sleep,
+    spark: SparkSession, ranges: list[tuple], transport: Transport, sleep: Callable[[float], None] = time.sleep,
     page_size: int = PAGE_SIZE, max_partitions: int | None = None,
 ) -> DataFrame:
-    """Fetch every page of every range through ``transport``, ranges in parallel (at most ``max_partitions`` at once)."""
+    """Fetch every page of every range through ``transport``, ranges in parallel (at most ``max_partitions`` at once).
+
+    A range given as ``(start, end, quota)`` stops after ``quota`` pages.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(paged_source(transport, sleep))
     reader = (
@@ -224,3 +228,16 @@ def plan_ranges_by_probing(
             following += [(lo, mid.isoformat()), ((mid + timedelta(days=1)).isoformat(), hi)]
         level = following
     return sorted(kept)
+
+
+def page_quotas(planned: list[tuple[str, str, int, bool]], max_pages: int | None, page_size: int = PAGE_SIZE) -> list[tuple]:
+    """Split a run-wide page cap over planned ranges: oldest range first, each up to its page count."""
+    out, left = [], max_pages
+    for start, end, records, _ in sorted(planned):
+        pages = -(-records // page_size)
+        take = pages if left is None else min(pages, left)
+        if take > 0:
+            out.append((start, end, take))
+        if left is not None:
+            left -= take
+    return out

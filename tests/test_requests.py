@@ -127,3 +127,49 @@ def test_ranges_planned_by_probing_match_the_table_plan(spark):
         ("2024-01-05", "2024-01-05", 12, True),
         ("2024-01-07", "2024-01-08", 3, False),
     ]
+
+
+class Catalog:
+    """A made-up service over invented games: counts, pages of 2 newest first, and a next link."""
+
+    def __init__(self, games):
+        self.games = games  # (id, release day)
+
+    def _select(self, dates):
+        import datetime as dt
+
+        lo, hi = (dt.date.fromisoformat(x) for x in dates.split(","))
+        picked = [g for g in self.games if lo <= dt.date.fromisoformat(g[1]) <= hi]
+        return sorted(picked, key=lambda g: (g[1], -g[0]), reverse=True)
+
+    def __call__(self, request):
+        from urllib.parse import parse_qs, urlparse
+
+        if "url" in request:
+            q = {k: v[0] for k, v in parse_qs(urlparse(request["url"]).query).items()}
+            dates, page, size = q["dates"], int(q["page"]), int(q["page_size"])
+        else:
+            dates, page, size = request["dates"], request["page"], request["page_size"]
+        rows = self._select(dates)
+        chunk = rows[(page - 1) * size: page * size]
+        if not chunk and page > 1:
+            return 404, None
+        more = page * size < len(rows)
+        nxt = f"https://h/api?key=made-up&dates={dates}&page={page + 1}&page_size={size}" if more else None
+        return 200, {"count": len(rows), "next": nxt, "results": [{"id": g[0], "released": g[1]} for g in chunk]}
+
+
+def test_extract_from_service_plans_caps_and_lands(spark, tmp_path):
+    from shelfspark.plans import yearly
+
+    games = [(i, f"2024-0{1 + i % 3}-1{i % 7}") for i in range(1, 31)]
+    service = Catalog(games)
+    landed = yearly.extract_year_from_service(
+        spark, 2024, service, str(tmp_path / "landing"), cap=8, max_pages=100, sleep=lambda s: None
+    ).collect()
+    ids = sorted(i for r in landed for i in r.ids)
+    assert ids == sorted(g[0] for g in games)
+    capped = yearly.extract_year_from_service(
+        spark, 2024, service, str(tmp_path / "capped"), cap=8, max_pages=3, sleep=lambda s: None
+    ).collect()
+    assert len(capped) == 3
