@@ -51,11 +51,12 @@ def test_catalog_changes_restart_matches_batch(spark, data_dir):
     os.makedirs(local_path(f"{base}/source"), exist_ok=True)
     for name in files:
         shutil.copy(local_path(f"{base}/all/{name}"), local_path(f"{base}/source/{name}"))
-        jobs.start_catalog_changes(spark, f"{base}/source", f"{base}/sink", f"{base}/ck")
+        jobs.start_catalog_changes(spark, f"{base}/source", f"{base}/sink", f"{base}/ck", compact_every=2)
     got = {r.game_id: (r.name, r.rating, r.updated) for r in jobs.current_catalog(spark, f"{base}/sink").collect()}
     want = {r.game_id: (r.name, r.rating, r.updated) for r in feed.catalog_current_state(spark, root).collect()}
     assert set(got) == set(want)
     assert sum(1 for k in got if got[k] != want[k]) == 0
+    assert os.path.isdir(local_path(f"{base}/sink/_snapshots/upto=2"))
 
 
 def test_fetch_monitor_matches_batch(spark, data_dir):
