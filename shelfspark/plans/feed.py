@@ -9,7 +9,8 @@ from shelfspark.functions.dates import month_ranges, utc_timestamp
 from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
 from shelfspark.session import shared_dir
-from shelfspark.sources.tables import read_catalog_feed, read_table
+from shelfspark.sources import pages as PG
+from shelfspark.sources.tables import read_catalog_feed, read_page_files, read_table
 
 KEEP_COLUMNS = ["game_id", "name", "released", "rating", "added", "updated"]
 
@@ -136,9 +137,6 @@ def year_reload_plan(spark: SparkSession, root: str, cutoff: str = "2026-03-01 0
     counts them), ``late_files`` (as ``late_page_years`` counts them) and
     ``reload_due`` when any of the three is non-zero.
     """
-    from shelfspark.sources import pages as PG
-    from shelfspark.sources.tables import read_page_files
-
     games = read_table(spark, root, "loaded_games")
     current = C.current_values(read_catalog_feed(spark, root), ["rating", "added", "released"])
     stale = C.stale_rows(games, current).groupBy("year").agg(
@@ -163,9 +161,6 @@ def year_coverage(spark: SparkSession, root: str, years: list[int] | None = None
     ``landed_share`` is landed requested games over requested games.  Each
     side is reduced to distinct (year, game) keys before the outer join.
     """
-    from shelfspark.sources import pages as PG
-    from shelfspark.sources.tables import read_page_files
-
     years = years or [2020, 2021, 2022, 2023, 2024, 2025]
     requested = (
         X.requested_games(read_catalog_feed(spark, root))

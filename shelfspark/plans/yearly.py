@@ -10,6 +10,8 @@ stop resumes at the first unfinished year.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from shelfspark.plans.feed import planned_pages
 from shelfspark.plans.landing import gate_report
 from shelfspark.plans.loads import build_marts_in, fresh_warehouse, load_year_into
 from shelfspark.session import scratch_path
+from shelfspark.sources import paged_api as API
 from shelfspark.sources import pages as PG
 from shelfspark.sources.landing_writer import write_landing_files
 from shelfspark.sources.tables import read_page_files
@@ -98,10 +101,6 @@ def extract_year_from_service(
     through the retry rules, and every page lands as one file.  Returns the
     landed files read back.
     """
-    import time
-
-    from shelfspark.sources import paged_api as API
-
     wait = sleep or time.sleep
     planned = API.plan_ranges_by_probing(spark, f"{year}-01-01", f"{year}-12-31", transport, cap, wait, max_partitions)
     fetched = API.read_pages(spark, API.page_quotas(planned, max_pages), transport, wait, max_partitions=max_partitions)
