@@ -115,20 +115,24 @@ def year_stats(envelopes: DataFrame, records: DataFrame, tables: dict[str, DataF
     """One small report for a year's build: ``(kind, item, value)``.
 
     ``rows`` of the records, of each built table and of the bad files, and
-    ``surplus`` rows on each table's key.  All parts are unioned into one
-    job, so a single action answers every check.
+    ``surplus`` rows on each table's key.  A table's row count and surplus
+    come from one aggregation (rows per key, then their sum and number), and
+    all parts are unioned into one job, so a single action answers every check.
     """
-    def count(df: DataFrame, kind: str, item: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(kind).alias("kind"), F.lit(item).alias("item"), "value")
+    def count(df: DataFrame, item: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit("rows").alias("kind"), F.lit(item).alias("item"), "value")
 
-    parts = [count(records, "rows", "records")]
-    parts += [count(df, "rows", name) for name, df in tables.items()]
-    parts.append(count(PG.shape_problems(envelopes), "rows", "bad_files"))
+    parts = [count(records, "records"), count(PG.shape_problems(envelopes), "bad_files")]
     for name, keys in PROCESSED_KEYS.items():
+        per_key = tables[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        totals = per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("groups"))
         parts.append(
-            Q.surplus_rows(tables[name], keys, []).select(
-                F.lit("surplus").alias("kind"), F.lit(name).alias("item"), F.coalesce("surplus", F.lit(0)).alias("value")
-            )
+            totals.select(
+                F.explode(F.array(
+                    F.struct(F.lit("rows").alias("kind"), F.lit(name).alias("item"), F.col("rows").alias("value")),
+                    F.struct(F.lit("surplus").alias("kind"), F.lit(name).alias("item"), (F.col("rows") - F.col("groups")).alias("value")),
+                )).alias("s")
+            ).select("s.*")
         )
     return Q._union(parts).withColumn("value", F.col("value").cast("long"))
 
@@ -223,7 +227,9 @@ def process_year(
             write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out, year)
     finally:
         records.unpersist()
-    counts = [(item, int(v), bool(written)) for kind, item, v in stats if kind == "rows"]
+    order = ["records", *PROCESSED_KEYS, "bad_files"]
+    rows_of = {item: int(v) for kind, item, v in stats if kind == "rows"}
+    counts = [(item, rows_of[item], bool(written)) for item in order]
     return spark.createDataFrame(counts, "item string, rows long, written boolean")
 
 
