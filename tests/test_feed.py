@@ -276,3 +276,23 @@ def test_hot_game_gives_the_same_answers(spark, tmp_path):
     cur = {r.game_id: (r.name, r.n_states) for r in feed.catalog_current_state(spark, str(root)).collect()}
     counts = states.groupby("game_id").size()
     assert cur == {g: (newest.loc[g, "name"], counts[g]) for g in newest.index}
+
+
+def test_range_counts_and_pages_brute_force(spark, data_dir):
+    import datetime as dt
+
+    root = data_dir / "sf0.01"
+    days = _requested(root)
+    months = {r.range_start: r.records for r in feed.range_counts(spark, str(root)).collect()}
+    for m in range(1, 13):
+        lo = dt.date(2024, m, 1)
+        hi = (dt.date(2024, m + 1, 1) if m < 12 else dt.date(2025, 1, 1)) - dt.timedelta(days=1)
+        assert months[lo] == sum(1 for d in days.values() if lo <= d <= hi)
+    cap = 60
+    pages = {(r.range_start, r.page): list(r.game_ids) for r in feed.paginate(spark, str(root), cap=cap).collect()}
+    for r in feed.safe_ranges(spark, str(root), cap=cap).collect():
+        games = sorted(((d, g) for g, d in days.items() if r.range_start <= d <= r.range_end), key=lambda x: (-x[0].toordinal(), x[1]))
+        ids = [g for _, g in games]
+        want = {(r.range_start, i // 40 + 1): ids[i:i + 40] for i in range(0, len(ids), 40)}
+        got = {k: v for k, v in pages.items() if k[0] == r.range_start}
+        assert got == want

@@ -173,3 +173,34 @@ def test_extract_from_service_plans_caps_and_lands(spark, tmp_path):
         spark, 2024, service, str(tmp_path / "capped"), cap=8, max_pages=3, sleep=lambda s: None
     ).collect()
     assert len(capped) == 3
+
+
+def test_extract_stats_brute_force(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from shelfspark.plans import requests as PR
+
+    log = pq.read_table(f"{data_dir / 'sf0.01'}/api_requests.parquet").to_pylist()
+    groups = {}
+    for r in log:
+        groups.setdefault((r["run_id"], r["kind"], r["range_start"], r["range_end"], r["page"]), []).append(r)
+    want = {}
+    for (run, kind, lo, hi, page), rows in groups.items():
+        last = max(rows, key=lambda x: x["attempt"])
+        outcome = "ok" if last["status"] == 200 else "end" if last["status"] == 404 else "failed"
+        w = want.setdefault(run, {"page_requests": 0, "pages": 0, "records": 0, "ranges": set(), "failed": False})
+        if kind == "page":
+            w["ranges"].add((lo, hi))
+            if outcome in ("ok", "end"):
+                w["page_requests"] += 1
+            if outcome == "ok":
+                w["pages"] += 1
+                w["records"] += last["result_count"] or 0
+        w["failed"] |= outcome == "failed"
+    got = {r.run_id: r for r in PR.extract_stats(spark, str(data_dir / "sf0.01")).collect()}
+    assert set(got) == set(want)
+    for run, w in want.items():
+        g = got[run]
+        assert (g.page_requests, g.pages, g.records, g.ranges_visited, g.completed) == (
+            w["page_requests"], w["pages"], w["records"], len(w["ranges"]), not w["failed"]
+        )

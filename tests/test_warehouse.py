@@ -128,3 +128,22 @@ def test_views_show_later_changes(spark, data_dir):
     before = views["stg_game_genre"].count()
     wh.append("loaded_game_genre", spark.createDataFrame([(1, 2, 2030)], "game_id long, genre_id long, year long"))
     assert spark.table(wh.name("stg_game_genre")).count() == before + 1
+
+
+def test_load_year_counts_brute_force(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from shelfspark.plans import landing, loads
+
+    root = data_dir / "sf0.01"
+    got = {(r.table_name, r.year): r.rows for r in loads.load_year(spark, str(root)).collect()}
+    for table, built in (("loaded_games", landing.build_games), ("loaded_game_genre", landing.build_game_genre),
+                         ("loaded_game_platform", landing.build_game_platform)):
+        old = pq.read_table(f"{root}/{table}.parquet").to_pylist()
+        years = {}
+        for r in old:
+            years[r["year"]] = years.get(r["year"], 0) + 1
+        years[2024] = built(spark, str(root)).count()
+        assert {y: n for (t, y), n in got.items() if t == table} == {y: n for y, n in years.items() if n}
+    dims = {t: n for (t, y), n in got.items() if y is None}
+    assert set(dims) == {"genre_dim", "platform_dim"}
