@@ -150,3 +150,26 @@ def test_redact_is_idempotent_and_keeps_other_text(spark):
     ]
     twice = spark.createDataFrame([(b,) for b in once], "body string").select(PG.redact_keys("body").alias("body"))
     assert [r.body for r in twice.collect()] == once
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_quarantine_brute_force(spark, data_dir, scale):
+    root = data_dir / scale
+    want = set()
+    for f in _files(root):
+        path = f["file_path"]
+        if not path.endswith(".json"):
+            continue
+        doc = _parse(f["body"])
+        if doc is None:
+            want.add((path, None, "unparseable"))
+        elif "results" in doc and not isinstance(doc["results"], list):
+            want.add((path, None, "results_not_array"))
+        elif isinstance(doc.get("results"), list):
+            for pos, rec in enumerate(doc["results"]):
+                if not isinstance(rec, dict):
+                    want.add((path, pos, "not_an_object"))
+                elif not isinstance(rec.get("id"), int):
+                    want.add((path, pos, "no_id"))
+    got = {(r.file_path, r.pos, r.reason) for r in landing.quarantine_bad_pages(spark, str(root)).collect()}
+    assert got == want
