@@ -200,19 +200,20 @@ def write_processed(spark: SparkSession, root: str, year: int = 2024, out_root:
     return Q._union(frames)
 
 
-def process_year(
-    spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None, raise_on_failure: bool = False
+def process_pages(
+    spark: SparkSession, pages: DataFrame, year: int, out_root: str, raise_on_failure: bool = False
 ) -> DataFrame:
-    """Turn one year's page files into five validated tables, writing nothing when a check fails.
+    """Turn one year's page files (a ``file_path``/``landed_at``/``body`` frame) into five validated tables.
 
     The records are persisted once and feed all five tables and their checks;
-    every count and key check is answered by one job.  Output: one row per
-    item (records, the five tables, bad_files) with its row count and whether
-    the tables were written.  ``raise_on_failure`` raises instead, listing
-    every failing check.
+    every count and key check is answered by one job.  When every check
+    passes, the tables are written under ``<out_root>/<table>/year=<year>``
+    (games and bridges stamped with the year); otherwise nothing is written,
+    or ``raise_on_failure`` raises listing every failing check.  Output: one
+    row per item (records, the five tables, bad_files) with its row count and
+    whether the tables were written.
     """
-    out = out_root or scratch_path(spark, "processed")
-    envelopes, records = build_year(read_page_files(spark, root), year)
+    envelopes, records = build_year(pages, year)
     records = records.persist()
     try:
         tables = N.build_tables(records)
@@ -224,7 +225,7 @@ def process_year(
             raise Q.QualityGateError(f"{len(failing)} check(s) failed for {year}: {failing}")
         if written:
             stamped = {n: (N.stamp_year(df, year) if n in YEAR_STAMPED else df) for n, df in tables.items()}
-            write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out, year)
+            write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out_root, year)
     finally:
         records.unpersist()
     order = ["records", *PROCESSED_KEYS, "bad_files"]
@@ -233,6 +234,23 @@ def process_year(
     return spark.createDataFrame(counts, "item string, rows long, written boolean")
 
 
+def process_year(
+    spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None, raise_on_failure: bool = False
+) -> DataFrame:
+    """Turn one year's page files into five validated tables, writing nothing when a check fails."""
+    out = out_root or scratch_path(spark, "processed")
+    return process_pages(spark, read_page_files(spark, root), year, out, raise_on_failure)
+
+
+def read_processed(spark: SparkSession, out_root: str, year: int) -> dict[str, DataFrame]:
+    """The five tables one processed year left under ``out_root`` (games and bridges with ``year``)."""
+    tables = {}
+    for name in PROCESSED_KEYS:
+        df = read_year_table(spark, out_root, name, year)
+        tables[name] = df if name in YEAR_STAMPED else df.drop("year")
+    return tables
+
+
 # DuckDB SQL over the page files, stating what each job returns.
 
 LATE_PAGE_YEARS_SQL = """

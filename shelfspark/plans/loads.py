@@ -91,7 +91,14 @@ def merge_dimension(spark: SparkSession, root: str, lo: str = "2026-01-01", hi:
 
 def load_year_into(wh: Warehouse, records: DataFrame, year: int) -> DataFrame:
     """Refresh ``year`` of the fact and bridges from built records and upsert both dimensions."""
-    tables = N.build_tables(records)
+    return load_tables_into(wh, N.build_tables(records), year)
+
+
+def load_tables_into(wh: Warehouse, tables: dict[str, DataFrame], year: int) -> DataFrame:
+    """Refresh ``year`` of the fact and bridges from five built tables and upsert both dimensions.
+
+    Returns rows per table and year present after the load.
+    """
     wh.reload_partition("loaded_games", year, tables["games"])
     wh.reload_partition("loaded_game_genre", year, tables["game_genre"])
     wh.reload_partition("loaded_game_platform", year, tables["game_platform"])

@@ -20,8 +20,8 @@ from shelfspark.functions import pages as P
 from shelfspark.operators import extract as X
 from shelfspark.operators.ordering import last_per_key
 from shelfspark.plans.feed import planned_pages
-from shelfspark.plans.landing import gate_report
-from shelfspark.plans.loads import build_marts_in, fresh_warehouse, load_year_into
+from shelfspark.plans.landing import process_pages, read_processed
+from shelfspark.plans.loads import build_marts_in, fresh_warehouse, load_tables_into
 from shelfspark.session import scratch_path
 from shelfspark.sources import paged_api as API
 from shelfspark.sources import pages as PG
@@ -131,19 +131,16 @@ def refresh_year_in(
     rows.append((year, "extract", "ok", int(landed)))
 
     pages = current_pages(read_page_files(spark, root).where(in_year), landing if landed else None, year)
-    report, _, records = gate_report(pages, year)
-    report = report.cache()
-    failures = int(report.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0])
-    if failures:
+    processed = scratch_path(spark, "processed")
+    report = {r.item: (r.rows, r.written) for r in process_pages(spark, pages, year, processed).collect()}
+    if not report["records"][1]:
+        failures = sum(1 for item, (n, _) in report.items() if (item == "bad_files" and n) or (item != "bad_files" and n == 0))
         rows.append((year, "process", "failed", failures))
         return rows
-    rows.append((year, "process", "ok", 0))
+    rows.append((year, "process", "ok", report["records"][0]))
 
-    records = records.persist()
-    try:
-        loaded = load_year_into(wh, records, year).agg(F.sum("rows")).first()[0]
-    finally:
-        records.unpersist()
+    # the load reads the written tables back: the processed year is the lineage cut between the stages
+    loaded = load_tables_into(wh, read_processed(spark, processed, year), year).agg(F.sum("rows")).first()[0]
     rows.append((year, "load", "ok", int(loaded or 0)))
 
     marts = build_marts_in(wh)
