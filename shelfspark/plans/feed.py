@@ -116,6 +116,44 @@ SELECT game_id,
 FROM d GROUP BY game_id
 """
 
+# Table order: DuckDB numbers the rows of a single-file scan in file order.
+_ORDERED = "SELECT *, row_number() OVER () AS rn FROM catalog_versions"
+DEDUP_KEEP_FIRST_SQL = f"""
+WITH t AS ({_ORDERED})
+SELECT game_id, arg_min_null(name, rn) AS name, arg_min_null(released, rn) AS released,
+       arg_min_null(rating, rn) AS rating, arg_min_null(added, rn) AS added, arg_min_null(updated, rn) AS updated
+FROM t GROUP BY game_id
+"""
+DEDUP_KEEP_LAST_SQL = DEDUP_KEEP_FIRST_SQL.replace("arg_min_null", "arg_max_null")
+_CURRENT = f"""
+cur AS (SELECT game_id, arg_max_null(rating, (updated, rn)) AS rating, arg_max_null(added, (updated, rn)) AS added,
+               arg_max_null(released, (updated, rn)) AS released,
+               arg_max_null(name, (updated, rn)) AS name,
+               arg_max_null(platforms, (updated, rn)) AS platforms, arg_max_null(stores, (updated, rn)) AS stores
+        FROM ({_ORDERED}) GROUP BY game_id)
+"""
+STALE_LOADED_GAMES_SQL = f"""
+WITH {_CURRENT}
+SELECT g.game_id, g.year,
+       CASE WHEN c.game_id IS NULL THEN 'missing' ELSE 'changed' END AS status,
+       g.rating AS loaded_rating, c.rating AS current_rating, g.added AS loaded_added, c.added AS current_added,
+       g.released AS loaded_released, c.released AS current_released
+FROM loaded_games g LEFT JOIN cur c ON g.game_id = c.game_id
+WHERE g.game_id IS NOT NULL
+  AND (c.game_id IS NULL OR g.rating IS DISTINCT FROM c.rating OR g.added IS DISTINCT FROM c.added
+       OR g.released IS DISTINCT FROM c.released)
+"""
+FILTER_CATALOG_SQL = f"""
+WITH {_CURRENT},
+d AS (SELECT game_id, name, platforms, stores,
+             CASE WHEN regexp_full_match(released, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  THEN CAST(try_strptime(released, '%Y-%m-%d') AS DATE) END AS released_date FROM cur)
+SELECT game_id, released_date, name FROM d
+WHERE released_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+  AND len(list_filter(platforms, lambda p: p.platform.id IN (4, 7, 186, 187))) > 0
+  AND len(list_filter(stores, lambda s: s.store.id IN (1, 2, 3, 6, 11))) > 0
+"""
+
 COLLAPSE_BY_KEY_SQL = """
 SELECT g.id AS genre_id, max(g.name) AS name
 FROM (SELECT unnest(genres) AS g FROM catalog_versions) GROUP BY g.id
