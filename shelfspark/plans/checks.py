@@ -191,3 +191,28 @@ FROM t CROSS JOIN years LEFT JOIN counts c ON c.table_name = t.table_name AND c.
 UNION ALL SELECT 'genre_dim', NULL, count(*), count(*) = 0 FROM genre_dim
 UNION ALL SELECT 'platform_dim', NULL, count(*), count(*) = 0 FROM platform_dim
 """
+
+PROFILE_GAMES_SQL = """
+SELECT 'game_id' AS column_name, count(*) FILTER (WHERE game_id IS NULL) AS nulls, count(DISTINCT game_id) AS distinct_values FROM loaded_games
+UNION ALL SELECT 'name', count(*) FILTER (WHERE name IS NULL), count(DISTINCT name) FROM loaded_games
+UNION ALL SELECT 'released', count(*) FILTER (WHERE released IS NULL), count(DISTINCT released) FROM loaded_games
+UNION ALL SELECT 'rating', count(*) FILTER (WHERE rating IS NULL), count(DISTINCT rating) FROM loaded_games
+UNION ALL SELECT 'ratings_count', count(*) FILTER (WHERE ratings_count IS NULL), count(DISTINCT ratings_count) FROM loaded_games
+UNION ALL SELECT 'added', count(*) FILTER (WHERE added IS NULL), count(DISTINCT added) FROM loaded_games
+UNION ALL SELECT 'playtime', count(*) FILTER (WHERE playtime IS NULL), count(DISTINCT playtime) FROM loaded_games
+UNION ALL SELECT 'metacritic', count(*) FILTER (WHERE metacritic IS NULL), count(DISTINCT metacritic) FROM loaded_games
+UNION ALL SELECT 'year', count(*) FILTER (WHERE year IS NULL), count(DISTINCT year) FROM loaded_games
+"""
+
+STAGING_TESTS_SQL = """
+SELECT 'stg_games' AS view_name, 'game_id' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE game_id IS NULL) AS failures FROM loaded_games
+UNION ALL SELECT 'stg_genres', 'genre_id', 'not_null', count(*) FILTER (WHERE genre_id IS NULL) FROM genre_dim
+UNION ALL SELECT 'stg_platforms', 'platform_id', 'not_null', count(*) FILTER (WHERE platform_id IS NULL) FROM platform_dim
+UNION ALL SELECT 'stg_game_genre', 'game_id', 'not_null', count(*) FILTER (WHERE game_id IS NULL) FROM loaded_game_genre
+UNION ALL SELECT 'stg_game_genre', 'genre_id', 'not_null', count(*) FILTER (WHERE genre_id IS NULL) FROM loaded_game_genre
+UNION ALL SELECT 'stg_game_platform', 'game_id', 'not_null', count(*) FILTER (WHERE game_id IS NULL) FROM loaded_game_platform
+UNION ALL SELECT 'stg_game_platform', 'platform_id', 'not_null', count(*) FILTER (WHERE platform_id IS NULL) FROM loaded_game_platform
+UNION ALL SELECT 'stg_games', 'game_id', 'unique', (SELECT count(*) FROM (SELECT game_id FROM loaded_games WHERE game_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'stg_genres', 'genre_id', 'unique', (SELECT count(*) FROM (SELECT genre_id FROM genre_dim WHERE genre_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'stg_platforms', 'platform_id', 'unique', (SELECT count(*) FROM (SELECT platform_id FROM platform_dim WHERE platform_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+"""

@@ -223,3 +223,22 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Expose staging views, run the staging tests and rebuild the marts only when all pass."""
     return build_marts_in(fresh_warehouse(spark, root))
 
+
+
+# DuckDB SQL over the warehouse tables, stating what the view and table jobs return.
+
+MATERIALIZE_VIEW_SQL = """
+SELECT 'stg_games' AS view_name, count(*) AS rows FROM loaded_games
+UNION ALL SELECT 'stg_genres', count(*) FROM genre_dim
+UNION ALL SELECT 'stg_platforms', count(*) FROM platform_dim
+UNION ALL SELECT 'stg_game_genre', count(*) FROM loaded_game_genre
+UNION ALL SELECT 'stg_game_platform', count(*) FROM loaded_game_platform
+"""
+
+MATERIALIZE_TABLE_SQL = f"""
+SELECT 'games_by_year' AS table_name, (SELECT count(*) FROM ({M.GAMES_BY_YEAR_SQL})) AS rows
+UNION ALL SELECT 'games_by_genre', (SELECT count(*) FROM ({M.GAMES_BY_GENRE_SQL}))
+UNION ALL SELECT 'genre_avg_rating', (SELECT count(*) FROM ({M.GENRE_AVG_RATING_SQL}))
+UNION ALL SELECT 'genre_popularity', (SELECT count(*) FROM ({M.GENRE_POPULARITY_SQL}))
+UNION ALL SELECT 'genre_platform_distribution', (SELECT count(*) FROM ({M.GENRE_PLATFORM_DISTRIBUTION_SQL}))
+"""
