@@ -233,3 +233,19 @@ def year_coverage(spark: SparkSession, root: str, years: list[int] | None = None
         "year", "requested", "landed", "loaded", "missing_from_pages",
         F.try_divide(F.col("_landed_requested").cast("double"), F.col("requested")).alias("landed_share"),
     )
+
+RANGE_COUNTS_SQL = f"""
+WITH {_CURRENT},
+d AS (SELECT platforms, stores,
+             CASE WHEN regexp_full_match(released, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  THEN CAST(try_strptime(released, '%Y-%m-%d') AS DATE) END AS released_date FROM cur),
+k AS (SELECT released_date FROM d
+      WHERE released_date IS NOT NULL
+        AND len(list_filter(platforms, lambda p: p.platform.id IN (4, 7, 186, 187))) > 0
+        AND len(list_filter(stores, lambda s: s.store.id IN (1, 2, 3, 6, 11))) > 0),
+m AS (SELECT CAST(make_date(2024, x, 1) AS DATE) AS range_start,
+             CAST(last_day(make_date(2024, x, 1)) AS DATE) AS range_end FROM range(1, 13) t(x))
+SELECT m.range_start, m.range_end, count(k.released_date) AS records
+FROM m LEFT JOIN k ON k.released_date BETWEEN m.range_start AND m.range_end
+GROUP BY 1, 2
+"""

@@ -343,3 +343,11 @@ r AS (SELECT file_path, pos, json_extract(body, '$.results[' || pos || ']') AS r
       FROM (SELECT file_path, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS pos FROM f))
 SELECT CAST(substr(file_path, 6, 4) AS BIGINT) AS year, file_path, pos, TRY_CAST(json_extract(rec, '$.id') AS BIGINT) AS game_id FROM r
 """
+
+WRITE_PROCESSED_SQL = f"""
+SELECT 'games' AS table_name, (SELECT count(*) FROM ({BUILD_GAMES_SQL})) AS rows
+UNION ALL SELECT 'genres', (SELECT count(*) FROM ({BUILD_GENRES_SQL}))
+UNION ALL SELECT 'platforms', (SELECT count(*) FROM ({BUILD_PLATFORMS_SQL}))
+UNION ALL SELECT 'game_genre', (SELECT count(*) FROM ({BUILD_GAME_GENRE_SQL}))
+UNION ALL SELECT 'game_platform', (SELECT count(*) FROM ({BUILD_GAME_PLATFORM_SQL}))
+"""

@@ -16,7 +16,7 @@ from shelfspark.operators import normalize as N
 from shelfspark.operators.catalog import genre_elements, platform_elements
 from shelfspark.plans.checks import staging_test_report
 from shelfspark.plans.feed import updated_between
-from shelfspark.plans.landing import year_records
+from shelfspark.plans.landing import BUILD_GAMES_SQL, BUILD_GENRES_SQL, year_records
 from shelfspark.session import scratch_path
 from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse
 from shelfspark.sources.warehouse import Warehouse
@@ -242,3 +242,41 @@ UNION ALL SELECT 'genre_avg_rating', (SELECT count(*) FROM ({M.GENRE_AVG_RATING_
 UNION ALL SELECT 'genre_popularity', (SELECT count(*) FROM ({M.GENRE_POPULARITY_SQL}))
 UNION ALL SELECT 'genre_platform_distribution', (SELECT count(*) FROM ({M.GENRE_PLATFORM_DISTRIBUTION_SQL}))
 """
+
+
+# DuckDB SQL over the given tables, stating what each single load leaves in its table.
+
+_GAME_COLS = "game_id, name, released, rating, ratings_count, added, playtime, metacritic"
+
+DELETE_PARTITION_SQL = f"SELECT {_GAME_COLS}, year FROM loaded_games WHERE year <> 2024"
+
+RELOAD_PARTITION_SQL = f"""
+SELECT {_GAME_COLS}, year FROM loaded_games WHERE year <> 2024
+UNION ALL
+SELECT {_GAME_COLS}, CAST(2024 AS BIGINT) AS year FROM ({BUILD_GAMES_SQL})
+"""
+
+LOAD_APPEND_SQL = f"""
+SELECT {_GAME_COLS}, year FROM loaded_games
+UNION ALL
+SELECT {_GAME_COLS}, CAST(2024 AS BIGINT) AS year FROM ({BUILD_GAMES_SQL})
+"""
+
+LOAD_TRUNCATE_SQL = BUILD_GENRES_SQL
+
+CREATE_DIMENSION_SQL = """
+SELECT DISTINCT g.id AS genre_id, g.name AS name FROM (SELECT unnest(genres) AS g FROM catalog_versions)
+"""
+
+MERGE_DIMENSION_SQL = """
+WITH src AS (
+  SELECT p.platform.id AS platform_id, max(p.platform.name) AS name
+  FROM (SELECT unnest(platforms) AS p FROM catalog_versions
+        WHERE updated >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AND updated < TIMESTAMPTZ '2027-01-01 00:00:00+00')
+  GROUP BY 1)
+SELECT t.platform_id, CASE WHEN s.platform_id IS NOT NULL THEN s.name ELSE t.name END AS name
+FROM platform_dim t LEFT JOIN src s ON t.platform_id = s.platform_id
+UNION ALL
+SELECT s.platform_id, s.name FROM src s
+WHERE s.platform_id IS NULL OR s.platform_id NOT IN (SELECT platform_id FROM platform_dim WHERE platform_id IS NOT NULL)
+"""
