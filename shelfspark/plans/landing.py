@@ -351,3 +351,20 @@ UNION ALL SELECT 'platforms', (SELECT count(*) FROM ({BUILD_PLATFORMS_SQL}))
 UNION ALL SELECT 'game_genre', (SELECT count(*) FROM ({BUILD_GAME_GENRE_SQL}))
 UNION ALL SELECT 'game_platform', (SELECT count(*) FROM ({BUILD_GAME_PLATFORM_SQL}))
 """
+
+REDACT_PAGE_URLS_SQL = """
+SELECT file_path, regexp_replace(body, '([?&]key=)[^&" ]*', '\\1REDACTED', 'g') AS body FROM page_files
+"""
+
+QUARANTINE_BAD_PAGES_SQL = """
+WITH f AS (SELECT file_path, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON)) = 'OBJECT' THEN CAST(body AS JSON) END AS doc
+           FROM page_files WHERE suffix(file_path, '.json')),
+k AS (SELECT file_path, doc, json_type(doc, '$.results') AS rt FROM f),
+r AS (SELECT file_path, pos, json_extract(doc, '$.results[' || pos || ']') AS rec
+      FROM (SELECT file_path, doc, unnest(range(CAST(json_array_length(doc, '$.results') AS BIGINT))) AS pos
+            FROM k WHERE rt = 'ARRAY'))
+SELECT file_path, CAST(NULL AS BIGINT) AS pos, 'unparseable' AS reason FROM k WHERE doc IS NULL
+UNION ALL SELECT file_path, NULL, 'results_not_array' FROM k WHERE doc IS NOT NULL AND rt IS NOT NULL AND rt <> 'ARRAY'
+UNION ALL SELECT file_path, pos, CASE WHEN json_type(rec) <> 'OBJECT' THEN 'not_an_object' ELSE 'no_id' END FROM r
+WHERE json_type(rec) <> 'OBJECT' OR TRY_CAST(json_extract(rec, '$.id') AS BIGINT) IS NULL
+"""
