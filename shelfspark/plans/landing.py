@@ -368,3 +368,42 @@ UNION ALL SELECT file_path, NULL, 'results_not_array' FROM k WHERE doc IS NOT NU
 UNION ALL SELECT file_path, pos, CASE WHEN json_type(rec) <> 'OBJECT' THEN 'not_an_object' ELSE 'no_id' END FROM r
 WHERE json_type(rec) <> 'OBJECT' OR TRY_CAST(json_extract(rec, '$.id') AS BIGINT) IS NULL
 """
+
+# The year's build report, stated over the statements above.
+_SHAPE_2024 = CHECK_PAGE_SHAPE_SQL.replace(
+    "FROM page_files WHERE suffix(file_path, '.json')",
+    "FROM page_files WHERE suffix(file_path, '.json') AND starts_with(file_path, 'year=2024/')",
+)
+_YEAR_ITEMS = f"""
+items AS (
+  SELECT 'records' AS item, (SELECT count(*) FROM ({UNNEST_RESULTS_SQL})) AS rows
+  UNION ALL SELECT 'games', (SELECT count(*) FROM ({BUILD_GAMES_SQL}))
+  UNION ALL SELECT 'genres', (SELECT count(*) FROM ({BUILD_GENRES_SQL}))
+  UNION ALL SELECT 'platforms', (SELECT count(*) FROM ({BUILD_PLATFORMS_SQL}))
+  UNION ALL SELECT 'game_genre', (SELECT count(*) FROM ({BUILD_GAME_GENRE_SQL}))
+  UNION ALL SELECT 'game_platform', (SELECT count(*) FROM ({BUILD_GAME_PLATFORM_SQL}))
+  UNION ALL SELECT 'bad_files', (SELECT count(*) FROM ({_SHAPE_2024})))
+"""
+
+PROCESS_YEAR_SQL = f"""
+WITH {_YEAR_ITEMS}
+SELECT item, rows,
+       (SELECT bool_and(CASE WHEN item = 'bad_files' THEN rows = 0 ELSE rows > 0 END) FROM items) AS written
+FROM items
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH {_YEAR_ITEMS},
+checks AS (
+  SELECT 'shape' AS check_name, 'pages' AS target, rows AS failures FROM items WHERE item = 'bad_files'
+  UNION ALL SELECT 'not_empty', item, CASE WHEN rows = 0 THEN 1 ELSE 0 END FROM items WHERE item <> 'bad_files'
+  UNION ALL SELECT 'unique_key', 'games', (SELECT count(*) - count(DISTINCT (game_id,)) FROM ({BUILD_GAMES_SQL}))
+  UNION ALL SELECT 'unique_key', 'genres', (SELECT count(*) - count(DISTINCT (genre_id,)) FROM ({BUILD_GENRES_SQL}))
+  UNION ALL SELECT 'unique_key', 'platforms', (SELECT count(*) - count(DISTINCT (platform_id,)) FROM ({BUILD_PLATFORMS_SQL}))
+  UNION ALL SELECT 'unique_key', 'game_genre', (SELECT count(*) - count(DISTINCT (game_id, genre_id)) FROM ({BUILD_GAME_GENRE_SQL}))
+  UNION ALL SELECT 'unique_key', 'game_platform',
+                   (SELECT count(*) - count(DISTINCT (game_id, platform_id)) FROM ({BUILD_GAME_PLATFORM_SQL})))
+SELECT check_name, target, CAST(failures AS BIGINT) AS failures,
+       (SELECT bool_and(failures = 0) FROM checks) AS passed
+FROM checks
+"""

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from shelfspark.operators import marts as M
 from shelfspark.operators import normalize as N
 from shelfspark.operators.catalog import genre_elements, platform_elements
-from shelfspark.plans.checks import staging_test_report
+from shelfspark.plans.checks import STAGING_TESTS_SQL, staging_test_report
 from shelfspark.plans.feed import updated_between
-from shelfspark.plans.landing import BUILD_GAMES_SQL, BUILD_GENRES_SQL, year_records
+from shelfspark.plans.landing import (
+    BUILD_GAME_GENRE_SQL,
+    BUILD_GAME_PLATFORM_SQL,
+    BUILD_GAMES_SQL,
+    BUILD_GENRES_SQL,
+    BUILD_PLATFORMS_SQL,
+    year_records,
+)
 from shelfspark.session import scratch_path
 from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse
 from shelfspark.sources.warehouse import Warehouse
@@ -280,3 +287,37 @@ UNION ALL
 SELECT s.platform_id, s.name FROM src s
 WHERE s.platform_id IS NULL OR s.platform_id NOT IN (SELECT platform_id FROM platform_dim WHERE platform_id IS NOT NULL)
 """
+
+BUILD_MARTS_SQL = f"""
+WITH tests AS (
+  SELECT 'test' AS kind, view_name || '.' || column_name || '.' || test AS name, failures AS value
+  FROM ({STAGING_TESTS_SQL})),
+ok AS (SELECT bool_and(value = 0) AS passed FROM tests),
+marts AS (
+  SELECT 'mart' AS kind, 'games_by_year' AS name, (SELECT count(*) FROM ({M.GAMES_BY_YEAR_SQL})) AS value
+  UNION ALL SELECT 'mart', 'games_by_genre', (SELECT count(*) FROM ({M.GAMES_BY_GENRE_SQL}))
+  UNION ALL SELECT 'mart', 'genre_avg_rating', (SELECT count(*) FROM ({M.GENRE_AVG_RATING_SQL}))
+  UNION ALL SELECT 'mart', 'genre_popularity', (SELECT count(*) FROM ({M.GENRE_POPULARITY_SQL}))
+  UNION ALL SELECT 'mart', 'genre_platform_distribution', (SELECT count(*) FROM ({M.GENRE_PLATFORM_DISTRIBUTION_SQL})))
+SELECT kind, name, CAST(value AS BIGINT) AS value FROM tests
+UNION ALL SELECT kind, name, CAST(value AS BIGINT) FROM marts WHERE (SELECT passed FROM ok)
+"""
+
+LOAD_YEAR_SQL = f"""
+WITH g AS (SELECT * FROM ({BUILD_GENRES_SQL})),
+p AS (SELECT * FROM ({BUILD_PLATFORMS_SQL})),
+genre_after AS (
+  SELECT t.genre_id FROM genre_dim t
+  UNION ALL SELECT genre_id FROM g WHERE genre_id IS NULL OR genre_id NOT IN (SELECT genre_id FROM genre_dim WHERE genre_id IS NOT NULL)),
+platform_after AS (
+  SELECT t.platform_id FROM platform_dim t
+  UNION ALL SELECT platform_id FROM p WHERE platform_id IS NULL OR platform_id NOT IN (SELECT platform_id FROM platform_dim WHERE platform_id IS NOT NULL))
+SELECT 'loaded_games' AS table_name, year, count(*) AS rows FROM loaded_games WHERE year <> 2024 GROUP BY year
+UNION ALL SELECT 'loaded_games', 2024, count(*) FROM ({BUILD_GAMES_SQL}) HAVING count(*) > 0
+UNION ALL SELECT 'loaded_game_genre', year, count(*) FROM loaded_game_genre WHERE year <> 2024 GROUP BY year
+UNION ALL SELECT 'loaded_game_genre', 2024, count(*) FROM ({BUILD_GAME_GENRE_SQL}) HAVING count(*) > 0
+UNION ALL SELECT 'loaded_game_platform', year, count(*) FROM loaded_game_platform WHERE year <> 2024 GROUP BY year
+UNION ALL SELECT 'loaded_game_platform', 2024, count(*) FROM ({BUILD_GAME_PLATFORM_SQL}) HAVING count(*) > 0
+UNION ALL SELECT 'genre_dim', NULL, count(*) FROM genre_after
+UNION ALL SELECT 'platform_dim', NULL, count(*) FROM platform_after
+"""
