@@ -249,3 +249,27 @@ SELECT m.range_start, m.range_end, count(k.released_date) AS records
 FROM m LEFT JOIN k ON k.released_date BETWEEN m.range_start AND m.range_end
 GROUP BY 1, 2
 """
+
+# The halving as a recursive statement over the same current states.
+SAFE_RANGES_SQL = f"""
+WITH RECURSIVE {_CURRENT},
+d AS (SELECT platforms, stores,
+             CASE WHEN regexp_full_match(released, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  THEN CAST(try_strptime(released, '%Y-%m-%d') AS DATE) END AS released_date FROM cur),
+k AS (SELECT released_date FROM d
+      WHERE released_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+        AND len(list_filter(platforms, lambda p: p.platform.id IN (4, 7, 186, 187))) > 0
+        AND len(list_filter(stores, lambda s: s.store.id IN (1, 2, 3, 6, 11))) > 0),
+tree(lo, hi, n) AS (
+  SELECT DATE '2024-01-01', DATE '2024-12-31',
+         (SELECT count(*) FROM k WHERE released_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')
+  UNION ALL
+  SELECT h.lo, h.hi, (SELECT count(*) FROM k WHERE released_date BETWEEN h.lo AND h.hi)
+  FROM tree t,
+       LATERAL (SELECT t.lo AS lo, CAST(t.lo + CAST((t.hi - t.lo) // 2 AS INTEGER) AS DATE) AS hi
+                UNION ALL
+                SELECT CAST(t.lo + CAST((t.hi - t.lo) // 2 AS INTEGER) + 1 AS DATE), t.hi) h
+  WHERE t.n > 9000 AND t.lo < t.hi)
+SELECT lo AS range_start, hi AS range_end, n AS records, (lo = hi AND n > 9000) AS oversized
+FROM tree WHERE n > 0 AND (n <= 9000 OR lo = hi)
+"""

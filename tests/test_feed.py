@@ -296,3 +296,14 @@ def test_range_counts_and_pages_brute_force(spark, data_dir):
         want = {(r.range_start, i // 40 + 1): ids[i:i + 40] for i in range(0, len(ids), 40)}
         got = {k: v for k, v in pages.items() if k[0] == r.range_start}
         assert got == want
+
+
+@pytest.mark.parametrize("cap", [9000, 200])
+def test_safe_ranges_match_recursive_sql(spark, data_dir, cap):
+    import duckdb
+
+    root = data_dir / "sf0.1"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW catalog_versions AS SELECT * FROM '{root}/catalog_versions.parquet'")
+    want = sorted(con.execute(feed.SAFE_RANGES_SQL.replace("9000", str(cap))).fetchall())
+    assert sorted(tuple(r) for r in feed.safe_ranges(spark, str(root), cap=cap).collect()) == want
