@@ -273,3 +273,25 @@ tree(lo, hi, n) AS (
 SELECT lo AS range_start, hi AS range_end, n AS records, (lo = hi AND n > 9000) AS oversized
 FROM tree WHERE n > 0 AND (n <= 9000 OR lo = hi)
 """
+
+# Pages of the ranges above: rank per range, newest release first.
+PAGINATE_SQL = SAFE_RANGES_SQL.replace(
+"""SELECT lo AS range_start, hi AS range_end, n AS records, (lo = hi AND n > 9000) AS oversized
+FROM tree WHERE n > 0 AND (n <= 9000 OR lo = hi)""",
+""", kept AS (SELECT lo, hi FROM tree WHERE n > 0 AND (n <= 9000 OR lo = hi)),
+g AS (SELECT c.game_id, k2.released_date FROM cur c
+      JOIN (SELECT game_id, CASE WHEN regexp_full_match(released, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                                 THEN CAST(try_strptime(released, '%Y-%m-%d') AS DATE) END AS released_date,
+                   platforms, stores FROM cur) k2 USING (game_id)
+      WHERE k2.released_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+        AND len(list_filter(k2.platforms, lambda p: p.platform.id IN (4, 7, 186, 187))) > 0
+        AND len(list_filter(k2.stores, lambda s: s.store.id IN (1, 2, 3, 6, 11))) > 0),
+ranked AS (SELECT kept.lo, kept.hi, g.game_id,
+                  row_number() OVER (PARTITION BY kept.lo ORDER BY g.released_date DESC, g.game_id) AS r
+           FROM kept JOIN g ON g.released_date BETWEEN kept.lo AND kept.hi)
+SELECT lo AS range_start, hi AS range_end, CAST((r - 1) // 40 + 1 AS BIGINT) AS page, count(*) AS records,
+       list(game_id ORDER BY r) AS game_ids
+FROM ranked GROUP BY 1, 2, 3""")
+LIMIT_PAGES_SQL = f"""
+SELECT * FROM ({PAGINATE_SQL}) ORDER BY range_start, page LIMIT 50
+"""
