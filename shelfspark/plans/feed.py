@@ -295,3 +295,32 @@ FROM ranked GROUP BY 1, 2, 3""")
 LIMIT_PAGES_SQL = f"""
 SELECT * FROM ({PAGINATE_SQL}) ORDER BY range_start, page LIMIT 50
 """
+
+# Consecutive distinct states per game, repeats ordered by their first position.
+CATALOG_DIFF_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS rn FROM catalog_versions),
+s AS (SELECT game_id, name, released, rating, ratings_count, added, playtime, metacritic, updated,
+             genres, platforms, stores, min(rn) AS rn
+      FROM t GROUP BY ALL),
+p AS (SELECT *,
+             lag(updated) OVER w AS prev_updated, lag(name) OVER w AS p_name, lag(released) OVER w AS p_released,
+             lag(rating) OVER w AS p_rating, lag(ratings_count) OVER w AS p_ratings_count, lag(added) OVER w AS p_added,
+             lag(playtime) OVER w AS p_playtime, lag(metacritic) OVER w AS p_metacritic, lag(genres) OVER w AS p_genres,
+             lag(platforms) OVER w AS p_platforms, lag(stores) OVER w AS p_stores,
+             row_number() OVER w AS k
+      FROM s WINDOW w AS (PARTITION BY game_id ORDER BY updated, rn)),
+c AS (SELECT game_id, updated, prev_updated,
+             list_filter([
+               CASE WHEN name IS DISTINCT FROM p_name THEN 'name' END,
+               CASE WHEN released IS DISTINCT FROM p_released THEN 'released' END,
+               CASE WHEN rating IS DISTINCT FROM p_rating THEN 'rating' END,
+               CASE WHEN ratings_count IS DISTINCT FROM p_ratings_count THEN 'ratings_count' END,
+               CASE WHEN added IS DISTINCT FROM p_added THEN 'added' END,
+               CASE WHEN playtime IS DISTINCT FROM p_playtime THEN 'playtime' END,
+               CASE WHEN metacritic IS DISTINCT FROM p_metacritic THEN 'metacritic' END,
+               CASE WHEN genres IS DISTINCT FROM p_genres THEN 'genres' END,
+               CASE WHEN platforms IS DISTINCT FROM p_platforms THEN 'platforms' END,
+               CASE WHEN stores IS DISTINCT FROM p_stores THEN 'stores' END], lambda x: x IS NOT NULL) AS changed
+      FROM p WHERE k > 1)
+SELECT game_id, updated, prev_updated, changed FROM c WHERE len(changed) > 0
+"""
