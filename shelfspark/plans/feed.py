@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import month_ranges, utc_timestamp
 from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
+from shelfspark.plans.landing import LATE_PAGE_YEARS_SQL
 from shelfspark.session import shared_dir
 from shelfspark.sources import pages as PG
 from shelfspark.sources.tables import read_catalog_feed, read_page_files, read_table
@@ -324,3 +325,17 @@ c AS (SELECT game_id, updated, prev_updated,
       FROM p WHERE k > 1)
 SELECT game_id, updated, prev_updated, changed FROM c WHERE len(changed) > 0
 """
+
+# Years due for a reload, stated over the stale rows above and the late files.
+YEAR_RELOAD_PLAN_SQL = f"""
+WITH s AS ({STALE_LOADED_GAMES_SQL}),
+st AS (SELECT year, count(*) FILTER (WHERE status = 'changed') AS changed, count(*) FILTER (WHERE status = 'missing') AS missing
+       FROM s GROUP BY year),
+sz AS (SELECT year, count(*) AS fact_rows FROM loaded_games GROUP BY year),
+lt AS (SELECT year, late_files FROM ({LATE_PAGE_YEARS_SQL})),
+y AS (SELECT year FROM sz UNION SELECT year FROM st UNION SELECT year FROM lt)
+SELECT y.year, coalesce(sz.fact_rows, 0) AS fact_rows, coalesce(st.changed, 0) AS changed,
+       coalesce(st.missing, 0) AS missing, coalesce(lt.late_files, 0) AS late_files,
+       coalesce(st.changed, 0) + coalesce(st.missing, 0) + coalesce(lt.late_files, 0) > 0 AS reload_due
+FROM y LEFT JOIN sz USING (year) LEFT JOIN st USING (year) LEFT JOIN lt USING (year)
+"""

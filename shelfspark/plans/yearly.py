@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions import pages as P
 from shelfspark.operators import extract as X
 from shelfspark.operators.ordering import last_per_key
-from shelfspark.plans.feed import planned_pages
+from shelfspark.plans.feed import PAGINATE_SQL, planned_pages
 from shelfspark.plans.landing import process_pages, read_processed
 from shelfspark.plans.loads import build_marts_in, fresh_warehouse, load_tables_into
 from shelfspark.session import scratch_path
@@ -192,3 +192,18 @@ def backfill_years(
         spark.createDataFrame([(year,)], "year long").write.mode("append").parquet(progress)
     return spark.createDataFrame(rows, STAGES_SCHEMA)
 
+
+
+# DuckDB SQL over the catalog, stating the files a year's extract lands (no page cap).
+
+WRITE_RAW_PAGES_SQL = f"""
+WITH pg AS ({PAGINATE_SQL})
+SELECT 'year=2024/games_' || strftime(range_start, '%Y%m%d') || '_' || strftime(range_end, '%Y%m%d') || '_'
+           || printf('%03d', page) || '.json' AS file_path,
+       sum(records) OVER (PARTITION BY range_start) AS count,
+       page < max(page) OVER (PARTITION BY range_start) AS has_next,
+       game_ids AS ids
+FROM pg
+"""
+
+EXTRACT_YEAR_SQL = WRITE_RAW_PAGES_SQL
