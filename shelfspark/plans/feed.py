@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import month_ranges, utc_timestamp
 from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
-from shelfspark.plans.landing import LATE_PAGE_YEARS_SQL
+from shelfspark.plans.landing import LATE_PAGE_YEARS_SQL, UNION_ALL_SQL
 from shelfspark.session import shared_dir
 from shelfspark.sources import pages as PG
 from shelfspark.sources.tables import read_catalog_feed, read_page_files, read_table
@@ -339,3 +339,28 @@ SELECT y.year, coalesce(sz.fact_rows, 0) AS fact_rows, coalesce(st.changed, 0) A
        coalesce(st.changed, 0) + coalesce(st.missing, 0) + coalesce(lt.late_files, 0) > 0 AS reload_due
 FROM y LEFT JOIN sz USING (year) LEFT JOIN st USING (year) LEFT JOIN lt USING (year)
 """
+
+# Coverage per year, stated over the current states, the page records and the fact.
+YEAR_COVERAGE_SQL = f"""
+WITH {_CURRENT},
+d AS (SELECT game_id, platforms, stores,
+             CASE WHEN regexp_full_match(released, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                  THEN CAST(try_strptime(released, '%Y-%m-%d') AS DATE) END AS released_date FROM cur),
+req AS (SELECT DISTINCT CAST(year(released_date) AS BIGINT) AS year, game_id FROM d
+        WHERE released_date IS NOT NULL AND year(released_date) BETWEEN 2020 AND 2025
+          AND len(list_filter(platforms, lambda p: p.platform.id IN (4, 7, 186, 187))) > 0
+          AND len(list_filter(stores, lambda s: s.store.id IN (1, 2, 3, 6, 11))) > 0),
+lan AS (SELECT DISTINCT year, game_id FROM ({UNION_ALL_SQL}) WHERE game_id IS NOT NULL AND year BETWEEN 2020 AND 2025),
+lod AS (SELECT DISTINCT year, game_id FROM loaded_games WHERE game_id IS NOT NULL AND year BETWEEN 2020 AND 2025),
+y AS (SELECT year FROM req UNION SELECT year FROM lan UNION SELECT year FROM lod)
+SELECT y.year,
+       (SELECT count(*) FROM req WHERE req.year = y.year) AS requested,
+       (SELECT count(*) FROM lan WHERE lan.year = y.year) AS landed,
+       (SELECT count(*) FROM lod WHERE lod.year = y.year) AS loaded,
+       (SELECT count(*) FROM req WHERE req.year = y.year
+          AND NOT EXISTS (SELECT 1 FROM lan WHERE lan.year = req.year AND lan.game_id = req.game_id)) AS missing_from_pages,
+       (SELECT count(*) FROM req WHERE req.year = y.year
+          AND EXISTS (SELECT 1 FROM lan WHERE lan.year = req.year AND lan.game_id = req.game_id))
+         / nullif((SELECT count(*) FROM req WHERE req.year = y.year), 0) AS landed_share
+FROM y
+"""
