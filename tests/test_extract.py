@@ -82,3 +82,18 @@ def test_written_pages_keep_unicode_unescaped(spark, data_dir, tmp_path):
     texts = [p.read_text(encoding="utf-8") for p in out.rglob("*.json")]
     assert texts and not any("\\u00" in t for t in texts)
     assert any(any(ord(ch) > 127 for ch in t) for t in texts)
+
+
+def test_landing_writer_replaces_files_and_leaves_no_temporaries(spark, tmp_path):
+    from shelfspark.sources.landing_writer import write_landing_files
+
+    folder = tmp_path / "landing"
+    # made-up page bodies, for the test only
+    first = spark.createDataFrame([("year=2024/g_20240101_20240131_001.json", '{"v": 1}'),
+                                   ("year=2024/g_20240101_20240131_002.json", '{"v": 2}')], "file_path string, body string")
+    write_landing_files(spark, first, str(folder))
+    write_landing_files(spark, spark.createDataFrame([("year=2024/g_20240101_20240131_001.json", '{"v": 3}')],
+                                                     "file_path string, body string"), str(folder))
+    files = sorted(p.relative_to(folder).as_posix() for p in folder.rglob("*") if p.is_file())
+    assert files == ["year=2024/g_20240101_20240131_001.json", "year=2024/g_20240101_20240131_002.json"]
+    assert (folder / "year=2024/g_20240101_20240131_001.json").read_text() == '{"v": 3}'
