@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ordering import (
@@ -96,3 +98,20 @@ def test_checked_broadcast_only_when_small(spark):
     big = spark.range(100)
     assert checked_broadcast(small, 50) is not small
     assert checked_broadcast(big, 50) is big
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), min_size=1, max_size=60),
+    parts=st.integers(1, 9),
+)
+def test_number_within_any_layout(spark, rows, parts):
+    data = [(k, o, i) for i, (k, o) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k long, o long, tie long")
+    order = [F.col("o").asc(), F.col("tie").asc()]
+    want = {}
+    for k in {r[0] for r in data}:
+        for rank, (o, tie) in enumerate(sorted((r[1], r[2]) for r in data if r[0] == k), start=1):
+            want[tie] = rank
+    got = {r.tie: r.seq for r in number_within(df, ["k"], order, num_partitions=parts).collect()}
+    assert got == want
