@@ -115,3 +115,20 @@ def test_number_within_any_layout(spark, rows, parts):
             want[tie] = rank
     got = {r.tie: r.seq for r in number_within(df, ["k"], order, num_partitions=parts).collect()}
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), min_size=1, max_size=60),
+    parts=st.integers(1, 9),
+)
+def test_previous_within_any_layout(spark, rows, parts):
+    data = [(k, o, i, f"v{i}") for i, (k, o) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k long, o long, tie long, v string")
+    want = {}
+    for k in {r[0] for r in data}:
+        ordered = sorted((r[1], r[2], r[3]) for r in data if r[0] == k)
+        for i, (o, tie, v) in enumerate(ordered):
+            want[tie] = ordered[i - 1][2] if i else None
+    lagged = previous_within(df, ["k"], [F.col("o").asc(), F.col("tie").asc()], ["v"], num_partitions=parts).collect()
+    assert {r.tie: r.prev_v for r in lagged} == want
