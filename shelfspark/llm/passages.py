@@ -96,7 +96,7 @@ def _merged(doc: np.ndarray, version: np.ndarray, start: np.ndarray, count: np.n
 
 
 def _batch_runs(batch: pa.RecordBatch, window: Window) -> dict[str, np.ndarray]:
-    data, offsets = T.utf8(batch.column("text"))
+    data, offsets = T.flat(batch.column("text"))
     doc = batch.column("doc").to_numpy(zero_copy_only=False)
     version = batch.column("version").to_numpy(zero_copy_only=False)
     found: dict[str, list[np.ndarray]] = {name: [np.empty(0, kind)] for name, kind in RUN + PLACE}
