@@ -56,13 +56,20 @@ class Window:
     words: bool
 
 
+#: Stands for a null document id, so that it sorts first and joins.
+NO_ID = -(1 << 63)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """Documents with the two columns that identify and order them."""
-    return docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"),
-        F.xxhash64("text").alias("version"),
-        "doc_id",
-        "text",
+    """Texts with the two columns that identify and order them."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc")
+    return docs.select(doc, F.xxhash64("text").alias("version"), "text")
+
+
+def with_ids(results: DataFrame) -> DataFrame:
+    """Give results by ``doc`` their document ids back."""
+    return results.select(
+        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), *(c for c in results.columns if c != "doc")
     )
 
 
@@ -203,13 +210,10 @@ def _reader(text: bytes, words: bool) -> Callable[[int, int], bytes]:
     """Units ``i`` to ``j`` of a text; words come back with one space between them."""
     if not words:
         return lambda i, j: text[i:j]
-    found = text.translate(_TO_SPACE).split()
+    found = text.split()
     return lambda i, j: b" ".join(found[i:j])
 
 
-_TO_SPACE = bytes(32 if T.BLANK[i] else i for i in range(256))
-
-
 def _fine(start: int, count: int, offset: int, size: int) -> Iterator[tuple[int, int, int, int]]:
     """Cut a run at fixed distances from its anchor: first window, windows, and the units all of them share.
 
@@ -306,7 +310,7 @@ def _repeated(unit: pd.DataFrame, again: list[np.ndarray]) -> pd.DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: Window, resolver: Resolver) -> DataFrame:
-    """Documents with ``repeated``: the windows of their text that occur earlier, as (start, count).
+    """Per document ``doc``, ``text`` and ``repeated``: the windows that occur earlier, as (start, count).
 
     The table of runs is written to the shared folder, so a lost executor costs its own tasks only.
     """
@@ -319,7 +323,7 @@ def repeated_spans(docs: DataFrame, window: Window, resolver: Resolver) -> DataF
     spans = places.where("settled").select("doc", "version", "start", "count")
     spans = spans.unionByName(compare(pieces(docs, places, window), window, resolver, buckets))
     repeated = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count")).alias("repeated"))
-    return docs.join(repeated, ["doc", "version"], "left").drop("doc", "version")
+    return docs.join(repeated, ["doc", "version"], "left").select("doc", "text", "repeated")
 
 
 def covered(starts: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int, int]]:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.llm.bwt import repeated_windows
-from shelfspark.llm.passages import Window, covered, repeated_spans
+from shelfspark.llm.passages import Window, covered, repeated_spans, with_ids
 from shelfspark.sources.tables import read_table
 
 WINDOW_BYTES = 100
@@ -34,18 +34,18 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW_BYTES, gram: int =
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for doc_id, text, repeated in zip(frame["doc_id"], frame["text"], frame["repeated"], strict=True):
+            for doc, text, repeated in frame.itertuples(index=False):
                 data = b"" if text is None else text.encode()
                 spans = []
                 if repeated is not None and len(repeated):
                     spans = covered(*(np.array([x[k] for x in repeated]) for k in ("start", "count")), size)
                 ends = [0, *(b for _, b in spans)]
                 kept = b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in spans), len(data)], strict=True))
-                rows.append((doc_id, len(data), len(data) - len(kept), len(spans), kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((doc, len(data), len(data) - len(kept), len(spans), kept))
+            yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return repeated_spans(docs, window, repeated_windows).mapInPandas(cut, schema)
+    schema = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+    return with_ids(repeated_spans(docs, window, repeated_windows).mapInPandas(cut, schema))
 
 
 def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
