@@ -19,6 +19,7 @@ BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Odd multiplier of the polynomial hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+MASK = (1 << 64) - 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64)
 
