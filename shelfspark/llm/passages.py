@@ -61,16 +61,9 @@ NO_ID = -(1 << 63)
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """Texts with the two columns that identify and order them."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc")
-    return docs.select(doc, F.xxhash64("text").alias("version"), "text")
-
-
-def with_ids(results: DataFrame) -> DataFrame:
-    """Give results by ``doc`` their document ids back."""
-    return results.select(
-        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), *(c for c in results.columns if c != "doc")
-    )
+    """Documents with two more columns that identify and order them."""
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    return docs.select("*", doc.alias("_doc"), F.xxhash64("text").alias("_version"))
 
 
 def _units(data: np.ndarray, offsets: np.ndarray, words: bool):
@@ -310,27 +303,37 @@ def _repeated(unit: pd.DataFrame, again: list[np.ndarray]) -> pd.DataFrame:
 
 
 def repeated_spans(docs: DataFrame, window: Window, resolver: Resolver) -> DataFrame:
-    """Per document ``doc``, ``text`` and ``repeated``: the windows that occur earlier, as (start, count).
+    """Add ``_repeated`` to each document: the windows of its text that occur earlier, as (start, count).
 
     The table of runs is written to the shared folder, so a lost executor costs its own tasks only.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = keyed(docs)
+    keys = keyed(docs)
+    texts = keys.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text")
     path = scratch_path(spark, "passages")
-    settle(runs(docs, window, buckets), buckets).write.parquet(path)
+    settle(runs(texts, window, buckets), buckets).write.parquet(path)
     places = spark.read.parquet(path)
     spans = places.where("settled").select("doc", "version", "start", "count")
-    spans = spans.unionByName(compare(pieces(docs, places, window), window, resolver, buckets))
-    repeated = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count")).alias("repeated"))
-    return docs.join(repeated, ["doc", "version"], "left").select("doc", "text", "repeated")
+    spans = spans.unionByName(compare(pieces(texts, places, window), window, resolver, buckets))
+    spans = spans.groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
+    spans = spans.agg(F.collect_list(F.struct("start", "count")).alias("_repeated"))
+    return keys.join(spans, ["_doc", "_version"], "left").select(*docs.columns, "_repeated")
 
 
-def covered(starts: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Maximal runs of units that windows of ``size`` units cover."""
+def removed(repeated: np.ndarray | None, size: int) -> list[tuple[int, int]]:
+    """Maximal runs of units that the repeated windows of ``size`` units cover."""
+    if repeated is None or not len(repeated):
+        return []
+    starts, counts = (np.array([window[k] for window in repeated]) for k in ("start", "count"))
     order = np.argsort(starts)
     starts = starts[order]
     ends = np.maximum.accumulate(starts + counts[order] - 1 + size)
     opens = np.concatenate([[True], starts[1:] > ends[:-1]])
     closes = np.append(opens[1:], True)
     return list(zip(starts[opens].tolist(), ends[closes].tolist(), strict=True))
+
+
+def between(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """What the removed spans leave of ``size`` units."""
+    return list(zip([0, *(b for _, b in spans)], [*(a for a, _ in spans), size], strict=True))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.llm import texts as T
-from shelfspark.llm.passages import Window, covered, repeated_spans, with_ids
+from shelfspark.llm.passages import Window, between, removed, repeated_spans
 from shelfspark.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -60,23 +59,18 @@ def remove_repeated_words(docs: DataFrame, size: int = WINDOW_WORDS, gram: int =
     empty result, a text of fewer words than a passage keeps them all, and repeated
     rows with equal id and text count as one document.
     """
-    window = Window(size, gram, words=True)
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc, text, repeated in frame.itertuples(index=False):
-                words = [] if text is None else text.encode().split()
-                kept = words
-                if repeated is not None and len(repeated):
-                    spans = covered(*(np.array([x[k] for x in repeated]) for k in ("start", "count")), size)
-                    ends = [0, *(b for _, b in spans)]
-                    kept = [w for a, b in zip(ends, [*(a for a, _ in spans), len(words)], strict=True) for w in words[a:b]]
-                rows.append((doc, len(words), len(words) - len(kept), b" ".join(kept)))
-            yield pd.DataFrame(rows, columns=["doc", "n_words", "n_removed", "kept"])
 
-    schema = "doc bigint, n_words bigint, n_removed bigint, kept binary"
-    return with_ids(repeated_spans(docs, window, located_phrases).mapInPandas(cut, schema))
+    @F.pandas_udf("n_words bigint, n_removed bigint, kept binary")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, windows in zip(texts, repeated, strict=True):
+            words = [] if text is None else text.encode().split()
+            kept = [word for a, b in between(removed(windows, size), len(words)) for word in words[a:b]]
+            rows.append((len(words), len(words) - len(kept), b" ".join(kept)))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+
+    found = repeated_spans(docs.select("doc_id", "text"), Window(size, gram, words=True), located_phrases)
+    return found.select("doc_id", cut("text", "_repeated").alias("cut")).select("doc_id", "cut.*")
 
 
 def deduplicated_words(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import sha256
-
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.llm.bwt import repeated_windows
-from shelfspark.llm.passages import Window, covered, repeated_spans, with_ids
+from shelfspark.llm.passages import Window, between, removed, repeated_spans
 from shelfspark.sources.tables import read_table
 
 WINDOW_BYTES = 100
@@ -29,23 +26,42 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW_BYTES, gram: int =
     table gives an empty result, a short text is kept whole, and repeated rows with
     equal id and text count as one document.
     """
-    window = Window(size, gram, words=False)
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for doc, text, repeated in frame.itertuples(index=False):
-                data = b"" if text is None else text.encode()
-                spans = []
-                if repeated is not None and len(repeated):
-                    spans = covered(*(np.array([x[k] for x in repeated]) for k in ("start", "count")), size)
-                ends = [0, *(b for _, b in spans)]
-                kept = b"".join(data[a:b] for a, b in zip(ends, [*(a for a, _ in spans), len(data)], strict=True))
-                rows.append((doc, len(data), len(data) - len(kept), len(spans), kept))
-            yield pd.DataFrame(rows, columns=["doc", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    schema = "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return with_ids(repeated_spans(docs, window, repeated_windows).mapInPandas(cut, schema))
+
+    @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, windows in zip(texts, repeated, strict=True):
+            data = b"" if text is None else text.encode()
+            spans = removed(windows, size)
+            kept = b"".join(data[a:b] for a, b in between(spans, len(data)))
+            rows.append((len(data), len(data) - len(kept), len(spans), kept))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    found = repeated_spans(docs.select("doc_id", "text"), Window(size, gram, words=False), repeated_windows)
+    return found.select("doc_id", cut("text", "_repeated").alias("cut")).select("doc_id", "cut.*")
+
+
+def without_repeats(docs: DataFrame, size: int = WINDOW_BYTES, gram: int = ANCHOR_BYTES) -> DataFrame:
+    """The documents with repeated strings cut from ``text``, and half characters at the cuts.
+
+    Documents of which nothing is left are dropped, except those that were null or
+    empty before.  Other columns stay as they are.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+        rows = []
+        for text, windows in zip(texts, repeated, strict=True):
+            if windows is not None and len(windows):
+                data = text.encode()
+                parts = between(removed(windows, size), len(data))
+                text = "".join(data[a:b].decode("utf-8", "ignore") for a, b in parts)
+            rows.append(text)
+        return pd.Series(rows, dtype=object)
+
+    found = repeated_spans(docs, Window(size, gram, words=False), repeated_windows)
+    kept = found.withColumn("text", cut("text", "_repeated")).where("_repeated IS NULL OR length(text) > 0")
+    return kept.select(*docs.columns)
 
 
 def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
