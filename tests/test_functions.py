@@ -30,3 +30,19 @@ def test_utc_timestamp_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert epoch == int(dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_means_of_large_totals_round_exactly(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+    from random import Random
+
+    from shelfspark.functions.numbers import ratio_half_up
+
+    draw = Random(3)
+    pairs = [(draw.randrange(10**12, 10**16) * draw.choice((1, -1)), draw.randrange(1, 10**4)) for _ in range(500)]
+    pairs += [(201, 200), (-201, 200), (5, 1000), (7, 0), (None, 3)]
+    got = spark.createDataFrame(pairs, "a long, b long").select("a", "b", ratio_half_up(F.col("a"), F.col("b")).alias("r")).collect()
+    with localcontext(prec=60):
+        for a, b, r in got:
+            want = None if a is None or not b else float((Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP))
+            assert r == want, (a, b)
