@@ -24,8 +24,9 @@ from shelfspark.plans.landing import (
     BUILD_PLATFORMS_SQL,
     year_records,
 )
+from shelfspark.schemas import WAREHOUSE
 from shelfspark.session import scratch_path
-from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse
+from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse, table_path
 from shelfspark.sources.warehouse import Warehouse
 
 MART_NAMES = ["games_by_year", "games_by_genre", "genre_avg_rating", "genre_popularity", "genre_platform_distribution"]
@@ -49,6 +50,14 @@ def fresh_warehouse(spark: SparkSession, root: str | None = None, tables: list[s
     return wh
 
 
+def attached_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse whose tables are the given files themselves, for jobs that only read them."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    for table in WAREHOUSE:
+        wh.attach(table, table_path(root, table))
+    return wh
+
+
 # ---------------------------------------------------------------- single loads
 
 def load_append(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
@@ -114,9 +123,13 @@ def load_tables_into(wh: Warehouse, tables: dict[str, DataFrame], year: int) ->
     return wh.row_counts(["loaded_games", "loaded_game_genre", "loaded_game_platform", "genre_dim", "platform_dim"])
 
 
-def load_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    """Refresh one year of the warehouse from that year's pages; rows per table and year after the load."""
-    wh = fresh_warehouse(spark, root)
+def load_year(spark: SparkSession, root: str, year: int = 2024, warehouse: str | None = None) -> DataFrame:
+    """Refresh one year of the warehouse from that year's pages; rows per table and year after the load.
+
+    ``warehouse`` is the folder of an existing warehouse, or of a new one, to load into.
+    Without it, the load works on a copy of the tables in ``root``.
+    """
+    wh = Warehouse(spark, warehouse) if warehouse else fresh_warehouse(spark, root)
     records = year_records(spark, root, year).persist()
     try:
         counts = load_year_into(wh, records, year)
@@ -154,7 +167,7 @@ def register_views(wh: Warehouse) -> dict[str, DataFrame]:
 
 def materialize_view(spark: SparkSession, root: str) -> DataFrame:
     """Register the five staging views and count the rows read through each."""
-    wh = fresh_warehouse(spark, root)
+    wh = attached_warehouse(spark, root)
     views = register_views(wh)
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows") for v, df in views.items()]
     out = frames[0]
@@ -182,7 +195,7 @@ def materialize_marts(wh: Warehouse, views: dict[str, DataFrame]) -> None:
 
 def materialize_table(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the five marts as stored tables and count the rows read back from each."""
-    wh = fresh_warehouse(spark, root)
+    wh = attached_warehouse(spark, root)
     materialize_marts(wh, register_views(wh))
     frames = [wh.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in MART_NAMES]
     out = frames[0]
@@ -228,7 +241,7 @@ def build_marts_in(wh: Warehouse) -> DataFrame:
 
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Expose staging views, run the staging tests and rebuild the marts only when all pass."""
-    return build_marts_in(fresh_warehouse(spark, root))
+    return build_marts_in(attached_warehouse(spark, root))
 
 
 

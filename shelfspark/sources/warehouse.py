@@ -5,23 +5,29 @@ fact and both bridges are partitioned by load ``year`` so one year can be
 replaced without touching the others; dimensions are unpartitioned and
 upserted by key.
 
+A log in the root notes each table's current folder and layout, so a later
+session that opens the same root finds the tables again.
+
 Every load is written so that a rerun repairs a failed run:
 
 * ``reload_partition`` is one static-partition ``INSERT OVERWRITE`` per table;
   the year is replaced even when the new data is empty.
-* ``replace`` swaps a table's whole contents in one statement.
-* ``merge_dimension`` stages the source, computes the merged dimension into a
-  staged table and overwrites the dimension from it, so the dimension is never
-  read and written by the same statement.
+* ``replace`` and ``merge_dimension`` write a new version beside the old one and
+  then point the table at it.  A failed write leaves the old rows; older
+  versions stay in the root.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Folder of the log of table versions.
+LOG = "_versions"
 #: Tables partitioned by load year.
 YEARLY_TABLES = ("loaded_games", "loaded_game_genre", "loaded_game_platform")
 
@@ -45,6 +51,31 @@ class Warehouse:
         self.database = database or f"wh_{uuid.uuid4().hex[:10]}"
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+        for entry in self._logged():
+            if not self.exists(entry["table"]):
+                self._point(**entry)
+
+    # ------------------------------------------------------------ versions
+
+    def _logged(self) -> list[dict]:
+        """The latest log entry of each table; none in a new warehouse."""
+        try:
+            log = self.spark.read.parquet(f"{self.root}/{LOG}")
+        except AnalysisException:
+            return []
+        latest = log.groupBy("table").agg(F.max_by(F.struct("table", "folder", "columns", "buckets"), "written").alias("e"))
+        return [row.asDict() for row in latest.select("e.*").collect()]
+
+    def _point(self, table: str, folder: str, columns: str, buckets: int) -> None:
+        """Define ``table`` over the files of one version."""
+        name = self.name(table)
+        layout = (
+            f"PARTITIONED BY (year) CLUSTERED BY (game_id) SORTED BY (game_id) INTO {buckets} BUCKETS" if buckets else ""
+        )
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{self.root}/{folder}'")
+        if buckets:
+            self.spark.catalog.recoverPartitions(name)
 
     # ------------------------------------------------------------ naming
 
@@ -52,7 +83,7 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{table}"  # of marts, which are rebuilt in full
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
@@ -66,16 +97,29 @@ class Warehouse:
     # ------------------------------------------------------------ writes
 
     def create(self, table: str, df: DataFrame) -> None:
-        """Create ``table`` from ``df``; yearly tables are partitioned by ``year``."""
-        if table in YEARLY_TABLES:
+        """Write ``df`` as the table's new version, then point the table at it; yearly tables are partitioned by ``year``."""
+        tag = uuid.uuid4().hex[:10]
+        folder, staged = f"{table}/version-{tag}", self.name(f"_new_{table}_{tag}")
+        writer = df.write
+        buckets = self.buckets if table in YEARLY_TABLES else 0
+        if buckets:
             # one writer per bucket, so each year holds one file per bucket rather than one per task and bucket
-            writer = (
-                df.repartition(self.buckets, "game_id").write.format("parquet").option("path", self.path(table))
-                .partitionBy("year").bucketBy(self.buckets, "game_id").sortBy("game_id")
-            )
-        else:
-            writer = df.write.format("parquet").option("path", self.path(table))
-        writer.saveAsTable(self.name(table))
+            writer = df.repartition(buckets, "game_id").write.partitionBy("year")
+            writer = writer.bucketBy(buckets, "game_id").sortBy("game_id")
+        try:
+            writer.format("parquet").option("path", f"{self.root}/{folder}").saveAsTable(staged)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {staged}")  # its files stay
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        entry = {"table": table, "folder": folder, "columns": columns, "buckets": buckets}
+        self.spark.createDataFrame(
+            [(*entry.values(), time.time_ns())], "table string, folder string, columns string, buckets int, written long"
+        ).write.mode("append").parquet(f"{self.root}/{LOG}")
+        self._point(**entry)
+
+    def attach(self, table: str, path: str) -> None:
+        """Show Parquet files that lie elsewhere under a table's name, without copying them."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT * FROM parquet.`{path}`")
 
     def seed(self, tables: dict[str, DataFrame]) -> "Warehouse":
         """Import an existing warehouse snapshot (one DataFrame per table)."""
@@ -95,16 +139,13 @@ class Warehouse:
         rows.write.insertInto(self.name(table))
 
     def replace(self, table: str, df: DataFrame) -> None:
-        """Replace the table's whole contents in one statement (creating it when absent)."""
-        if not self.exists(table):
-            self.create(table, df)
-            return
-        df.select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
+        """Replace the table's whole contents in one step (creating it when absent)."""
+        self.create(table, df.select(*self.columns(table)) if self.exists(table) else df)
 
     def delete_partition(self, table: str, year: int) -> None:
-        """Drop one load year; nothing happens when the table or the year is missing."""
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION (year={int(year)})")
+        """Empty one load year; nothing happens when the table or the year is missing."""
+        if self.exists(table) and not self.table(table).where(F.col("year") == int(year)).isEmpty():
+            self.reload_partition(table, year, self.spark.createDataFrame([], self.table(table).schema))
 
     def reload_partition(self, table: str, year: int, df: DataFrame) -> None:
         """Replace exactly the rows of ``year`` with ``df`` (which carries no ``year``).
@@ -141,33 +182,21 @@ class Warehouse:
         """Type-1 upsert: matched keys take the source values (even null), new keys are
         inserted, nothing is deleted; null keys never match, so null-key rows accumulate.
 
-        The source is collapsed to one row per key first.  It is staged as a
-        table, the merged result is computed into a second staged table, and
-        the dimension is overwritten from that; both staged tables are dropped.
+        The source is collapsed to one row per key first.
         """
         if not self.exists(table):
             self.create_dimension(table, source, key, values)
             return
-        tag = uuid.uuid4().hex[:10]
-        staged_source = self.name(f"_stage_{table}_{tag}")
-        staged_merge = self.name(f"_merged_{table}_{tag}")
-        collapse_by_key(source, key, values).write.format("parquet").saveAsTable(staged_source)
-        try:
-            src = self.spark.table(staged_source)
-            target = self.table(table)
-            incoming = src.select(
-                F.col(key).alias("_k"), *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_hit")
-            ).where(F.col("_k").isNotNull())
-            updated = target.join(incoming, target[key] == incoming["_k"], "left").select(
-                key, *[F.when(F.col("_hit"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values]
-            )
-            known = target.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-            inserted = src.join(known, src[key] == known["_k"], "left_anti").select(key, *values)
-            updated.unionByName(inserted).write.format("parquet").saveAsTable(staged_merge)
-            self.spark.table(staged_merge).select(*self.columns(table)).write.insertInto(self.name(table), overwrite=True)
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staged_source}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {staged_merge}")
+        incoming = collapse_by_key(source, key, values).select(
+            F.col(key).alias("_k"), *[F.col(v).alias(f"_new_{v}") for v in values], F.lit(True).alias("_hit")
+        )
+        target = self.table(table)
+        both = target.join(incoming, target[key] == incoming["_k"], "full")
+        merged = both.select(
+            F.coalesce(key, "_k").alias(key),
+            *[F.when(F.col("_hit"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v) for v in values],
+        )
+        self.replace(table, merged)
 
     def row_counts(self, tables: list[str]) -> DataFrame:
         """Rows per table and load year present (dimensions: one row, year null)."""

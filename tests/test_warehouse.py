@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from shelfspark.session import scratch_path
 from shelfspark.sources.warehouse import Warehouse
 
@@ -147,3 +149,28 @@ def test_load_year_counts_brute_force(spark, data_dir):
         assert {y: n for (t, y), n in got.items() if t == table} == {y: n for y, n in years.items() if n}
     dims = {t: n for (t, y), n in got.items() if y is None}
     assert set(dims) == {"genre_dim", "platform_dim"}
+
+
+def test_a_failed_write_leaves_the_old_rows_and_a_rerun_repairs_it(spark):
+    from pyspark.sql import functions as F
+
+    wh = _wh(spark)
+    wh.create("genre_dim", spark.createDataFrame([(1, "a"), (2, "b")], "genre_id long, name string"))
+    source = spark.createDataFrame([(2, "B"), (3, "c")], "genre_id long, name string")
+    broken = source.withColumn("name", F.when(F.col("genre_id") == 3, F.raise_error(F.lit("made-up failure"))).otherwise("x"))
+    for write in (lambda df: wh.replace("genre_dim", df), lambda df: wh.merge_dimension("genre_dim", df, "genre_id", ["name"])):
+        with pytest.raises(Exception, match="made-up failure"):
+            write(broken)
+        assert sorted(tuple(r) for r in wh.table("genre_dim").collect()) == [(1, "a"), (2, "b")]
+    wh.merge_dimension("genre_dim", source, "genre_id", ["name"])
+    assert sorted(tuple(r) for r in wh.table("genre_dim").collect()) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_a_warehouse_opens_again_from_its_folder(spark):
+    root = scratch_path(spark, "test-warehouse")
+    first = Warehouse(spark, root)
+    first.create("loaded_games", _games(spark, [(1, "a", 2023), (2, "b", 2024), (3, "c", 2025)]))
+    first.delete_partition("loaded_games", 2025)
+    again = Warehouse(spark, root)  # another database, as in another session
+    again.reload_partition("loaded_games", 2024, spark.createDataFrame([(4, "d")], "game_id long, name string"))
+    assert sorted(tuple(r) for r in Warehouse(spark, root).table("loaded_games").collect()) == [(1, "a", 2023), (4, "d", 2024)]
