@@ -3,8 +3,10 @@
 Each partition pages through one inclusive date range by following ``next``
 until it is null; a 404 ends the range successfully.  Statuses 502, 503 and
 504, timeouts and connection errors are retried with waits of 2, 4, 6, 8 and
-10 seconds (six attempts in all); any other status fails the task, and with
-it the run.  The transport is injected: any callable taking a request dict and
+10 seconds (six attempts in all).  Any other status, or a request out of
+attempts, ends the task's reading with a row that carries its ``error``: the task
+itself succeeds, so Spark never sends the request again, and ``raise_failures``
+stops the run.  The transport is injected: any callable taking a request dict and
 returning ``(status, payload)``, so tests and replays need no live service.
 Access keys are never written to rows: ``next`` URLs are stored with their
 ``key`` parameter redacted.
@@ -32,6 +34,10 @@ BACKOFF_STEP = 2
 #: Records per page.
 PAGE_SIZE = 40
 
+#: Sent with every probe and page: newest release first, the four major platforms
+#: (PC, Switch, PlayStation 5, Xbox Series) and the five large stores.
+FILTERS = {"ordering": "-released", "platforms": "4,7,187,186", "stores": "1,6,3,2,11"}
+
 _KEY = re.compile(r'([?&]key=)[^&" ]*')
 
 Transport = Callable[[dict], tuple]
@@ -40,6 +46,10 @@ Transport = Callable[[dict], tuple]
 class FetchFailed(RuntimeError):
     """A request that returned a non-retryable status or ran out of attempts."""
 
+    def __init__(self, message: str, status: int | None = None):
+        super().__init__(message)
+        self.status = status
+
 
 @dataclass
 class Fetched:
@@ -62,13 +72,13 @@ def fetch_with_retry(
         if status in (200, 404):
             return Fetched(status, payload if status == 200 else None, attempt, waited)
         if status is not None and status not in RETRY_STATUSES:
-            raise FetchFailed(f"status {status} for {redact(json.dumps(request))}")
+            raise FetchFailed(f"status {status} for {redact(json.dumps(request))}", status)
         if attempt == max_attempts:
             break
         wait = BACKOFF_STEP * attempt
         sleep(wait)
         waited += wait
-    raise FetchFailed(f"gave up after {max_attempts} attempts for {redact(json.dumps(request))}")
+    raise FetchFailed(f"gave up after {max_attempts} attempts for {redact(json.dumps(request))}", status)
 
 
 def redact(text: str | None) -> str | None:
@@ -100,21 +110,26 @@ class PagedReader(DataSourceReader):
 
     def read(self, partition: RangePartition) -> Iterator[tuple]:
         for start, end, *quota in partition.ranges:
-            if self.probe:
-                yield self._count(start, end)
-            else:
-                yield from self._read_range(start, end, quota[0] if quota else None)
+            try:
+                if self.probe:
+                    yield (*self._count(start, end), None)
+                else:
+                    for row in self._read_range(start, end, quota[0] if quota else None):
+                        yield (*row, None)
+            except FetchFailed as failure:
+                yield (start, end, None, failure.status, None, None, None, None, None, str(failure))
+                return
 
     def _count(self, start: str, end: str) -> tuple:
         """A count probe: one request with a page size of 1; a 404 here is a failure."""
-        got = fetch_with_retry(self.transport, {"dates": f"{start},{end}", "page": 1, "page_size": 1}, self.sleep)
+        got = fetch_with_retry(self.transport, {"dates": f"{start},{end}", "page": 1, "page_size": 1, **FILTERS}, self.sleep)
         if got.status != 200:
-            raise FetchFailed(f"count probe for {start},{end} answered {got.status}")
+            raise FetchFailed(f"count probe for {start},{end} answered {got.status}", got.status)
         return (start, end, 1, got.status, got.attempts, got.waited_s, (got.payload or {}).get("count"), None, None)
 
     def _read_range(self, start: str, end: str, quota: int | None = None) -> Iterator[tuple]:
         page = 1
-        request = {"dates": f"{start},{end}", "page": page, "page_size": self.page_size}
+        request = {"dates": f"{start},{end}", "page": page, "page_size": self.page_size, **FILTERS}
         while request is not None and (quota is None or page <= quota):
             got = fetch_with_retry(self.transport, request, self.sleep)
             body = got.payload or {}
@@ -132,7 +147,7 @@ class PagedReader(DataSourceReader):
 
 SCHEMA = (
     "range_start string, range_end string, page long, status long, attempts long, waited_s long, "
-    "count long, n_results long, body string"
+    "count long, n_results long, body string, error string"
 )
 
 
@@ -184,17 +199,24 @@ def read_pages(
     return reader.load()
 
 
+def raise_failures(errors: list[str | None]) -> None:
+    """Stop the run if any request failed; ``errors`` are those of its rows."""
+    failed = [error for error in errors if error is not None]
+    if failed:
+        raise FetchFailed(f"{len(failed)} request(s) failed: {failed[0]}")
+
+
 def probe_counts(
     spark: SparkSession, ranges: list[tuple[str, str]], transport: Transport, sleep: Callable[[float], None] = time.sleep,
     max_partitions: int | None = None,
 ) -> DataFrame:
-    """One count probe per range, ranges in parallel: ``range_start``, ``range_end``, ``count``."""
+    """One count probe per range, ranges in parallel: ``range_start``, ``range_end``, ``count``, ``error``."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(paged_source(transport, sleep))
     reader = spark.read.format("catalog_pages").option("ranges", json.dumps([list(r) for r in ranges])).option("probe", "true")
     if max_partitions:
         reader = reader.option("max_partitions", str(max_partitions))
-    return reader.load().select("range_start", "range_end", "count")
+    return reader.load().select("range_start", "range_end", "count", "error")
 
 
 def plan_ranges_by_probing(
@@ -214,7 +236,9 @@ def plan_ranges_by_probing(
     kept: list[tuple[str, str, int, bool]] = []
     level = [(start, end)]
     while level:
-        counts = {(r[0], r[1]): r[2] for r in probe_counts(spark, level, transport, sleep, max_partitions).collect()}
+        probed = probe_counts(spark, level, transport, sleep, max_partitions).collect()
+        raise_failures([r["error"] for r in probed])
+        counts = {(r[0], r[1]): r[2] for r in probed}
         following = []
         for lo, hi in level:
             n = counts[(lo, hi)] or 0

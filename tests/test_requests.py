@@ -204,3 +204,21 @@ def test_extract_stats_brute_force(spark, data_dir):
         assert (g.page_requests, g.pages, g.records, g.ranges_visited, g.completed) == (
             w["page_requests"], w["pages"], w["records"], len(w["ranges"]), not w["failed"]
         )
+
+
+def test_a_refused_request_is_sent_once_and_stops_the_run(spark, tmp_path):
+    log = tmp_path / "requests"
+
+    def refuse(request):
+        with open(log, "a") as file:
+            file.write(f"{request['platforms']} {request['stores']} {request['ordering']}\n")
+        return 429, None
+
+    rows = read_pages(spark, [("2024-01-01", "2024-01-31")], refuse, sleep=lambda s: None).collect()
+    assert [(r.status, r.error is not None) for r in rows] == [(429, True)]
+    assert log.read_text() == "4,7,187,186 1,6,3,2,11 -released\n"
+    from shelfspark.plans import yearly
+
+    with pytest.raises(FetchFailed):
+        yearly.extract_year_from_service(spark, 2024, refuse, str(tmp_path / "landing"), sleep=lambda s: None)
+    assert len(log.read_text().splitlines()) == 2
