@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import strict_date
@@ -182,8 +182,15 @@ def paginate(games_in_ranges: DataFrame, page_size: int = PAGE_SIZE, record_col:
 
 
 def limit_pages(pages: DataFrame, max_pages: int) -> DataFrame:
-    """The first ``max_pages`` pages of a run: oldest range first, pages in order."""
-    return pages.orderBy("range_start", "page").limit(max_pages)
+    """The first ``max_pages`` pages of a run: oldest range first, pages in order.
+
+    Each range gets a quota from the page counts of the ranges before it, one row
+    per range, so the pages themselves are only filtered.
+    """
+    last = pages.groupBy("range_start").agg(F.max("page").alias("_last"))
+    before = F.sum("_last").over(Window.orderBy("range_start")) - F.col("_last")
+    quotas = last.select("range_start", (F.lit(max_pages) - before).alias("_quota")).where("_quota > 0")
+    return pages.join(F.broadcast(quotas), "range_start").where("page <= _quota").select(*pages.columns)
 
 
 def page_record(updated_format: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:

@@ -26,7 +26,7 @@ from shelfspark.session import scratch_path
 from shelfspark.sources import paged_api as API
 from shelfspark.sources import pages as PG
 from shelfspark.sources.landing_writer import write_landing_files
-from shelfspark.sources.tables import read_page_files
+from shelfspark.sources.tables import read_page_files, read_warehouse
 from shelfspark.sources.warehouse import Warehouse
 
 YEARS = [2020, 2021, 2022, 2023, 2024, 2025]
@@ -48,10 +48,11 @@ def land_pages(
     spark: SparkSession, root: str, folder: str, year: int, stem: str = "games", cap: int = X.RANGE_CAP,
     max_pages: int | None = None,
 ) -> None:
-    pages = planned_pages(spark, root, year, cap, with_records=True)
+    """Land a year's pages; a cap leaves pages out, but each keeps its range's true total and next link."""
+    files = X.page_files(planned_pages(spark, root, year, cap, with_records=True), year, stem)
     if max_pages is not None:
-        pages = X.limit_pages(pages, max_pages)
-    write_landing_files(spark, X.page_files(pages, year, stem), folder)
+        files = X.limit_pages(files, max_pages)
+    write_landing_files(spark, files, folder)
 
 
 def write_raw_pages(spark: SparkSession, root: str, year: int = 2024, stem: str = "games", cap: int = X.RANGE_CAP, out: str | None = None) -> DataFrame:
@@ -99,12 +100,18 @@ def extract_year_from_service(
     Ranges are planned by count probes, the run-wide page cap becomes a page
     quota per range (oldest range first), ranges are fetched in parallel
     through the retry rules, and every page lands as one file.  Returns the
-    landed files read back.
+    landed files read back.  A failed request stops the run after the pages fetched
+    so far have landed.
     """
     wait = sleep or time.sleep
     planned = API.plan_ranges_by_probing(spark, f"{year}-01-01", f"{year}-12-31", transport, cap, wait, max_partitions)
     fetched = API.read_pages(spark, API.page_quotas(planned, max_pages), transport, wait, max_partitions=max_partitions)
-    return land_fetched_pages(spark, fetched, folder, year, stem)
+    store = scratch_path(spark, "fetched")
+    fetched.write.parquet(store)  # so that no request is sent twice
+    fetched = spark.read.parquet(store)
+    landed = land_fetched_pages(spark, fetched, folder, year, stem)
+    API.raise_failures([r["error"] for r in fetched.where("error IS NOT NULL").select("error").collect()])
+    return landed
 
 
 def current_pages(existing: DataFrame, folder: str | None, year: int | None = None) -> DataFrame:
@@ -123,7 +130,7 @@ def current_pages(existing: DataFrame, folder: str | None, year: int | None = No
 def refresh_year_in(
     spark: SparkSession, root: str, wh: Warehouse, landing: str, year: int, max_pages: int | None = None
 ) -> list[tuple]:
-    """The four stages for one year; returns (year, stage, status, detail) rows up to the first failure."""
+    """Extract, process and load one year; returns (year, stage, status, detail) rows up to the first failure."""
     rows = []
     land_pages(spark, root, landing, year, max_pages=max_pages)
     in_year = F.col("file_path").startswith(f"year={year:04d}/")
@@ -142,16 +149,18 @@ def refresh_year_in(
     # the load reads the written tables back: the processed year is the lineage cut between the stages
     loaded = load_tables_into(wh, read_processed(spark, processed, year), year).agg(F.sum("rows")).first()[0]
     rows.append((year, "load", "ok", int(loaded or 0)))
-
-    marts = build_marts_in(wh)
-    failed_tests = marts.where((F.col("kind") == "test") & (F.col("value") != 0)).count()
-    if failed_tests:
-        rows.append((year, "build_marts", "failed", int(failed_tests)))
-        return rows
-    rows.append((year, "build_marts", "ok", int(marts.where(F.col("kind") == "mart").count())))
     return rows
 
 
+def marts_stage(wh: Warehouse, year: int | None) -> tuple:
+    """Build the marts: how many were built, or how many staging tests failed."""
+    report = [(row["kind"], row["value"]) for row in build_marts_in(wh).collect()]
+    failed = sum(1 for kind, value in report if kind == "test" and value)
+    if failed:
+        return (year, "build_marts", "failed", failed)
+    return (year, "build_marts", "ok", sum(1 for kind, _ in report if kind == "mart"))
+
+
 STAGES_SCHEMA = "year long, stage string, status string, detail long"
 
 
@@ -159,39 +168,37 @@ def refresh_year(spark: SparkSession, root: str, year: int = 2024, max_pages: in
     """Extract, process, load and build marts for one year, stopping at the first failing stage."""
     wh = fresh_warehouse(spark, root)
     rows = refresh_year_in(spark, root, wh, scratch_path(spark, "landing"), year, max_pages)
+    if rows[-1][2] == "ok":
+        rows.append(marts_stage(wh, year))
     return spark.createDataFrame(rows, STAGES_SCHEMA)
 
 
 def backfill_years(
-    spark: SparkSession, root: str, years: list[int] | None = None, progress: str | None = None,
-    warehouse: Warehouse | None = None, landing: str | None = None,
+    spark: SparkSession, root: str, years: list[int] | None = None, warehouse: str | None = None,
 ) -> DataFrame:
-    """Refresh each year in order; finished years are recorded and skipped on a rerun.
+    """Extract, process and load each year in order, then build the marts once over all of them.
 
-    ``progress`` is a Parquet folder of finished years.  Pass the same
-    ``progress``, ``warehouse`` and ``landing`` to a rerun to resume at the
-    first year not completed.
+    ``warehouse`` is a folder.  It keeps the tables, the landed pages and the list of
+    finished years, so a rerun with the same folder, in any later session, goes on at
+    the first year not completed.  A new folder starts with the tables in ``root``;
+    without one, each call works in a folder of its own.
     """
-    years = years or YEARS
-    progress = progress or scratch_path(spark, "backfill_progress")
-    wh = warehouse or fresh_warehouse(spark, root)
-    landing = landing or scratch_path(spark, "landing")
+    folder = (warehouse or scratch_path(spark, "warehouse")).rstrip("/")
+    wh = Warehouse(spark, folder).seed(read_warehouse(spark, root))
+    progress, rows = f"{folder}/_finished_years", []
     try:
         done = {r[0] for r in spark.read.parquet(progress).select("year").collect()}
     except AnalysisException:
         done = set()
-    rows = []
-    for year in years:
+    for year in years or YEARS:
         if year in done:
             rows.append((year, "refresh", "skipped", 0))
             continue
-        stages = refresh_year_in(spark, root, wh, landing, year)
-        rows.extend(stages)
-        if stages[-1][2] != "ok":
-            break
+        rows += refresh_year_in(spark, root, wh, f"{folder}/_landing", year)
+        if rows[-1][2] != "ok":
+            return spark.createDataFrame(rows, STAGES_SCHEMA)
         spark.createDataFrame([(year,)], "year long").write.mode("append").parquet(progress)
-    return spark.createDataFrame(rows, STAGES_SCHEMA)
-
+    return spark.createDataFrame([*rows, marts_stage(wh, None)], STAGES_SCHEMA)
 
 
 # DuckDB SQL over the catalog, stating the files a year's extract lands (no page cap).

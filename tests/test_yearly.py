@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 from shelfspark.plans import yearly
-from shelfspark.session import scratch_path
+from shelfspark.sources.warehouse import Warehouse
 
 
-def test_backfill_resumes_at_first_unfinished_year(spark, data_dir, monkeypatch):
-    calls = []
-    outcome = {2020: "ok", 2021: "failed", 2022: "ok"}
+def test_backfill_loads_every_year_and_resumes_in_a_new_warehouse_object(spark, data_dir, tmp_path):
+    root, folder = str(data_dir / "sf0.01"), str(tmp_path / "warehouse")
+    first = yearly.backfill_years(spark, root, [2020, 2021], folder).collect()
+    assert [(r.year, r.stage) for r in first if r.stage == "load"] == [(2020, "load"), (2021, "load")]
+    assert [r.stage for r in first].count("build_marts") == 1
+    before = Warehouse(spark, folder).table("loaded_games").where("year = 2020").count()
+    second = yearly.backfill_years(spark, root, [2020, 2021, 2022], folder).collect()
+    assert [(r.year, r.status) for r in second][:2] == [(2020, "skipped"), (2021, "skipped")]
+    assert (2022, "load", "ok") in [(r.year, r.stage, r.status) for r in second]
+    assert Warehouse(spark, folder).table("loaded_games").where("year = 2020").count() == before
 
-    def fake_refresh(spark_, root, wh, landing, year, max_pages=None):
-        calls.append(year)
-        return [(year, "build_marts", outcome[year], 0)]
 
-    monkeypatch.setattr(yearly, "refresh_year_in", fake_refresh)
-    progress = scratch_path(spark, "test-progress")
+def test_capped_pages_keep_the_total_and_next_link_of_their_range(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.001")
-    first = yearly.backfill_years(spark, root, [2020, 2021, 2022], progress, warehouse=object(), landing="unused")
-    assert [(r.year, r.status) for r in first.collect()] == [(2020, "ok"), (2021, "failed")]
-    outcome[2021] = "ok"
-    calls.clear()
-    second = yearly.backfill_years(spark, root, [2020, 2021, 2022], progress, warehouse=object(), landing="unused")
-    assert [(r.year, r.status) for r in second.collect()] == [(2020, "skipped"), (2021, "ok"), (2022, "ok")]
-    assert calls == [2021, 2022]
+    whole = {r.file_path: r for r in yearly.extract_year(spark, root, 2024, out=str(tmp_path / "all")).collect()}
+    capped = yearly.extract_year(spark, root, 2024, max_pages=2, out=str(tmp_path / "cut")).collect()
+    assert sorted(r.file_path for r in capped) == sorted(whole)[:2]
+    assert all(r == whole[r.file_path] for r in capped)
 
 
 def test_refresh_year_runs_stages_in_order(spark, data_dir):
@@ -63,7 +63,8 @@ def test_refresh_year_end_to_end_on_clean_data(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([], schema=arrow(schemas.PAGE_FILES)), str(root / "page_files.parquet"))
     wh = loads.fresh_warehouse(spark)
     rows = yearly.refresh_year_in(spark, str(root), wh, str(tmp_path / "landing"), 2024)
-    assert [(r[1], r[2]) for r in rows] == [("extract", "ok"), ("process", "ok"), ("load", "ok"), ("build_marts", "ok")]
+    assert [(r[1], r[2]) for r in rows] == [("extract", "ok"), ("process", "ok"), ("load", "ok")]
+    assert yearly.marts_stage(wh, 2024) == (2024, "build_marts", "ok", 5)
     assert wh.table("games_by_genre").count() == 3
     assert sum(r.games_count for r in wh.table("games_by_year").collect()) == 12
 
