@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shelfspark.operators import normalize as N
 from shelfspark.operators import quality as Q
 from shelfspark.session import scratch_path
 from shelfspark.sources import pages as PG
-from shelfspark.sources.tables import read_page_files
+from shelfspark.sources.tables import read_page_files, table_path
 
 #: Tables one processed year yields, with the keys their uniqueness is checked on.
 PROCESSED_KEYS = {
@@ -53,32 +55,44 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_pages(spark: SparkSession, root: str, side_location: str | None = None) -> DataFrame:
     """Set unreadable files and id-less records aside, and return what was set aside.
 
-    The quarantined files (with their bodies) and records are written to
-    ``side_location``; the remaining pages are processed as usual because
-    every reader skips what this job lists.
+    What is set aside is written to ``side_location`` with its text: a file's body or a
+    record's JSON.  ``process_year`` with ``skip_unreadable`` processes the other pages.
     """
-    pages = read_page_files(spark, root)
-    bad = PG.quarantine(PG.page_envelopes(pages))
     side = side_location or scratch_path(spark, "quarantine")
-    with_bodies = bad.join(pages.select("file_path", "body"), "file_path", "left").withColumn(
-        "body", F.when(F.col("pos").isNull(), F.col("body"))
-    )
-    with_bodies.write.mode("overwrite").parquet(side)
+    PG.quarantine(PG.page_envelopes(read_page_files(spark, root))).write.mode("overwrite").parquet(side)
     return spark.read.parquet(side).select("file_path", "pos", "reason")
 
 
-def redact_page_urls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def redact_page_urls(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Page files with every ``key`` URL parameter value replaced by ``REDACTED``.
 
-    The redacted table is written in place of the originals at ``out`` (a
-    fresh folder by default) and read back.
+    The redacted table is written to a new folder and its rows are counted.  With
+    ``in_place`` it then takes the place of the stored table, which moves to a name
+    beside it ending in ``.before-redaction-<tag>``: delete that once the new table is
+    in use, as it still holds the keys.  A failed run leaves the stored table as it was.
     """
-    pages = read_page_files(spark, root)
-    target = out or scratch_path(spark, "redacted_pages")
-    pages.select("file_path", "landed_at", PG.redact_keys("body").alias("body")).write.mode("overwrite").parquet(target)
+    pages, stored = read_page_files(spark, root), table_path(root, "page_files")
+    tag = uuid.uuid4().hex[:10]
+    target = f"{stored}.redacted-{tag}" if in_place else scratch_path(spark, "redacted_pages")
+    pages.select("file_path", "landed_at", PG.redact_keys("body").alias("body")).write.parquet(target)
+    if in_place:
+        before, after = pages.count(), spark.read.parquet(target).count()
+        if before != after:
+            raise RuntimeError(f"{before} stored page files, but {after} redacted ones")
+        move(spark, stored, f"{stored}.before-redaction-{tag}")
+        move(spark, target, stored)
+        target = stored
     return spark.read.parquet(target).select("file_path", "body")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder in whatever store its path names."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    old, new = hadoop.Path(source), hadoop.Path(target)
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def late_page_years(spark: SparkSession, root: str, cutoff: str = "2026-03-01 00:00:00") -> DataFrame:
     """Year folders that received ``.json`` files after the last processing time (UTC)."""
     return PG.late_files(read_page_files(spark, root), utc_timestamp(cutoff))
@@ -235,11 +249,16 @@ def process_pages(
 
 
 def process_year(
-    spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None, raise_on_failure: bool = False
+    spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None, raise_on_failure: bool = False,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
-    """Turn one year's page files into five validated tables, writing nothing when a check fails."""
+    """Turn one year's page files into five validated tables, writing nothing when a check fails.
+
+    ``skip_unreadable`` leaves out the files that ``quarantine_bad_pages`` sets aside.
+    """
     out = out_root or scratch_path(spark, "processed")
-    return process_pages(spark, read_page_files(spark, root), year, out, raise_on_failure)
+    pages = read_page_files(spark, root)
+    return process_pages(spark, PG.readable(pages) if skip_unreadable else pages, year, out, raise_on_failure)
 
 
 def read_processed(spark: SparkSession, out_root: str, year: int) -> dict[str, DataFrame]:

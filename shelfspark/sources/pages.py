@@ -39,21 +39,6 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer partitions than the cluster has cores.
-
-    Parsing page bodies is the costly step, and a table stored as one small
-    file is read by one task.  Large inputs are already split by the reader
-    and are left alone (no shuffle); streams are left alone too.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_envelopes(page_files: DataFrame, year: int | None = None) -> DataFrame:
     """One row per ``.json`` file (of ``year`` when given) with its parse state.
 
@@ -64,7 +49,6 @@ def page_envelopes(page_files: DataFrame, year: int | None = None) -> DataFrame:
     files = page_files.where(P.is_json_file(F.col("file_path")))
     if year is not None:
         files = files.where(F.col("file_path").startswith(f"year={year:04d}/"))
-    files = spread(files)
     doc = P.parse_body(F.col("body"))
     return (
         files.withColumn("year", P.year_folder(F.col("file_path")))
@@ -95,12 +79,19 @@ def page_summary(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def shape_problems(envelopes: DataFrame) -> DataFrame:
-    """Files whose body does not parse, or whose ``results`` is present but not an array."""
+def shape_problems(envelopes: DataFrame, content: bool = False) -> DataFrame:
+    """Files whose body does not parse, or whose ``results`` is present but not an array; ``content`` adds the body."""
     problem = F.when(~F.col("valid_json"), F.lit("unparseable")).when(
         F.col("results_present") & F.col("results").isNull(), F.lit("results_not_array")
     )
-    return envelopes.select("file_path", problem.alias("problem")).where(F.col("problem").isNotNull())
+    found = envelopes.select("file_path", problem.alias("problem"), *([F.col("body").alias("content")] if content else []))
+    return found.where(F.col("problem").isNotNull())
+
+
+def readable(page_files: DataFrame) -> DataFrame:
+    """The page files without those that would be quarantined whole."""
+    bad = shape_problems(page_envelopes(page_files)).select("file_path")
+    return page_files.join(bad, "file_path", "left_anti")
 
 
 def page_records(envelopes: DataFrame, with_shape: bool = False) -> DataFrame:
@@ -109,7 +100,8 @@ def page_records(envelopes: DataFrame, with_shape: bool = False) -> DataFrame:
     One row per array element with ``file_path``, ``pos`` (0-based), the eight
     scalar fields and ``genres`` and ``platforms`` as ``array<struct<id, name>>``.
     Elements that are not JSON objects give all-null fields; ``with_shape``
-    adds ``is_object`` to tell them apart (it costs a pass over each record).
+    adds ``is_object`` to tell them apart and ``content``, the element's JSON (it
+    costs a pass over each record).
     Repeated games are kept.
     """
     rec = F.col("rec")
@@ -123,20 +115,21 @@ def page_records(envelopes: DataFrame, with_shape: bool = False) -> DataFrame:
         *P.record_columns(rec),
         P.genre_elements(rec).alias("genres"),
         P.platform_elements(rec).alias("platforms"),
-        *([P.is_object(rec).alias("is_object")] if with_shape else []),
+        *([P.is_object(rec).alias("is_object"), F.to_json(rec).alias("content")] if with_shape else []),
     )
 
 
 def quarantine(envelopes: DataFrame) -> DataFrame:
-    """Files that cannot be read and records that lack an id, with the reason.
+    """Files that cannot be read and records that lack an id, with the reason and their ``content``.
 
     Whole files have ``pos`` null ('unparseable', 'results_not_array');
     records carry their position ('not_an_object', 'no_id').
     """
-    files = shape_problems(envelopes).select("file_path", F.lit(None).cast("long").alias("pos"), F.col("problem").alias("reason"))
+    files = shape_problems(envelopes, content=True)
+    files = files.select("file_path", F.lit(None).cast("long").alias("pos"), F.col("problem").alias("reason"), "content")
     recs = page_records(envelopes, with_shape=True)
     reason = F.when(~F.col("is_object"), F.lit("not_an_object")).when(F.col("game_id").isNull(), F.lit("no_id"))
-    bad = recs.select("file_path", "pos", reason.alias("reason")).where(F.col("reason").isNotNull())
+    bad = recs.select("file_path", "pos", reason.alias("reason"), "content").where(F.col("reason").isNotNull())
     return files.unionByName(bad)
 
 

@@ -173,3 +173,31 @@ def test_quarantine_brute_force(spark, data_dir, scale):
                     want.add((path, pos, "no_id"))
     got = {(r.file_path, r.pos, r.reason) for r in landing.quarantine_bad_pages(spark, str(root)).collect()}
     assert got == want
+
+
+def test_redaction_in_place_keeps_every_row(spark, data_dir, tmp_path):
+    import shutil
+
+    from shelfspark.plans import landing
+
+    shutil.copy(data_dir / "sf0.001" / "page_files.parquet", tmp_path / "page_files.parquet")
+    before = spark.read.parquet(str(tmp_path / "page_files.parquet")).count()
+    landing.redact_page_urls(spark, str(tmp_path), in_place=True)
+    after = spark.read.parquet(str(tmp_path / "page_files.parquet"))
+    assert after.count() == before
+    assert after.where(r"body RLIKE '[?&]key=(?!REDACTED)'").isEmpty()
+
+
+def test_quarantine_keeps_content_and_the_rest_is_processed(spark, tmp_path):
+    from shelfspark.plans import landing
+
+    # made-up page files: a good record beside one without an id, and a body that is cut off
+    good = '{"results": [{"id": 1, "genres": [{"id": 4, "name": "A"}], "platforms": [{"platform": {"id": 4, "name": "PC"}}]}]}'
+    pages = [("1", good), ("2", '{"results": [{"name": "lost"}]}'), ("3", '{"results": [{"id": 2')]
+    pages = spark.createDataFrame([(f"year=2024/g_20240101_20240131_00{k}.json", b) for k, b in pages], "file_path string, body string")
+    pages.selectExpr("file_path", "current_timestamp() AS landed_at", "body").write.parquet(str(tmp_path / "page_files.parquet"))
+    landing.quarantine_bad_pages(spark, str(tmp_path), str(tmp_path / "side"))
+    side = {r.reason: r.content for r in spark.read.parquet(str(tmp_path / "side")).collect()}
+    assert side == {"no_id": '{"name":"lost"}', "unparseable": '{"results": [{"id": 2'}
+    done = landing.process_year(spark, str(tmp_path), 2024, str(tmp_path / "out"), skip_unreadable=True).collect()
+    assert {r["item"]: r["rows"] for r in done}["bad_files"] == 0 and all(r.written for r in done)
