@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m shelfspark <job> <root> [--year Y] [--out PATH] [--show N]
+    python -m shelfspark <job> <root> [--year Y] [--max-pages N] [--warehouse PATH] [--out PATH] [--show N]
 
 ``root`` is the folder holding the tables (``<root>/<table>.parquet``).  The
 result is written as Parquet to ``--out`` (overwriting it) or printed.
+``--warehouse`` names the folder of a warehouse to load into, made if it is new.
 ``python -m shelfspark --list`` names every job.
 """
 
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("root", nargs="?")
     parser.add_argument("--year", type=int)
+    parser.add_argument("--max-pages", type=int)
+    parser.add_argument("--warehouse")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
@@ -52,7 +55,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     fn = available[args.job]
-    kwargs = {"year": args.year} if args.year is not None and "year" in inspect.signature(fn).parameters else {}
+    given = {name: getattr(args, name) for name in ("year", "max_pages", "warehouse")}
+    kwargs = {name: value for name, value in given.items() if value is not None}
+    if unknown := kwargs.keys() - inspect.signature(fn).parameters.keys():
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     df = fn(spark, args.root, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import ratio_half_up
-from shelfspark.operators.marts import DIMENSION_BROADCAST_ROWS, MAJOR_PLATFORMS, game_totals, genre_links, platform_links
-from shelfspark.operators.ordering import checked_broadcast, last_per_key, top_k_per_group
+from shelfspark.operators.marts import MAJOR_PLATFORMS, game_totals, genre_links, platform_links
+from shelfspark.operators.ordering import last_per_key, top_k_per_group
 
 
 def _name_order(metric: str) -> list[Column]:
@@ -208,7 +208,7 @@ QUANTILE_ACCURACY = 10_000
 
 def raw_genre_rows(stg_game_genre: DataFrame, stg_genres: DataFrame) -> DataFrame:
     """Every bridge row joined with its dimension rows: ``(game_id, genre_id, genre_name)``, no dedup."""
-    dim = checked_broadcast(stg_genres.where(F.col("genre_id").isNotNull()), DIMENSION_BROADCAST_ROWS)
+    dim = stg_genres.where(F.col("genre_id").isNotNull())
     return stg_game_genre.where(F.col("game_id").isNotNull()).join(dim, "genre_id")
 
 

@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import strict_date, year_start
 from shelfspark.functions.numbers import ratio_half_up
-from shelfspark.operators.ordering import checked_broadcast
 
 #: Platform ids of the four major platforms the distribution mart covers.
 MAJOR_PLATFORMS = (4, 7, 186, 187)
 
-#: Largest dimension that is broadcast to the join instead of shuffled.
-DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
 # ---------------------------------------------------------------- staging
@@ -79,7 +76,7 @@ def genre_links(stg_game_genre: DataFrame, stg_genres: DataFrame) -> DataFrame:
     The aggregate combines on the map side before its shuffle, so even a game
     holding a large share of all links sends only one row per name onward.
     """
-    dim = checked_broadcast(stg_genres.where(F.col("genre_id").isNotNull()), DIMENSION_BROADCAST_ROWS)
+    dim = stg_genres.where(F.col("genre_id").isNotNull())
     return (
         stg_game_genre.where(F.col("game_id").isNotNull())
         .join(dim, "genre_id")
@@ -95,7 +92,6 @@ def platform_links(stg_game_platform: DataFrame, stg_platforms: DataFrame, platf
     if platform_ids is not None:
         bridge = bridge.where(F.col("platform_id").isin(*platform_ids))
         dim = dim.where(F.col("platform_id").isin(*platform_ids))
-    dim = checked_broadcast(dim, DIMENSION_BROADCAST_ROWS)
     return bridge.join(dim, "platform_id").groupBy("game_id", "platform_name").agg(F.count(F.lit(1)).alias("links"))
 
 

@@ -14,7 +14,6 @@ sending a whole key group to one task:
   are checkpointed, each is numbered or lagged on its own, and a small
   per-slice summary (one row per partition, a proven size bound) carries
   counts and the previous row across slice boundaries.
-* ``checked_broadcast`` broadcasts only after counting that a side is small.
 """
 
 from __future__ import annotations
@@ -47,18 +46,6 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_picked.{c}").alias(c) for c in columns if c not in keys])
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to the
-    planner, which then shuffles both sides (adaptive execution may still turn
-    the join into a broadcast once it sees the real sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

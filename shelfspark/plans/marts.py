@@ -41,10 +41,6 @@ def stg_game_platform(spark: SparkSession, root: str) -> DataFrame:
     return staging_views(spark, root)["stg_game_platform"]
 
 
-def all_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return M.build_all(staging_views(spark, root))
-
-
 def games_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Games per release year (1 January of it), rows without a valid release date left out."""
     return M.games_by_year(stg_games(spark, root))

@@ -73,8 +73,3 @@ def snapshot(spark: SparkSession, root: str, keys: Sequence[str], upto: int) ->
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     folded = log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
     folded.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")
-
-
-def compact(spark: SparkSession, root: str, keys: Sequence[str], out: str) -> None:
-    """Write the current table as one snapshot at ``out``."""
-    current(spark, root, keys).write.mode("overwrite").parquet(out)

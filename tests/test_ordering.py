@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ordering import (
-    checked_broadcast,
     first_per_key,
     last_per_key,
     number_within,
@@ -93,18 +92,6 @@ def test_top_k_plan_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in buf.getvalue()
 
 
-def test_checked_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    big = spark.range(100)
-    assert checked_broadcast(small, 50) is not small
-    assert checked_broadcast(big, 50) is big
-
-
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(
-    rows=st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.integers(0, 5)), min_size=1, max_size=60),
-    parts=st.integers(1, 9),
-)
 def test_number_within_any_layout(spark, rows, parts):
     data = [(k, o, i) for i, (k, o) in enumerate(rows)]
     df = spark.createDataFrame(data, "k long, o long, tie long")
