@@ -11,7 +11,7 @@ from .conftest import plan_text, rows
 
 
 def test_bucketed_warehouse_marts_join_without_shuffling_the_sides(spark, data_dir):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")  # the genres fit, the games don't
     try:
         wh = loads.fresh_warehouse(spark, str(data_dir / "sf0.001"))
         views = loads.register_views(wh)
