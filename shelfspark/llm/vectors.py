@@ -28,7 +28,7 @@ BLOCKS = 4
 SAMPLE = 5000
 #: Aim for the vectors of a cell, how many are searched together at most, and by how many at once.
 CELL = 4000
-CHUNK = 2000
+CHUNK = 10_000
 SEARCHED_BY = 512
 
 
@@ -65,14 +65,26 @@ class Subspaces:
             spent = np.concatenate([spent, cost[within]])
         return rows, cells
 
-    def near(self, k: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-        """Pairs of unit vectors within reach whose first block within its share is ``k``."""
-        found = self._within(k, one, two)
+    def lifted(self, k: int, rows: np.ndarray, searching: bool) -> np.ndarray:
+        """Rows whose products are minus half the squared distances in block ``k``, in single precision."""
+        part = rows @ self.turn[:, self.blocks[k]]
+        half, one = -(part**2).sum(1, keepdims=True) / 2, np.ones((len(part), 1))
+        return np.hstack([part, half, one] if searching else [part, one, half]).astype(np.float32)
+
+    def near(self, k: int, one: np.ndarray, two: np.ndarray, lifted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Pairs of unit vectors within reach whose first block within its share is ``k``.
+
+        Returns the rows of ``one`` and of ``two`` that may have any, and the pairs among them.
+        """
+        rough = self.lifted(k, one, True) @ lifted.T >= np.float32(-self.shares[k] / 2 - 1e-5)
+        some = np.flatnonzero(rough.any(1))
+        others = np.flatnonzero(rough[some].any(0))
+        one, two = one[some], two[others]
+        found = self._within(k, one, two) & (one @ two.T >= self.cosine)
         for j in range(k):
-            if not found.any():
-                return found
-            found &= ~self._within(j, one, two)
-        return found & (one @ two.T >= self.cosine)
+            if found.any():
+                found &= ~self._within(j, one, two)
+        return some, others, found
 
     def _within(self, k: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
         turn = self.turn[:, self.blocks[k]]
@@ -170,8 +182,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                 if is_filed:
                     filed.append(batch.slice(a, b - a))
                 elif filed:
-                    if len(filed) > 1 or isinstance(filed[0], pa.RecordBatch):
-                        filed = [_columns(pa.Table.from_batches(filed))]
+                    if isinstance(filed[0], pa.RecordBatch):
+                        columns = _columns(pa.Table.from_batches(filed))
+                        filed = [(*columns, spaces.lifted(cell % BLOCKS, columns[2], False))]
                     for i in range(a, b, SEARCHED_BY):
                         rows = _columns(pa.Table.from_batches([batch.slice(i, min(b - i, SEARCHED_BY))]))
                         yield from _links(spaces, cell % BLOCKS, rows, filed[0])
@@ -201,10 +214,11 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _links(spaces: Subspaces, k: int, rows: tuple, filed: tuple) -> Iterator[pa.RecordBatch]:
     """How many rows each searching vector links to in one cell, and links that connect them."""
-    near = spaces.near(k, rows[2], filed[2]) & (rows[0][:, None] != filed[0])
-    some, others = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-    if len(some):
-        near = near[np.ix_(some, others)]
+    some, others, near = spaces.near(k, rows[2], *filed[2:])
+    near &= rows[0][some][:, None] != filed[0][others]
+    linked, partners = near.any(1), near.any(0)
+    if linked.any():
+        near, some, others = near[np.ix_(linked, partners)], some[linked], others[partners]
         yield _found(rows[0][some], None, near @ filed[1][others])
         a, b = spanning_links(near, rows[0][some], filed[0][others])
         yield _found(a, b, np.zeros(len(a), np.int64))
