@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from shelfspark.plans import checks, feed, insights, landing, loads, marts, requests, yearly
+from shelfspark.plans import checks, feed, history, insights, landing, loads, marts, requests, yearly
 
-MODULES = (feed, requests, landing, loads, marts, checks, insights, yearly)
+MODULES = (feed, history, requests, landing, loads, marts, checks, insights, yearly)
 
 
 def jobs() -> dict:

@@ -107,13 +107,8 @@ def split_tree(start: date, end: date) -> list[tuple[int, str, str, int]]:
     return nodes
 
 
-def safe_ranges(spark: SparkSession, games: DataFrame, start: str, end: str, cap: int = RANGE_CAP) -> DataFrame:
-    """Halve ``[start, end]`` until each range holds at most ``cap`` records.
-
-    Empty ranges are dropped; a single day over the cap is kept and flagged
-    ``oversized``.  Each day picks the shallowest range on its split path that
-    is small enough or one day long; the distinct picks are the answer.
-    """
+def sized_ranges(spark: SparkSession, games: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """Every range the halving could visit with its records, and the days of each."""
     nodes = spark.createDataFrame(
         split_tree(date.fromisoformat(start), date.fromisoformat(end)),
         "node long, range_start string, range_end string, depth int",
@@ -127,6 +122,27 @@ def safe_ranges(spark: SparkSession, games: DataFrame, start: str, end: str, cap
         .groupBy("node", "range_start", "range_end", "depth")
         .agg(F.coalesce(F.sum("records"), F.lit(0)).cast("long").alias("records"))
     )
+    return sized, node_days
+
+
+def probed_ranges(spark: SparkSession, games: DataFrame, start: str, end: str, cap: int = RANGE_CAP) -> DataFrame:
+    """The ranges that the halving examines, with their records: all that lie in no larger range within ``cap``."""
+    sized, node_days = sized_ranges(spark, games, start, end)
+    settled = sized.where(F.col("records") <= cap).select("node", F.col("depth").alias("_settled"))
+    first = node_days.join(settled, "node").groupBy("day").agg(F.min("_settled").alias("_first"))
+    firsts = node_days.select("node", "day").join(first, "day").groupBy("node").agg(F.min("_first").alias("_first"))
+    examined = sized.join(firsts, "node", "left").where("_first IS NULL OR depth <= _first")
+    return examined.select("range_start", "range_end", "records")
+
+
+def safe_ranges(spark: SparkSession, games: DataFrame, start: str, end: str, cap: int = RANGE_CAP) -> DataFrame:
+    """Halve ``[start, end]`` until each range holds at most ``cap`` records.
+
+    Empty ranges are dropped; a single day over the cap is kept and flagged
+    ``oversized``.  Each day picks the shallowest range on its split path that
+    is small enough or one day long; the distinct picks are the answer.
+    """
+    sized, node_days = sized_ranges(spark, games, start, end)
     single = F.col("range_start") == F.col("range_end")
     settled = sized.where((F.col("records") <= cap) | single)
     picks = (
