@@ -11,7 +11,7 @@ sending a whole key group to one task:
   rows per group.
 * ``number_within`` and ``previous_within`` range-partition on the full
   (group, order) key, so a hot group is cut into bounded slices; the slices
-  are checkpointed, each is numbered or lagged on its own, and a small
+  are stored, each is numbered or lagged on its own, and a small
   per-slice summary (one row per partition, a proven size bound) carries
   counts and the previous row across slice boundaries.
 """
@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.session import shared_dir
+from shelfspark.session import scratch_path
 
 _PART = "_slice"
 _POS = "_slice_pos"
@@ -61,20 +61,21 @@ def _slices(df: DataFrame, group: Sequence[str], order: Sequence[Column], num_pa
     """Range-partition on (group, order) and tag each row's slice and position.
 
     Range bounds come from a sample, so two executions of the same plan may cut
-    differently.  The tagged rows are therefore checkpointed to the shared
-    folder: every later branch (slice summary and rows) reads the same slices,
+    differently.  The tagged rows are therefore written to the shared
+    folder, by column: every later branch (slice summary and rows) reads the same slices,
     and a lost executor re-reads them instead of re-cutting.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    shared_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
-    return tagged.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "slices")
+    tagged.write.parquet(path)
+    return df.sparkSession.read.schema(tagged.schema).parquet(path)
 
 
 def _local_rank(sliced: DataFrame, group: Sequence[str]) -> Window:

@@ -77,8 +77,8 @@ def planned_pages(spark: SparkSession, root: str, year: int = 2024, cap: int = X
     extra = X.RECORD_SOURCE_COLUMNS if with_records else None
     lo, hi = f"{year}-01-01", f"{year}-12-31"
     games = X.in_range(X.requested_games(read_catalog_feed(spark, root), extra), lo, hi)
-    if with_records:
-        games = games.withColumn("record", X.page_record())
+    games = games.withColumn("record", X.page_record()) if with_records else games
+    games = games.select("game_id", "released_date", *(["record"] if with_records else []))
     # the year's games feed both the range plan and the pages: compute them once
     shared_dir(spark)
     games = games.checkpoint(eager=True)

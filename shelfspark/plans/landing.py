@@ -175,8 +175,12 @@ def gate_report(page_files: DataFrame, year: int) -> tuple[DataFrame, dict[str,
     Returns the report, the five built tables and the records they share.
     """
     envelopes, records = build_year(page_files, year)
-    tables = N.build_tables(records)
-    stats = [tuple(r) for r in year_stats(envelopes, records, tables).collect()]
+    records = records.persist()
+    try:
+        tables = N.build_tables(records)
+        stats = [tuple(r) for r in year_stats(envelopes, records, tables).collect()]
+    finally:
+        records.unpersist()
     report = page_files.sparkSession.createDataFrame(gate_from_stats(stats), "check_name string, target string, failures long")
     return report, tables, records
 
@@ -204,9 +208,12 @@ def read_year_table(spark: SparkSession, out_root: str, name: str, year: int) ->
 def write_processed(spark: SparkSession, root: str, year: int = 2024, out_root: str | None = None) -> DataFrame:
     """Write one year's five built tables under ``<out_root>/<table>/year=<year>`` and count them back."""
     out = out_root or scratch_path(spark, "processed")
-    tables = N.build_tables(year_records(spark, root, year))
-    stamped = {n: (N.stamp_year(df, year) if n in YEAR_STAMPED else df) for n, df in tables.items()}
-    write_year_tables({n: df.drop("year") for n, df in stamped.items()}, out, year)
+    records = year_records(spark, root, year).persist()
+    try:
+        tables = N.build_tables(records)
+        write_year_tables(tables, out, year)
+    finally:
+        records.unpersist()
     frames = [
         read_year_table(spark, out, n, year).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
         for n in tables
