@@ -87,7 +87,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     )
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     placed = (
-        sized.join(known, sized["source"].eqNullSafe(known["source_name"]))
+        sized.join(F.broadcast(known), sized["source"].eqNullSafe(known["source_name"]))
         .withColumns({"draw": draw, "shard": F.pmod(draw, "shards")})
         .drop("source_name", "shards")
     )
