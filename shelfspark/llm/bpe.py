@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ).replace(r"\S", r"\P{White_Space}")
 
 #: Text whose pieces are merged together, and text whose ids are laid out together.
-MERGED_BYTES = 1 << 24
+MERGED_BYTES = 1 << 22
 SLICE = 1 << 20
 
 

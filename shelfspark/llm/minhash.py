@@ -39,7 +39,7 @@ CHUNK = 500
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_PROBES = np.random.default_rng(11).integers(0, REGISTERS, (32 * REGISTERS, REGISTERS))
+_PROBES = np.random.default_rng(11).integers(0, REGISTERS, (32 * REGISTERS, REGISTERS), np.uint8)
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:

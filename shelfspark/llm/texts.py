@@ -49,7 +49,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts or binaries back to back, and the offset of each (one more than rows)."""
-    column = pc.fill_null(column, "" if pa.types.is_string(column.type) else b"")
+    if column.null_count:
+        column = pc.fill_null(column, "" if pa.types.is_string(column.type) else b"")
     column = column.cast(pa.large_string() if pa.types.is_string(column.type) else pa.large_binary())
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
