@@ -1,7 +1,7 @@
 """Token ids in compact files: canonical length-limited Huffman codes in independent blocks.
 
 Ids are counted over the whole corpus, codes of at most 16 bits follow from the
-counts, and documents are written by ascending id in blocks that decode on their own.
+counts, and documents are written by ascending id, each a block that decodes on its own.
 A block notes the bit offset of every ``CHECKPOINT``-th id, so a reader can start there,
 and decodes all stretches side by side with one table lookup an id.
 
@@ -12,6 +12,7 @@ that is lost and run again leaves nothing behind.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,11 +28,10 @@ from shelfspark.sources.tables import read_table
 
 MOST_BITS = 16
 CHECKPOINT = 128
-BLOCK_IDS = 1 << 16
 TEXT_BYTES = 1 << 24
 SLICE = 1 << 20
 #: Encoded words that a worker keeps for later batches.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -69,7 +69,7 @@ class WordEncoder:
         for word, found in zip(
             new, self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False), strict=True
         ):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self.known[word] = array("I", found.ids).tobytes()
         rows = [self.known[word] for word in distinct]
         ids = np.frombuffer(b"".join(rows), np.uint32)
         sizes = np.array([len(row) // 4 for row in rows], np.int64)
@@ -148,29 +148,37 @@ class Codebook:
         firsts = np.cumsum(spans) - spans
         self.codes = np.zeros(len(lengths), np.int64)
         self.codes[order] = firsts >> (MOST_BITS - sizes)
-        #: For every 16 bits that can come next, the id they start with.
+        #: For every 16 bits that can come next, the id they start with and the length of its code.
         self.table = np.zeros(1 << MOST_BITS, np.int64)
-        self.table[: spans.sum()] = np.repeat(order, spans)
-
-    def pack(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The ids' bits, and the bit offset of every ``CHECKPOINT``-th."""
-        sizes = self.lengths[ids]
-        ends = np.cumsum(sizes)
-        begins = ends - sizes
-        bits = self.codes[ids] << (24 - (begins & 7) - sizes)
-        at, n = begins >> 3, (int(ends[-1]) >> 3) + 4
-        packed = sum(np.bincount(at + k, (bits >> (16 - 8 * k)) & 255, n) for k in range(3))
-        return packed.astype(np.uint8).tobytes(), begins[::CHECKPOINT]
-
-    def unpack(self, packed: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
-        data, at = np.frombuffer(packed, np.uint8).astype(np.int64), checkpoints.astype(np.int64)
-        ids = np.zeros((CHECKPOINT, len(at)), np.uint32)
-        for k in range(min(CHECKPOINT, count)):
-            byte = np.minimum(at >> 3, len(data) - 3)  # the last stretch may end early
+        self.table[: spans.sum()] = np.repeat(order << 5 | sizes, spans)
+
+    def pack(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bits of the documents between ``bounds``, each from a new byte on.
+
+        Returns the bytes, the bounds of the documents in them, and the bit that each id
+        starts at within its document.
+        """
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])
+        stops = np.concatenate([[0], np.cumsum((np.diff(ends[bounds]) + 7) >> 3)])
+        within = ends[:-1] - np.repeat(ends[bounds[:-1]], np.diff(bounds))
+        begins = within + np.repeat(stops[:-1] * 8, np.diff(bounds))
+        bits = self.codes[ids] << (48 - (begins & 31) - self.lengths[ids])  # codes share 32-bit words, or span two
+        words = np.bincount(begins >> 5, bits >> 16, (stops[-1] >> 2) + 2).astype(np.int64)
+        over = np.flatnonzero(bits & 0xFFFF)
+        words += np.bincount((begins[over] >> 5) + 1, (bits[over] & 0xFFFF) << 16, len(words)).astype(np.int64)
+        return words.astype(">u4").view(np.uint8)[: stops[-1]], stops, within
+
+    def unpack(self, packed: np.ndarray, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The ids of all stretches, which start at bits ``at`` and hold up to ``CHECKPOINT`` ids each."""
+        data = np.concatenate([packed, np.zeros(3, np.uint8)]).astype(np.int32)
+        ids = np.zeros((len(at), CHECKPOINT), np.uint32)
+        for k in range(int(counts.max(initial=0))):
+            byte = np.minimum(at >> 3, len(packed))  # a stretch that has ended may run on
             window = (data[byte] << 16 | data[byte + 1] << 8 | data[byte + 2]) >> (8 - (at & 7))
-            ids[k] = self.table[window & 0xFFFF]
-            at = at + self.lengths[ids[k]]
-        return ids.T.ravel()[:count]
+            found = self.table[window & 0xFFFF]
+            ids[:, k] = found >> 5
+            at = at + (found & 31)
+        return ids[np.arange(CHECKPOINT) < counts[:, None]]
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
@@ -194,28 +202,36 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").write.parquet(f"{path}/code")
     book = Codebook(lengths)
 
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = 0
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = T.flat(batch.column("ids"))
             ids, offsets = data.view(np.uint32), offsets // 4
-            for i, j in T.slices(offsets, BLOCK_IDS):
-                own = ids[offsets[i] : offsets[j]]
-                packed, checkpoints = book.pack(own)
+            for i, j in T.slices(offsets, SLICE // 4):
+                bounds = offsets[i : j + 1] - offsets[i]
+                packed, stops, begins = book.pack(ids[offsets[i] : offsets[j]], bounds)
+                marked = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))) % CHECKPOINT == 0
+                marks = np.concatenate([[0], np.cumsum(marked)])[bounds].astype(np.int32)
                 columns = [
-                    batch.column("part")[i : i + 1],
-                    pa.array([start]),
-                    pa.array([batch.column("doc")[i:j].to_pylist()], pa.list_(pa.int64())),
-                    pa.array([np.diff(offsets[i : j + 1])], pa.list_(pa.int64())),
-                    pa.array([packed], pa.binary()),
-                    pa.array([checkpoints], pa.list_(pa.int64())),
+                    *batch.select(["doc", "version"]).slice(i, j - i).columns,
+                    pa.array(np.diff(bounds)),
+                    pa.LargeBinaryArray.from_buffers(
+                        pa.large_binary(), j - i, [None, pa.py_buffer(stops), pa.py_buffer(packed)]
+                    ).cast(pa.binary()),
+                    pa.ListArray.from_arrays(marks, begins[marked]),
                 ]
-                start += len(own)
-                yield pa.RecordBatch.from_arrays(columns, ["part", "start", "docs", "sizes", "packed", "checkpoints"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "size", "packed", "checkpoints"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for batch in batches:
+            ends = start + np.cumsum(batch.column("size").to_numpy())
+            yield batch.append_column("start", pa.array(ends - batch.column("size").to_numpy()))
+            start = int(ends[-1]) if len(ends) else start
 
-    schema = "part int, start bigint, docs array<bigint>, sizes array<bigint>, packed binary, checkpoints array<bigint>"
-    ordered = tokens.repartitionByRange(buckets, "doc", "version").sortWithinPartitions("doc", "version")
-    ordered.withColumn("part", F.spark_partition_id()).mapInArrow(block, schema).write.parquet(f"{path}/blocks")
+    schema = "doc bigint, version bigint, size bigint, packed binary, checkpoints array<bigint>"
+    ordered = tokens.mapInArrow(pack, schema).repartitionByRange(buckets, "doc", "version")
+    ordered = ordered.sortWithinPartitions("doc", "version").withColumn("part", F.spark_partition_id())
+    ordered.mapInArrow(place, f"{schema}, part int, start bigint").drop("version").write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -225,24 +241,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     book = Codebook(np.array(spark.read.parquet(f"{path}/code").first()["lengths"]))
     blocks = spark.read.parquet(f"{path}/blocks")
-    ends = blocks.select("part", (F.col("start") + F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("end"))
-    parts = ends.groupBy("part").agg(F.max("end").alias("size"))
-    parts = parts.withColumn("before", F.sum("size").over(Window.orderBy("part")) - F.col("size"))
+    parts = blocks.groupBy("part").agg(F.sum("size").alias("total"))
+    parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, start, docs, sizes, packed, checkpoints in zip(*batch.columns, strict=True):
-                sizes = sizes.values.to_numpy()
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                ids = book.unpack(packed.as_py(), checkpoints.values.to_numpy(), int(bounds[-1]))
-                buffers = [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids.astype("<u4"))]
-                columns = [
-                    pa.array(np.full(len(sizes), part.as_py(), np.int32)),
-                    docs.values,
-                    pa.array(bounds[:-1] + start.as_py()),
-                    pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["part", "doc", "start", "ids"])
+            bounds = np.concatenate([[0], np.cumsum(batch.column("size").to_numpy())])
+            for i, j in T.slices(bounds, SLICE // 4):
+                rows = batch.slice(i, j - i)
+                packed, stops = T.flat(rows.column("packed"))
+                lists, own = rows.column("checkpoints"), bounds[i : j + 1] - bounds[i]
+                marks = lists.value_lengths().to_numpy().astype(np.int64)
+                at = lists.flatten().to_numpy() + np.repeat(stops[:-1] * 8, marks)
+                last = np.cumsum(marks) - 1
+                counts = np.full(len(at), CHECKPOINT)
+                counts[last[marks > 0]] = ((np.diff(own) - 1) % CHECKPOINT + 1)[marks > 0]
+                ids = book.unpack(packed, at, counts).astype("<u4")
+                buffers = [None, pa.py_buffer(own * 4), pa.py_buffer(ids)]
+                ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), j - i, buffers).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("part"), rows.column("doc"), rows.column("start"), ids], ["part", "doc", "start", "ids"]
+                )
 
     decoded = blocks.mapInArrow(decode, "part int, doc bigint, start bigint, ids binary")
     return decoded.join(F.broadcast(parts), "part").select(
