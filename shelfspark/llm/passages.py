@@ -37,6 +37,8 @@ from shelfspark.session import scratch_path
 Resolver = Callable[[list[bytes], np.ndarray, int], list[np.ndarray]]
 
 SLICE = 1 << 18
+#: Text whose runs a task holds and folds at once.
+FOLDED_BYTES = 1 << 23
 #: An anchor with more distinct runs than this is cut finer, ``FINE`` windows a piece.
 FREQUENT = 1000
 FINE = 8
@@ -126,8 +128,12 @@ def runs(docs: DataFrame, window: Window, buckets: int) -> DataFrame:
             name: [column.view(np.int64)] for (name, _), column in zip(RUN + PLACE, columns, strict=True)
         }
 
+    def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for i, j in T.slices(T.flat(batch.column("text"))[1], FOLDED_BYTES):
+            yield batch.slice(i, j - i)
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole)):
             run = _batch_runs(batch, window)
             order, opens = _first_copies(run)
             again = order[~opens]
