@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Bytes per shard, and shards merged at once; sort keys hold 21 bits a place.
+#: Least bytes per shard, and shards merged at once unless they would grow too large.
 SHARD_BYTES = 1 << 17
 SHARDS = 4
+#: Sort keys hold 21 bits for a place in a shard and 8 for the shard.
 MOST_BYTES = 1 << 21
+MOST_SHARDS = 1 << 8
 
 
 def _symbols(data: np.ndarray, shards: np.ndarray) -> tuple[int, np.ndarray]:
@@ -70,8 +72,10 @@ def repeated_blocks(data: np.ndarray, shards: np.ndarray, window: int) -> tuple[
     their next ``window`` bytes.  Shards are read as circles, so the caller keeps
     to windows that end inside its own texts.
     """
-    width, joint = _symbols(data, shards)
     sizes = np.diff(shards)
+    if len(sizes) > MOST_SHARDS or sizes.max() > MOST_BYTES:
+        raise ValueError(f"{len(data)} bytes in {len(sizes)} shards are too many to merge at once")
+    width, joint = _symbols(data, shards)
     places, before = [], []
     for a, b in zip(shards[:-1], shards[1:], strict=True):
         order = _suffix_order(joint[a:b], width, window)
@@ -105,7 +109,7 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray, window: int) -> lis
     ends = np.cumsum(lengths)
     starts = ends - lengths
     data = np.frombuffer(b"".join(texts), np.uint8)
-    size = max(SHARD_BYTES, -(-len(data) // SHARDS))
+    size = min(max(SHARD_BYTES, -(-len(data) // SHARDS)), max(1, MOST_BYTES - int(lengths.max())))
     cuts = np.unique(starts[np.searchsorted(ends, np.arange(0, len(data), size), "right")])
     merged, opens = repeated_blocks(data, np.append(cuts, len(data)), window)
     owner = np.full(len(data), len(texts), np.int64)  # no window of ours starts there

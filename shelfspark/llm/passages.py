@@ -11,8 +11,9 @@ Consecutive windows with one anchor travel together as a *run*.
 2. ``settle``: the entries of an anchor meet.  Identical runs are settled again; the
    earliest of each goes on if the anchor also occurs in a different run.
 3. ``pieces`` and ``compare``: the texts of those runs meet by anchor, and a resolver
-   decides which of their windows occur in an earlier piece.  Runs of a very frequent
-   anchor are cut finer and filed under the content that a few windows share.
+   decides which of their windows occur in an earlier piece.  Runs of a frequent
+   anchor are cut finer and filed under the content that a few windows share, those of
+   a very frequent one under each whole window, so no key holds much different text.
 
 "Earlier" orders by document id, null first, then by start.  Rows with equal id and
 equal text count as one document; rows with equal id and other text are ordered by
@@ -42,6 +43,10 @@ FOLDED_BYTES = 1 << 23
 #: An anchor with more distinct runs than this is cut finer, ``FINE`` windows a piece.
 FREQUENT = 1000
 FINE = 8
+#: An anchor with more distinct runs than this is cut into single windows.
+VERY_FREQUENT = 10_000
+#: Pieces that a task holds and folds at once.
+FOLDED_PIECES = 100_000
 #: Text that a resolver gets at once, unless one anchor has more.
 UNIT_BYTES = 1 << 19
 
@@ -191,17 +196,22 @@ def settle(entries: DataFrame, buckets: int) -> DataFrame:
         bounds = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1], [True]])) if len(anchor) else [0]
         sizes = np.repeat(np.diff(bounds), np.diff(bounds))
         first, sizes = first[sizes > 1], sizes[sizes > 1]
-        yield _places({name: run[name][first] for name in run}, np.zeros(len(first), bool), sizes > FREQUENT)
+        yield _places({name: run[name][first] for name in run}, np.zeros(len(first), bool), _fineness(sizes))
 
-    schema = "doc bigint, version bigint, start bigint, count bigint, offset bigint, anchor bigint, settled boolean, frequent boolean"
+    schema = "doc bigint, version bigint, start bigint, count bigint, offset bigint, anchor bigint, settled boolean, fine int"
     return entries.repartition(buckets, "bucket").mapInArrow(meet, schema)
 
 
-def _places(run: dict[str, np.ndarray], settled: np.ndarray, frequent: np.ndarray | None) -> pa.RecordBatch:
+def _fineness(sizes: np.ndarray) -> np.ndarray:
+    """Windows per piece for anchors of so many distinct runs; 0 leaves a run whole."""
+    return np.where(sizes > VERY_FREQUENT, 1, np.where(sizes > FREQUENT, FINE, 0)).astype(np.int32)
+
+
+def _places(run: dict[str, np.ndarray], settled: np.ndarray, fine: np.ndarray | None) -> pa.RecordBatch:
     columns = {name: run[name] for name in ("doc", "version", "start", "count", "offset")}
     columns["anchor"] = run["anchor"].view(np.int64)
     columns["settled"] = settled
-    columns["frequent"] = np.zeros(len(settled), bool) if frequent is None else frequent
+    columns["fine"] = np.zeros(len(settled), np.int32) if fine is None else fine
     return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
 
@@ -213,7 +223,7 @@ def _reader(text: bytes, words: bool) -> Callable[[int, int], bytes]:
     return lambda i, j: b" ".join(found[i:j])
 
 
-def _fine(start: int, count: int, offset: int, size: int) -> Iterator[tuple[int, int, int, int]]:
+def _fine(start: int, count: int, offset: int, size: int, fine: int) -> Iterator[tuple[int, int, int, int]]:
     """Cut a run at fixed distances from its anchor: first window, windows, and the units all of them share.
 
     The shared units lie at the same place from the anchor in every document, so
@@ -221,10 +231,10 @@ def _fine(start: int, count: int, offset: int, size: int) -> Iterator[tuple[int,
     """
     anchor = start + offset
     while count:
-        step = (anchor - start) // FINE
-        n = min(count, anchor - start - step * FINE + 1)
-        last = anchor - step * FINE
-        yield start, n, last, last - FINE + 1 + size
+        step = (anchor - start) // fine
+        n = min(count, anchor - start - step * fine + 1)
+        last = anchor - step * fine
+        yield start, n, last, last - fine + 1 + size
         start, count = start + n, count - n
 
 
@@ -234,12 +244,13 @@ _SPAN = "doc bigint, version bigint, start bigint, count bigint"
 def pieces(docs: DataFrame, places: DataFrame, window: Window) -> DataFrame:
     """The texts of the runs that go on, filed by anchor or, if that is frequent, by what a few windows share.
 
-    Of equal fine pieces a task sends the earliest; the others come back without text: they are settled.
+    Of the equal fine pieces it holds, a task sends the earliest; the others come back without text: they are settled.
     """
+    columns = ["key", "doc", "version", "start", "count", "piece"]
     own = (
         places.where("NOT settled")
         .groupBy("doc", "version")
-        .agg(F.collect_list(F.struct("start", "count", "offset", "anchor", "frequent")).alias("runs"))
+        .agg(F.collect_list(F.struct("start", "count", "offset", "anchor", "fine")).alias("runs"))
     )
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -248,33 +259,42 @@ def pieces(docs: DataFrame, places: DataFrame, window: Window) -> DataFrame:
             sent: dict[tuple[int, bytes], int] = {}
             frame = frame.sort_values(["doc", "version"])
             for doc, version, text, runs in frame.itertuples(index=False):
+                if len(rows) >= FOLDED_PIECES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, sent = [], {}
                 read = _reader(text.encode(), window.words)
                 for run in sorted(runs, key=lambda run: run["start"]):
                     start, count = run["start"], run["count"]
-                    if not run["frequent"]:
+                    if not run["fine"]:
                         piece = read(start, start + count - 1 + window.size)
                         rows.append((run["anchor"], doc, version, start, count, piece))
                         continue
-                    for first, n, a, b in _fine(start, count, run["offset"], window.size):
+                    for first, n, a, b in _fine(start, count, run["offset"], window.size, run["fine"]):
                         key = xxhash.xxh3_64_intdigest(read(a, b)) - (1 << 63)
                         piece = read(first, first + n - 1 + window.size)
                         if sent.setdefault((key, piece), len(rows)) < len(rows):
                             key, piece = version, None
                         rows.append((key, doc, version, first, n, piece))
-            yield pd.DataFrame(rows, columns=["key", "doc", "version", "start", "count", "piece"])
+            yield pd.DataFrame(rows, columns=columns)
 
     joined = docs.join(own, ["doc", "version"]).select("doc", "version", "text", "runs")
     return joined.mapInPandas(cut, f"key bigint, {_SPAN}, piece binary")
 
 
 def compare(found: DataFrame, window: Window, resolver: Resolver, buckets: int) -> DataFrame:
-    """Windows of the pieces that an earlier piece holds as well."""
+    """Windows of the pieces that an earlier piece holds as well.
+
+    Equal pieces of different tasks are folded first, so the resolver gets each text of a key once.
+    """
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.concat([pd.DataFrame(columns=["key", "doc", "version", "start", "count", "piece"]), *frames])
         settled = frame["piece"].isna()
         yield frame.loc[settled, ["doc", "version", "start", "count"]]
         frame = frame[~settled].sort_values(["key", "doc", "version", "start"])
+        again = frame.duplicated(["key", "piece"])
+        yield frame.loc[again, ["doc", "version", "start", "count"]]
+        frame = frame[~again]
         frame = frame[frame.duplicated("key", keep=False)]
         key = frame["key"].to_numpy()
         sizes = np.concatenate([[0], np.cumsum(frame["piece"].str.len().to_numpy(np.int64))])

@@ -92,3 +92,26 @@ def test_resolvers_agree_with_a_set_of_seen_windows(monkeypatch, resolver):
             windows = [tuple(part[k : k + size]) for k in range(counts[i])]
             want.append([first.setdefault(window, i) < i for window in windows])
         assert [list(x) for x in resolver(texts, counts, size)] == want
+
+
+def one_passage_in_many_texts():
+    """Over 8 MiB of texts that start alike, and how many of its bytes each shares with an earlier one."""
+    draw = random.Random(3)
+    passage = "".join(draw.choices("abcdefgh ", k=100))
+    texts, seen, shared = [], set(), []
+    for _ in range(90_000):
+        text = passage + "".join(draw.choices("klmnopqrstuvwxyz", k=20))
+        starts = [text[100:end] for end in range(100, 121)]
+        shared.append(max((100 + len(start) for start in starts if start in seen), default=0))
+        seen.update(starts)
+        texts.append(text)
+    return texts, shared
+
+
+def test_one_passage_in_very_many_texts(spark):
+    texts, shared = one_passage_in_many_texts()
+    again = bwt.repeated_windows([text.encode() for text in texts], np.full(len(texts), 21), 100)
+    assert [int(x.sum()) for x in again] == [max(0, n - 99) for n in shared]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    got = {row["doc_id"]: row["n_removed"] for row in remove_repeated_bytes(frame).select("doc_id", "n_removed").collect()}
+    assert got == dict(enumerate(shared))
