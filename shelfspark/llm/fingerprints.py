@@ -1,7 +1,7 @@
 """Fingerprints of documents that add up over their paragraphs.
 
-A fingerprint is a vector of 16-bit lanes.  Each paragraph is hashed to such a vector,
-and a document's is their sum modulo 2**16, so the order of paragraphs does not
+A fingerprint is a vector of 32-bit lanes.  Each paragraph is hashed to such a vector,
+and a document's is their sum modulo 2**32, so the order of paragraphs does not
 matter, and inserting or deleting one adds or subtracts its vector.  The first lanes
 hold the paragraph's hash and tell whether two documents have the same paragraphs.
 The others count its shingles with random signs: distances between sums estimate how
@@ -22,7 +22,7 @@ from shelfspark.llm import texts as T
 from shelfspark.llm.passages import NO_ID
 from shelfspark.sources.tables import read_table
 
-EXACT_LANES = 16
+EXACT_LANES = 8
 SHARED_LANES = 128
 SHINGLE_WORDS = 3
 
@@ -30,7 +30,7 @@ SHINGLE_WORDS = 3
 def fingerprints(column: pa.Array) -> np.ndarray:
     """One row of lanes per text.  Paragraphs end at line feeds; a null or empty text has none."""
     data, offsets = T.flat(column)
-    found = np.zeros((len(column), EXACT_LANES + SHARED_LANES), np.uint16)
+    found = np.zeros((len(column), EXACT_LANES + SHARED_LANES), np.uint32)
     for i, j in T.slices(offsets, 1 << 18):
         part, own = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if not len(part):
@@ -43,9 +43,9 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         ends -= (ends > begins) & (part[ends - 1] == 0x0A) & ~np.isin(ends, own)
         hasher = T.Hasher(T.BYTE_VALUES[part])
         whole = hasher.spans(begins, ends)
-        exact = np.stack([T.mix(whole + np.uint64(k * T.BASE & T.MASK)) for k in range(1, EXACT_LANES // 4 + 1)], 1)
+        exact = np.stack([T.mix(whole + np.uint64(k * T.BASE & T.MASK)) for k in range(1, EXACT_LANES // 2 + 1)], 1)
         firsts = np.searchsorted(owner, filled)
-        found[i + filled, :EXACT_LANES] = np.add.reduceat(exact.view(np.uint16).reshape(len(exact), -1), firsts, axis=0)
+        found[i + filled, :EXACT_LANES] = np.add.reduceat(exact.view(np.uint32).reshape(len(exact), -1), firsts, axis=0)
 
         starts, stops, _ = T.word_spans(part, own)
         paragraph = np.searchsorted(begins, starts, "right")
@@ -56,13 +56,13 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         lane = document * SHARED_LANES + (shingles % np.uint64(SHARED_LANES)).astype(np.int64)
         sign = (shingles >> np.uint64(63)).astype(np.float64) * 2 - 1
         sums = np.bincount(lane, sign, (j - i) * SHARED_LANES).astype(np.int64)
-        found[i:j, EXACT_LANES:] = sums.astype(np.uint16).reshape(j - i, SHARED_LANES)
+        found[i:j, EXACT_LANES:] = sums.astype(np.uint32).reshape(j - i, SHARED_LANES)
     return found
 
 
 def likeness(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Estimated share of text that rows of fingerprints have in common: 1 for equal ones, 0 for unrelated ones."""
-    a, b = (x[:, EXACT_LANES:].view(np.int16).astype(np.float64) for x in (one, two))
+    a, b = (x[:, EXACT_LANES:].view(np.int32).astype(np.float64) for x in (one, two))
     apart, both = ((a - b) ** 2).sum(1), (a**2).sum(1) + (b**2).sum(1)
     equal = (one == two).all(1)
     return np.where(equal, 1.0, np.clip(1 - apart / np.maximum(both, 1), 0, 1) * (both > 0))

@@ -87,6 +87,12 @@ def test_fingerprints_add_up_and_measure_shared_text(spark):
     assert np.mean([row["near_edited"] for row in found]) > 0.35 > np.mean([row["near_next"] for row in found])
 
 
+def test_likeness_of_very_repetitive_texts():
+    text = "same " * 40_000
+    one, two = fingerprints.fingerprints(pa.array([text, text[: len(text) // 2] + " ".join(map(str, range(20_000)))]))
+    assert fingerprints.likeness(one[None], two[None])[0] > 0.7
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients():
     draw = np.random.default_rng(5)
     for _ in range(50):
