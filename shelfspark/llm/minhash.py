@@ -34,6 +34,8 @@ MANTISSA_BITS = 10
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
 #: A pair is verified unless its estimate lies this far below the threshold, five standard deviations.
 SLACK = 0.13
+#: Sets smaller than this fill too few buckets for an estimate: the full sets decide at once.
+FEW = 20
 #: Documents compared with one leader in one group of rows.
 CHUNK = 500
 
@@ -91,6 +93,12 @@ def jaccard_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(1) - COLLISION) / (1 - COLLISION)
 
 
+def plausible(estimate: np.ndarray, one: np.ndarray, two: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs the full sets have to decide, from the estimate and the sizes of both sets."""
+    small, large = np.minimum(one, two), np.maximum(one, two)
+    return (estimate >= percent / 100 - SLACK) | ((small < FEW) & (100 * small >= percent * large))
+
+
 def bands(sketches: np.ndarray) -> np.ndarray:
     """A key for each band of registers of each sketch."""
     parts = T.mix(sketches[:, : BANDS * BAND].astype(np.uint64) + np.uint64(1)).reshape(-1, BANDS, BAND)
@@ -128,10 +136,12 @@ def likely(pairs: DataFrame, folded: DataFrame, percent: int) -> DataFrame:
             one, two = (
                 np.frombuffer(b"".join(frame[c]), np.uint16).reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b")
             )
-            yield frame.loc[jaccard_estimate(one, two) >= percent / 100 - SLACK, ["a", "b"]]
+            sizes = frame["size_a"].to_numpy(), frame["size_b"].to_numpy()
+            yield frame.loc[plausible(jaccard_estimate(one, two), *sizes, percent), ["a", "b"]]
 
     for end in ("a", "b"):
-        pairs = pairs.join(folded.select(F.col("doc").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+        own = folded.select(F.col("doc").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "sketch")))
+        pairs = pairs.join(own, end)
     return pairs.mapInPandas(estimate, "a bigint, b bigint")
 
 
@@ -200,16 +210,18 @@ class _Met:
         self.words, self.percent = words, percent
         self.docs: list[int] = []
         self.components: list[int] = []
+        self.sizes: list[int] = []
         self.texts: list[str | None] = []
         self.sets: dict[int, np.ndarray] = {}
         self.sketches = np.empty((CHUNK, REGISTERS), np.uint16)
 
-    def add(self, doc: int, component: int, text: str | None, sketch: np.ndarray) -> None:
+    def add(self, doc: int, component: int, size: int, text: str | None, sketch: np.ndarray) -> None:
         if len(self.docs) == len(self.sketches):
             self.sketches = np.concatenate([self.sketches, np.empty_like(self.sketches)])
         self.sketches[len(self.docs)] = sketch
         self.docs.append(doc)
         self.components.append(component)
+        self.sizes.append(size)
         self.texts.append(text)
 
     def shingles(self, k: int) -> np.ndarray:
@@ -217,13 +229,14 @@ class _Met:
             self.sets[k] = next(shingle_sets(pa.array([self.texts[k]], pa.string()), self.words))
         return self.sets[k]
 
-    def links(self, component: int, text: str | None, sketch: np.ndarray) -> list[int]:
+    def links(self, component: int, size: int, text: str | None, sketch: np.ndarray) -> list[int]:
         """One similar document of each other group, the likeliest tried first."""
         others = np.flatnonzero(np.array(self.components) != component)
         estimate = jaccard_estimate(self.sketches[others], sketch)
+        likely = plausible(estimate, np.array(self.sizes)[others], np.int64(size), self.percent)
         order = np.argsort(-estimate, kind="stable")
         found, own = {}, None
-        for k in others[order[estimate[order] >= self.percent / 100 - SLACK]].tolist():
+        for k in others[order[likely[order]]].tolist():
             if self.components[k] not in found:
                 own = next(shingle_sets(pa.array([text], pa.string()), self.words)) if own is None else own
                 if similar(own, self.shingles(k), self.percent):
@@ -248,15 +261,15 @@ def _across(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         here, met = None, _Met(words, percent)
         for batch in batches:
             sketches = np.frombuffer(T.flat(batch.column("sketch"))[0], np.uint16).reshape(-1, REGISTERS)
-            columns = (batch.column(k).to_pylist() for k in ("center", "chunk", "own", "doc", "component", "text"))
+            columns = (batch.column(k).to_pylist() for k in ("center", "chunk", "own", "doc", "component", "size", "text"))
             found = []
-            for center, chunk, own, doc, component, text, sketch in zip(*columns, sketches, strict=True):
+            for center, chunk, own, doc, component, size, text, sketch in zip(*columns, sketches, strict=True):
                 if here != (center, chunk):
                     here, met = (center, chunk), _Met(words, percent)
                 if met.docs:
-                    found += [(doc, other) for other in met.links(component, text, sketch)]
+                    found += [(doc, other) for other in met.links(component, size, text, sketch)]
                 if own == chunk:  # the chunk's own rows come first, the others only visit
-                    met.add(doc, component, text, sketch)
+                    met.add(doc, component, size, text, sketch)
             one, two = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["a", "b"])
 
@@ -282,7 +295,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     folded = sets.join(firsts.select(F.col("first").alias("doc"), "one", "two", "size"), ["doc", "one", "two", "size"])
 
     met = stored(meetings(folded), "meetings")
-    suspects = met.select("doc").distinct().join(folded.select("doc", "sketch"), "doc").join(texts, "doc")
+    suspects = met.select("doc").distinct().join(folded.select("doc", "size", "sketch"), "doc").join(texts, "doc")
     suspects = stored(suspects, "suspects")
     starred = met.where("doc <> center").selectExpr("center AS a", "doc AS b")
     likely_pairs = likely(starred, suspects, percent)

@@ -67,6 +67,16 @@ def test_near_duplicates(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_short_near_duplicates_whose_registers_differ_much(spark):
+    """Four of five shingles are shared, but they fill few buckets."""
+    texts = []
+    for k in (10366, 14026, 21673):
+        words = [f"{letter}{k}" for letter in "abcdef"]
+        texts += [" ".join(words), " ".join(words[:5])]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4}
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(6)
     rows = draw.standard_normal((60, 12))
