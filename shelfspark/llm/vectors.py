@@ -117,28 +117,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x))
     good = vectors.where(finite & (length > 0) & F.col("vec_id").isNotNull())
-    usual = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    good = good.where(F.size("embedding") == (usual["n"] if usual else 0))
     return good.groupBy("embedding").agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("weight"))
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
-    """Link vectors whose cosine is at least ``cosine`` and group what links connect.
-
-    ``vectors`` has ``vec_id`` and ``embedding``.  Returns per row ``vec_id``,
-    ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
-    reachable) and ``kept`` (whether that is its own).  A vector that is null, zero,
-    of another length than most, or holds a null or non-finite component links with
-    nothing, and neither does a row without an id.  Of different vectors under one id
-    each has its own links, and they share a group.
-    """
-    spark = vectors.sparkSession
-    vectors = vectors.select("vec_id", "embedding")
-    distinct = stored(_usable(vectors), "vectors")
-    count = distinct.count()
-    none = vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"))
-    if not count:
-        return none.withColumn("kept", F.lit(True))
+def _linked(distinct: DataFrame, count: int, cosine: float) -> DataFrame:
+    """Links among ``count`` distinct vectors of one length: pairs ``a``, ``b`` that connect them, and ``links`` per ``a``."""
     part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= (1 << 30) * min(1.0, SAMPLE / count)
     sample = distinct.where(part | (F.lit(count) < SAMPLE)).select("embedding").toArrow()["embedding"].combine_chunks()
     if not len(sample):
@@ -158,13 +141,14 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                             [cell, pa.array(np.full(len(cell), filed)), *taken.columns], ["cell", "filed", *batch.schema.names]
                         )
 
-    schema = "cell bigint, filed boolean, embedding array<float>, id bigint, weight bigint"
-    dealt = distinct.select(F.col("embedding").cast("array<float>"), "id", "weight").mapInArrow(deal, schema)
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    schema = f"cell bigint, filed boolean, embedding {kind}, id bigint, weight bigint"
+    dealt = distinct.select("embedding", "id", "weight").mapInArrow(deal, schema)
     dealt = stored(dealt, "cells")
     sizes = dealt.where("filed").groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     every = F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)
     chunk = F.explode(F.when(F.col("filed"), F.array(F.pmod(F.xxhash64("id"), "chunks"))).otherwise(every))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = dealt.join(sizes, "cell").select("cell", chunk.alias("chunk"), "filed", "id", "weight", "embedding")
     dealt = dealt.repartition(buckets, "cell", "chunk").sortWithinPartitions("cell", "chunk", F.desc("filed"))
 
@@ -189,12 +173,32 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                         rows = _columns(pa.Table.from_batches([batch.slice(i, min(b - i, SEARCHED_BY))]))
                         yield from _links(spaces, cell % BLOCKS, rows, filed[0])
 
-    found = stored(dealt.mapInArrow(search, "a bigint, b bigint, links bigint"), "links")
-    links = found.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "id")
+    return stored(dealt.mapInArrow(search, "a bigint, b bigint, links bigint"), "links")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
+    """Link vectors whose cosine is at least ``cosine`` and group what links connect.
+
+    ``vectors`` has ``vec_id`` and ``embedding``.  Returns per row ``vec_id``,
+    ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
+    reachable) and ``kept`` (whether that is its own).  Only vectors of one length
+    link.  A vector that is null, zero, or holds a null or non-finite component links
+    with nothing, and neither does a row without an id.  Of different vectors under one id
+    each has its own links, and they share a group.
+    """
+    vectors = vectors.select("vec_id", "embedding")
+    distinct = stored(_usable(vectors), "vectors")
+    length = F.size("embedding").alias("length")
+    found = vectors.sparkSession.createDataFrame([], "a bigint, b bigint, links bigint, length int")
+    for n, count in distinct.groupBy(length).count().where("count > 1").collect():
+        linked = _linked(distinct.where(F.size("embedding") == n), count, cosine)
+        found = found.unionByName(linked.withColumn("length", F.lit(n)))
+    links = found.groupBy("a", "length").agg(F.sum("links").alias("links")).withColumnRenamed("a", "id")
     rows = vectors.join(distinct, "embedding").select("vec_id", "id", "weight", "embedding")
     copies = rows.selectExpr("vec_id AS a", "id AS b").where("a <> b").distinct()
     groups = components(found.where("b IS NOT NULL").select("a", "b").unionByName(copies))
-    counted = distinct.join(links, "id", "left").selectExpr("embedding", "weight - 1 + coalesce(links, 0) AS n_links")
+    counted = distinct.withColumn("length", length).join(links, ["id", "length"], "left")
+    counted = counted.selectExpr("embedding", "weight - 1 + coalesce(links, 0) AS n_links")
     component = F.coalesce("component", F.col("vec_id").cast("long"))
     return (
         vectors.join(counted, "embedding", "left")

@@ -96,3 +96,14 @@ def test_near_vectors(spark):
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == want
     assert near_vectors(frame.limit(0)).count() == 0
     assert near_vectors(frame.where("vec_id >= 1000")).count() == len(bad)
+
+
+def test_near_vectors_of_several_lengths_and_in_double_precision(spark):
+    rows = [[1.0, 0.0, 0.0]] * 2 + [[1.0, 0.01, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [0.0, 1.0], [3.0], [4.0]]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame).collect()}
+    assert got == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (1, 7), 8: (1, 7)}
+    close = [(0, [1.0, 0.0]), (1, [1.0, 1e-5])]  # a cosine of 1 - 5e-11
+    frame = spark.createDataFrame(close, "vec_id long, embedding array<double>")
+    assert [r["n_links"] for r in near_vectors(frame, 1 - 4e-11).collect()] == [0, 0]
+    assert [r["n_links"] for r in near_vectors(frame, 1 - 6e-11).collect()] == [1, 1]
