@@ -12,7 +12,6 @@ that is lost and run again leaves nothing behind.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,10 +27,13 @@ from shelfspark.sources.tables import read_table
 
 MOST_BITS = 16
 CHECKPOINT = 128
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 22
 SLICE = 1 << 20
-#: Encoded words that a worker keeps for later batches.
-KEPT_WORDS = 600_000
+#: Bytes of words and of their ids that a worker keeps for later texts; each of the two objects takes some 50 more.
+KEPT_BYTES = 3 << 23
+#: Words that are encoded as one text, and texts given to the tokenizer at once.
+JOINED = 64
+ENCODED = 200
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -49,6 +51,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.kept = 0
+        self.mark = self._ids([" | "])[0]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(text.ids, np.uint32) for text in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words: many in one text with a bar after each, unless a word holds a bar itself."""
+        plain = [word for word in words if b"|" not in word]
+        alone = [word for word in words if b"|" in word]
+        groups = [plain[i : i + JOINED] for i in range(0, len(plain), JOINED)]
+        for i in range(0, len(groups), ENCODED):
+            some = groups[i : i + ENCODED]
+            for group, ids in zip(some, self._ids([(b" | ".join(group) + b" |").decode() for group in some]), strict=True):
+                ends = np.flatnonzero(ids == self.mark[0]) * 4
+                if len(ends) != len(group):
+                    alone += group
+                    continue
+                packed = ids.tobytes()
+                starts = [0, *(ends[:-1] + 4).tolist()]
+                self.known.update(zip(group, (packed[a:b] for a, b in zip(starts, ends.tolist(), strict=True)), strict=True))
+        for i in range(0, len(alone), ENCODED):
+            some = alone[i : i + ENCODED]
+            self.known.update(zip(some, (ids.tobytes() for ids in self._ids([w.decode() for w in some])), strict=True))
+        self.kept += sum(len(word) + len(self.known[word]) for word in words)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For slices ``i`` to ``j`` of the texts: their ids back to back, each text's followed by ``end``."""
@@ -63,13 +91,9 @@ class WordEncoder:
             pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         ).dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = [word for word in distinct if word not in self.known]
-        for word, found in zip(
-            new, self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False), strict=True
-        ):
-            self.known[word] = array("I", found.ids).tobytes()
+        if self.kept > KEPT_BYTES:
+            self.known, self.kept = {}, 0
+        self._learn([word for word in distinct if word not in self.known])
         rows = [self.known[word] for word in distinct]
         ids = np.frombuffer(b"".join(rows), np.uint32)
         sizes = np.array([len(row) // 4 for row in rows], np.int64)
