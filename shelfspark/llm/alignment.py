@@ -14,6 +14,7 @@ shuffled as pairs.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,9 +28,10 @@ from shelfspark.llm import texts as T
 from shelfspark.llm.components import stored
 from shelfspark.sources.tables import read_table
 
-#: Text whose distinct units are encoded together, and units given to a tokenizer at once.
+#: Text whose distinct units are encoded together, units that are joined, and joined strings given to a tokenizer at once.
 SLICE = 1 << 21
-ENCODED = 5000
+JOINED = 64
+ENCODED = 200
 #: Pairs whose counts are sent to every task, about 16 bytes each; the counts of rarer ones are joined.
 KEPT_PAIRS = 1 << 20
 #: Last bytes but one of white space outside ASCII.
@@ -64,6 +66,10 @@ class TokenizerPair:
         two = [self._piece(k) for k in range(self.second.get_piece_size())]
         self.bytes = [pa.array(tokens, pa.large_binary()) for tokens in (one, two)]
         self.sizes = [np.array([len(token) for token in tokens], np.int64) for tokens in (one, two)]
+        for data, offsets in map(T.flat, self.bytes):
+            blanks = np.flatnonzero((data[1:] == 0x20) & _printable(data)[:-1]) + 1
+            if not np.isin(blanks, offsets).all():
+                raise ValueError("a vocabulary has tokens with a blank after a printable character")
         ids = {token: k for k, token in reversed(list(enumerate(two))) if token and not self.second.is_byte(k)}
         #: For every id of the first tokenizer the second's id of the same bytes, or -1.
         self.same = np.array([ids.get(token, -1) for token in one], np.int64)
@@ -78,22 +84,49 @@ class TokenizerPair:
         return b"" if self.second.is_control(k) or self.second.is_unknown(k) else piece.replace("▁", " ").encode()
 
     def encode(self, units: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of the units by each tokenizer and the bounds of each unit; no ids where the bytes differ from the unit's."""
-        ids: list[list[list[int]]] = [[], []]
-        for k in range(0, len(units), ENCODED):
-            some = [unit.decode() for unit in units[k : k + ENCODED].to_pylist()]
-            ids[0] += [found.ids for found in self.first.encode_batch_fast(some, add_special_tokens=False)]
-            ids[1] += [
-                found or [self.blank] for found in self.second.encode([unit[1:] for unit in some], num_threads=1)
-            ]
-        rows = []
-        good = np.ones(len(units), bool)
-        for found, sizes, tokens in zip(ids, self.sizes, self.bytes, strict=True):
-            flat = np.fromiter((k for row in found for k in row), np.int64)
-            bounds = np.concatenate([[0], np.cumsum([len(row) for row in found])]).astype(np.int64)
-            good &= self._spells(units, flat, bounds, sizes, tokens)
-            rows.append((flat, bounds))
-        return [_rows(flat, bounds, good) for flat, bounds in rows]
+        """Ids of the units by each tokenizer and the bounds of each unit; no ids where the bytes differ from the unit's.
+
+        Units are encoded joined, as many as a text could hold in a row; where that spells other bytes, one by one.
+        """
+        data, offsets = T.flat(units)
+        opens = np.concatenate([[True], ~_printable(data)[offsets[1:-1] - 1]])[: len(units)]
+        opens[::JOINED] = True
+        firsts = np.append(np.flatnonzero(opens), len(units))
+        sides, good = self._tokens(_binary(data, offsets[firsts]))
+        good = np.repeat(good, np.diff(firsts))
+        ends = np.cumsum(np.diff(offsets) * good)
+        bounds = [np.searchsorted(np.cumsum(sizes[ids]), ends, "right") for sizes, (ids, _) in zip(self.sizes, sides, strict=True)]
+        sides = [(ids, np.concatenate([[0], own])) for (ids, _), own in zip(sides, bounds, strict=True)]
+        alone = np.flatnonzero(~good)
+        if not len(alone):
+            return sides
+        order = np.argsort(np.concatenate([np.flatnonzero(good), alone]), kind="stable")
+        singles, _ = self._tokens(units.take(pa.array(alone)))
+        merged = []
+        for (ids, own), (more, others) in zip(sides, singles, strict=True):
+            sizes = np.concatenate([np.diff(own)[good], np.diff(others)])
+            starts = (np.cumsum(sizes) - sizes)[order]
+            ends = np.concatenate([[0], np.cumsum(sizes[order])])
+            place = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes[order])
+            merged.append((np.concatenate([ids, more])[place], ends))
+        return merged
+
+    def _tokens(self, strings: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+        """Ids and bounds of strings that start with a blank, by each tokenizer, and which strings both spell."""
+        ids, ends = [array("q"), array("q")], [array("q", [0]), array("q", [0])]
+        for k in range(0, len(strings), ENCODED):
+            some = strings[k : k + ENCODED].cast(pa.large_string()).to_pylist()
+            one = (found.ids for found in self.first.encode_batch_fast(some, add_special_tokens=False))
+            two = (found or [self.blank] for found in self.second.encode([text[1:] for text in some], num_threads=1))
+            for flat, bounds, rows in zip(ids, ends, (one, two), strict=True):
+                for row in rows:
+                    flat.extend(row)
+                    bounds.append(len(flat))
+        sides = [(np.array(flat, np.int64), np.array(bounds)) for flat, bounds in zip(ids, ends, strict=True)]
+        good = np.ones(len(strings), bool)
+        for side, sizes, tokens in zip(sides, self.sizes, self.bytes, strict=True):
+            good &= self._spells(strings, *side, sizes, tokens)
+        return [_rows(*side, good) for side in sides], good
 
     @staticmethod
     def _spells(units: pa.Array, ids: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, tokens: pa.Array) -> np.ndarray:
@@ -126,7 +159,8 @@ class Alignment:
     def __init__(self, pair: TokenizerPair, one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.ndarray]):
         self.pair, self.one, self.two = pair, one, two
         self.ends = [np.cumsum(sizes[ids]) for sizes, (ids, _) in zip(pair.sizes, (one, two), strict=True)]
-        every = np.union1d(*self.ends)  # two tokens overlap in one stretch between neighbouring ends
+        every = np.sort(np.concatenate(self.ends), kind="stable")  # merges the two sorted runs
+        every = every[np.diff(every, prepend=0) > 0]  # two tokens overlap in one stretch between neighbouring ends
         at = [np.searchsorted(ends, every) for ends in self.ends]
         shared = (self.ends[0][at[0]] == every) & (self.ends[1][at[1]] == every)
         a, b = one[0][at[0]], two[0][at[1]]
@@ -151,7 +185,7 @@ class Alignment:
         upto = [np.searchsorted(ends, self.cuts, "right") for ends in self.ends]  # tokens up to the end of each group
         group = [np.searchsorted(self.cuts, ends) for ends in self.ends]
         place = np.empty(sum(map(len, self.ends)), np.int64)
-        last = [np.isin(ends, self.cuts, assume_unique=True) for ends in self.ends]
+        last = [self.cuts[k] == ends for k, ends in zip(group, self.ends, strict=True)]
         place[np.arange(len(self.ends[0])) + np.concatenate([[0], upto[1]])[group[0]]] = 2 * self.one[0] + last[0]
         offset = 2 * len(self.pair.sizes[0])
         place[np.arange(len(self.ends[1])) + upto[0][group[1]]] = offset + 2 * self.two[0] + last[1]
@@ -166,20 +200,24 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
+def _printable(data: np.ndarray) -> np.ndarray:
+    """Whether each byte ends a character that is surely no white space."""
+    found = (data > 0x20) & (data < 0x7F)
+    found[1:] |= (data[1:] >= 0x80) & ~_WIDE_BLANK[data[:-1]]
+    return found
+
+
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The units of texts, and the index of each text's first one."""
     cut = np.zeros(len(data) + 1, bool)
-    before = data[:-1]
-    printable = (before > 0x20) & (before < 0x7F)
-    printable[1:] |= (before[1:] >= 0x80) & ~_WIDE_BLANK[before[:-1]]
-    cut[1:-1] = (data[1:] == 0x20) & printable
+    cut[1:-1] = (data[1:] == 0x20) & _printable(data[:-1])
     cut[offsets] = True
     bounds = np.flatnonzero(cut) if len(data) else np.zeros(1, np.int64)
     return _binary(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
 
 
-_SIDE = "{0} array<int>, {0}_bounds array<int>"
-_SLICE = f"docs array<bigint>, firsts array<int>, units array<int>, {_SIDE.format('one')}, {_SIDE.format('two')}"
+#: Columns of a slice that hold 32-bit integers back to back.
+_PACKED = ["firsts", "units", "one", "one_bounds", "two", "two_bounds"]
 
 
 def encode_slices(docs: DataFrame, definition, model) -> DataFrame:
@@ -198,22 +236,20 @@ def encode_slices(docs: DataFrame, definition, model) -> DataFrame:
                 codes = units.indices.to_numpy()
                 bad = np.concatenate([[0], np.cumsum(np.diff(one[1])[codes] == 0)])
                 codes, firsts = _rows(codes, firsts, np.diff(bad[firsts]) == 0)
-                columns = [batch.column("doc_id")[i:j], *(pa.array(c, pa.int32()) for c in (firsts, codes, *one, *two))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays([0, len(column)], column) for column in columns],
-                    ["docs", "firsts", "units", "one", "one_bounds", "two", "two_bounds"],
-                )
+                docs = pa.ListArray.from_arrays([0, j - i], batch.column("doc_id")[i:j])
+                packed = [pa.array([numbers.astype(np.int32).tobytes()]) for numbers in (firsts, codes, *one, *two)]
+                yield pa.RecordBatch.from_arrays([docs, *packed], ["docs", *_PACKED])
 
     blank = F.when(F.col("text") != "", F.concat(F.lit(" "), "text"))
-    return docs.select(F.col("doc_id").cast("long"), blank.alias("text")).mapInArrow(encode, _SLICE)
+    schema = "docs array<bigint>, " + ", ".join(f"{name} binary" for name in _PACKED)
+    return docs.select(F.col("doc_id").cast("long"), blank.alias("text")).mapInArrow(encode, schema)
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], pair: TokenizerPair) -> Iterator[tuple[pa.RecordBatch, Alignment, np.ndarray, np.ndarray]]:
     """Each stored slice with its alignment, the units of its texts, and the bounds of these."""
     for batch in batches:
         for k in range(batch.num_rows):
-            row = {name: batch.column(name)[k].values for name in batch.schema.names if name != "slice"}
-            own = {name: row[name].to_numpy(zero_copy_only=False).astype(np.int64) for name in row if name != "docs"}
+            own = {name: np.frombuffer(batch.column(name)[k].as_buffer(), np.int32).astype(np.int64) for name in _PACKED}
             both = [(own[side], own[f"{side}_bounds"]) for side in ("one", "two")]
             yield batch.slice(k, 1), Alignment(pair, *both), own["units"], own["firsts"]
 
@@ -228,17 +264,18 @@ def count_links(slices: DataFrame, definition, model) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(definition.value, model.value)
-        plain, others = np.zeros(len(pair.same), np.int64), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        plain, others, held = np.zeros(len(pair.same), np.int64), [], 0
         for _, found, units, _ in _aligned(batches, pair):
             times = np.bincount(units, minlength=len(found.groups))[found.unit]
             own = found.links[found.plain] >> 32
             plain += np.bincount(own, times[found.plain], len(plain)).astype(np.int64)
-            more = found.links[~found.plain], times[~found.plain]
-            others = _summed(*(np.concatenate(columns) for columns in zip(others, more, strict=True)))
-            if len(others[0]) > KEPT_PAIRS:
-                yield _counted(*others, False)
-                others = (others[0][:0], others[1][:0])
-        yield _counted(*others, False)
+            others.append(_summed(found.links[~found.plain], times[~found.plain]))
+            held += len(others[-1][0])
+            if held > KEPT_PAIRS:
+                yield _counted(*_summed(*map(np.concatenate, zip(*others, strict=True))), False)
+                others, held = [], 0
+        if others:
+            yield _counted(*_summed(*map(np.concatenate, zip(*others, strict=True))), False)
         used = np.flatnonzero(plain)
         yield _counted(used << 32 | pair.same[used], plain[used], True)
 
@@ -276,7 +313,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, kept_pairs: in
 
     A text has no tokens, zeros and empty ``groups`` if it is null or empty, or if the tokens of
     either tokenizer don't spell it, as when a model rewrites characters.  Special tokens in a text are
-    ordinary text.  Repeated rows and ids give a row each and count each time.  An empty table gives
+    ordinary text.  A vocabulary is refused if it has tokens with a blank after a printable character.  Repeated rows and ids give a row each and count each time.  An empty table gives
     an empty one.  ``kept_pairs`` bounds the counts that are sent to every task.
     """
     context = docs.sparkSession.sparkContext
