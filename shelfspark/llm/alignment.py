@@ -29,7 +29,7 @@ from shelfspark.llm.components import stored
 from shelfspark.sources.tables import read_table
 
 #: Text whose distinct units are encoded together, units that are joined, and joined strings given to a tokenizer at once.
-SLICE = 1 << 21
+SLICE = 1 << 20
 JOINED = 64
 ENCODED = 200
 #: Pairs whose counts are sent to every task, about 16 bytes each; the counts of rarer ones are joined.

@@ -38,6 +38,8 @@ from shelfspark.session import scratch_path
 Resolver = Callable[[list[bytes], np.ndarray, int], list[np.ndarray]]
 
 SLICE = 1 << 18
+#: Buckets of anchors for each partition; one bucket is held at a time.
+FINER = 8
 #: Text whose runs a task holds and folds at once.
 FOLDED_BYTES = 1 << 23
 #: An anchor with more distinct runs than this is cut finer, ``FINE`` windows a piece.
@@ -173,20 +175,30 @@ def _groups(key: np.ndarray) -> list[tuple[int, int]]:
 
 
 def settle(entries: DataFrame, buckets: int) -> DataFrame:
-    """Runs that occur earlier (``settled``), and first copies whose anchor has other runs too."""
+    """Runs that occur earlier (``settled``), and first copies whose anchor has other runs too.
+
+    A task holds the runs of one bucket of anchors at a time.
+    """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list[np.ndarray]] = {name: [np.empty(0, kind)] for name, kind in RUN + PLACE}
+        here, found = None, []
         for batch in batches:
-            done = batch.column("settled").to_numpy(zero_copy_only=False)
+            bucket, done = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("bucket", "settled"))
             for k, settled in enumerate(done):
-                row = {name: batch.column(name)[k].values.to_numpy() for name in found}
+                row = {name: batch.column(name)[k].values.to_numpy() for name, _ in RUN + PLACE}
                 if settled:
                     yield _places(row, np.ones(len(row["doc"]), bool), None)
                     continue
-                for name, kind in RUN + PLACE:
-                    found[name].append(row[name].view(kind))
-        run = {name: np.concatenate(found.pop(name)) for name in list(found)}
+                if bucket[k] != here:
+                    yield from decide(found)
+                    here, found = bucket[k], []
+                found.append({name: row[name].view(kind).copy() for name, kind in RUN + PLACE})
+        yield from decide(found)
+
+    def decide(found: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        if not found:
+            return
+        run = {name: np.concatenate([row[name] for row in found]) for name, _ in RUN + PLACE}
         order, opens = _first_copies(run)
         again = order[~opens]
         yield _places({name: run[name][again] for name in run}, np.ones(len(again), bool), None)
@@ -199,7 +211,7 @@ def settle(entries: DataFrame, buckets: int) -> DataFrame:
         yield _places({name: run[name][first] for name in run}, np.zeros(len(first), bool), _fineness(sizes))
 
     schema = "doc bigint, version bigint, start bigint, count bigint, offset bigint, anchor bigint, settled boolean, fine int"
-    return entries.repartition(buckets, "bucket").mapInArrow(meet, schema)
+    return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, schema)
 
 
 def _fineness(sizes: np.ndarray) -> np.ndarray:
@@ -338,7 +350,7 @@ def repeated_spans(docs: DataFrame, window: Window, resolver: Resolver) -> DataF
     keys = keyed(docs)
     texts = keys.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), "text")
     path = scratch_path(spark, "passages")
-    settle(runs(texts, window, buckets), buckets).write.parquet(path)
+    settle(runs(texts, window, buckets * FINER), buckets).write.parquet(path)
     places = spark.read.parquet(path)
     spans = places.where("settled").select("doc", "version", "start", "count")
     spans = spans.unionByName(compare(pieces(texts, places, window), window, resolver, buckets))
