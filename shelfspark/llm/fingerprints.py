@@ -3,7 +3,7 @@
 A fingerprint is a vector of 32-bit lanes.  Each paragraph is hashed to such a vector,
 and a document's is their sum modulo 2**32, so the order of paragraphs does not
 matter, and inserting or deleting one adds or subtracts its vector.  The first lanes
-hold the paragraph's hash and tell whether two documents have the same paragraphs.
+hold the paragraph's 256-bit hash and tell whether two documents have the same paragraphs.
 The others count its shingles with random signs: distances between sums estimate how
 much text two documents share.
 """
@@ -11,6 +11,7 @@ much text two documents share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from shelfspark.sources.tables import read_table
 EXACT_LANES = 8
 SHARED_LANES = 128
 SHINGLE_WORDS = 3
+#: Text that is fingerprinted at once, unless one document has more.
+COMPARED_BYTES = 1 << 20
 
 
 def fingerprints(column: pa.Array) -> np.ndarray:
@@ -42,10 +45,10 @@ def fingerprints(column: pa.Array) -> np.ndarray:
         ends = np.append(begins[1:], len(part))
         ends -= (ends > begins) & (part[ends - 1] == 0x0A) & ~np.isin(ends, own)
         hasher = T.Hasher(T.BYTE_VALUES[part])
-        whole = hasher.spans(begins, ends)
-        exact = np.stack([T.mix(whole + np.uint64(k * T.BASE & T.MASK)) for k in range(1, EXACT_LANES // 2 + 1)], 1)
+        view, bounds = memoryview(part), zip(begins.tolist(), ends.tolist(), strict=True)
+        exact = b"".join(blake2b(view[a:b], digest_size=4 * EXACT_LANES).digest() for a, b in bounds)
         firsts = np.searchsorted(owner, filled)
-        found[i + filled, :EXACT_LANES] = np.add.reduceat(exact.view(np.uint32).reshape(len(exact), -1), firsts, axis=0)
+        found[i + filled, :EXACT_LANES] = np.add.reduceat(np.frombuffer(exact, "<u4").reshape(-1, EXACT_LANES), firsts, axis=0)
 
         starts, stops, _ = T.word_spans(part, own)
         paragraph = np.searchsorted(begins, starts, "right")
@@ -119,8 +122,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                part = batch.slice(i, 500)
+            for i, j in T.slices(T.flat(batch.column("text"))[1], COMPARED_BYTES):
+                part = batch.slice(i, j - i)
                 rows = waiting + list(zip(*(c.to_pylist() for c in part.columns), strict=True))
                 waiting = rows[-1:]
                 yield from _compared(rows)

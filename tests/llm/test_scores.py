@@ -87,6 +87,15 @@ def test_fingerprints_add_up_and_measure_shared_text(spark):
     assert np.mean([row["near_edited"] for row in found]) > 0.35 > np.mean([row["near_next"] for row in found])
 
 
+def test_fingerprints_of_strings_on_which_polynomial_hashes_agree():
+    for size in (1024, 2048, 4096):
+        signs = ["ab"[k.bit_count() % 2] for k in range(size)]
+        one, two = "".join(signs), "".join("b" if sign == "a" else "a" for sign in signs)
+        found = fingerprints.fingerprints(pa.array([one, two, f"{one}\nx", f"{two}\nx"]))
+        assert len({row[: fingerprints.EXACT_LANES].tobytes() for row in found}) == 4
+        assert (found[2] - found[0] == found[3] - found[1]).all()
+
+
 def test_likeness_of_very_repetitive_texts():
     text = "same " * 40_000
     one, two = fingerprints.fingerprints(pa.array([text, text[: len(text) // 2] + " ".join(map(str, range(20_000)))]))
