@@ -28,6 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ Resolver = Callable[[list[bytes], np.ndarray, int], list[np.ndarray]]
 
 SLICE = 1 << 18
 #: Buckets of anchors for each partition; one bucket is held at a time.
-FINER = 8
+FINER = 4
 #: Text whose runs a task holds and folds at once.
 FOLDED_BYTES = 1 << 23
 #: An anchor with more distinct runs than this is cut finer, ``FINE`` windows a piece.
@@ -130,10 +131,11 @@ _ENTRY = ", ".join(f"{name} array<bigint>" for name, _ in RUN + PLACE)
 def runs(docs: DataFrame, window: Window, buckets: int) -> DataFrame:
     """Per task and bucket of anchors, the task's distinct runs as arrays; settled ones apart."""
 
-    def entries(bucket: int, settled: bool, columns: list[np.ndarray]) -> dict:
-        return {"bucket": bucket, "settled": settled} | {
-            name: [column.view(np.int64)] for (name, _), column in zip(RUN + PLACE, columns, strict=True)
-        }
+    def entries(buckets: np.ndarray, bounds: np.ndarray, settled: bool, columns: list[np.ndarray]) -> pa.RecordBatch:
+        """One row for each bucket, with its part of the columns."""
+        lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(column.view(np.int64))) for column in columns]
+        keys = [pa.array(buckets, pa.int32()), pa.array(np.full(len(buckets), settled))]
+        return pa.RecordBatch.from_arrays([*keys, *lists], ["bucket", "settled", *(name for name, _ in RUN + PLACE)])
 
     def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for i, j in T.slices(T.flat(batch.column("text"))[1], FOLDED_BYTES):
@@ -147,25 +149,18 @@ def runs(docs: DataFrame, window: Window, buckets: int) -> DataFrame:
             if len(again):
                 spans = _merged(*(run[name][again] for name in ("doc", "version", "start", "count")))
                 none = np.zeros(len(spans[0]), np.int64)
-                yield _row(entries(int(spans[0][0] % buckets), True, [none, none, *spans, none]))
+                yield entries(spans[0][:1] % buckets, np.array([0, len(none)]), True, [none, none, *spans, none])
             order = order[opens]
             bucket = (T.mix(run["anchor"][order]) % np.uint64(buckets)).astype(np.int64)
             dealt = np.argsort(bucket, kind="stable")
             order, bucket = order[dealt], bucket[dealt]
-            for a, b in _groups(bucket):
-                yield _row(entries(int(bucket[a]), False, [run[name][order[a:b]] for name, _ in RUN + PLACE]))
+            firsts = np.array([a for a, _ in _groups(bucket)], np.int64)
+            yield entries(bucket[firsts], np.append(firsts, len(bucket)), False, [run[name][order] for name, _ in RUN + PLACE])
 
     schema = f"bucket int, settled boolean, {_ENTRY}"
     return docs.select("doc", "version", "text").mapInArrow(find, schema)
 
 
-def _row(columns: dict) -> pa.RecordBatch:
-    lists = {k: pa.array(v, pa.list_(pa.int64())) for k, v in columns.items() if isinstance(v, list)}
-    return pa.RecordBatch.from_pydict(
-        {"bucket": pa.array([columns["bucket"]], pa.int32()), "settled": pa.array([columns["settled"]])} | lists
-    )
-
-
 def _groups(key: np.ndarray) -> list[tuple[int, int]]:
     """Bounds of the runs of equal values."""
     if not len(key):
@@ -181,18 +176,20 @@ def settle(entries: DataFrame, buckets: int) -> DataFrame:
     """
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def columns(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+            return {name: rows.column(name).flatten().to_numpy().view(kind).copy() for name, kind in RUN + PLACE}
+
         here, found = None, []
         for batch in batches:
-            bucket, done = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("bucket", "settled"))
-            for k, settled in enumerate(done):
-                row = {name: batch.column(name)[k].values.to_numpy() for name, _ in RUN + PLACE}
-                if settled:
-                    yield _places(row, np.ones(len(row["doc"]), bool), None)
-                    continue
-                if bucket[k] != here:
+            done = columns(batch.filter(batch.column("settled")))
+            yield _places(done, np.ones(len(done["doc"]), bool), None)
+            batch = batch.filter(pc.invert(batch.column("settled")))
+            bucket = batch.column("bucket").to_numpy()
+            for a, b in _groups(bucket):
+                if bucket[a] != here:
                     yield from decide(found)
-                    here, found = bucket[k], []
-                found.append({name: row[name].view(kind).copy() for name, kind in RUN + PLACE})
+                    here, found = bucket[a], []
+                found.append(columns(batch.slice(a, b - a)))
         yield from decide(found)
 
     def decide(found: list[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
