@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m shelfspark <job> <root> [--year Y] [--max-pages N] [--warehouse PATH] [--out PATH] [--show N]
+    python -m shelfspark <job> <root> [--year Y] [--max-pages N] [--warehouse PATH]
+        [--out-root PATH] [--out PATH] [--show N]
 
 ``root`` is the folder holding the tables (``<root>/<table>.parquet``).  The
 result is written as Parquet to ``--out`` (overwriting it) or printed.
-``--warehouse`` names the folder of a warehouse to load into, made if it is new.
+``--warehouse`` names the folder of a warehouse to load into, made if it is new;
+``--out-root`` the folder where a job keeps the tables it processed.
 ``python -m shelfspark --list`` names every job.
 """
 
@@ -39,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--year", type=int)
     parser.add_argument("--max-pages", type=int)
     parser.add_argument("--warehouse")
+    parser.add_argument("--out-root")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     fn = available[args.job]
-    given = {name: getattr(args, name) for name in ("year", "max_pages", "warehouse")}
+    given = {name: getattr(args, name) for name in ("year", "max_pages", "warehouse", "out_root")}
     kwargs = {name: value for name, value in given.items() if value is not None}
     if unknown := kwargs.keys() - inspect.signature(fn).parameters.keys():
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import marts as M
 from shelfspark.operators import normalize as N
+from shelfspark.operators import topups as U
 from shelfspark.operators.catalog import genre_elements, platform_elements
 from shelfspark.plans.checks import STAGING_TESTS_SQL, staging_test_report
 from shelfspark.plans.feed import updated_between
@@ -26,6 +27,7 @@ from shelfspark.plans.landing import (
 )
 from shelfspark.schemas import WAREHOUSE
 from shelfspark.session import scratch_path
+from shelfspark.sources import pages as PG
 from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse, table_path
 from shelfspark.sources.warehouse import Warehouse
 
@@ -38,7 +40,7 @@ MART_CLUSTERING = {
     "genre_platform_distribution": ["genre_name", "platform_name"],
 }
 #: Marts stored partitioned by a column.
-MART_PARTITIONING = {"games_by_year": ["release_year"]}
+MART_PARTITIONING = {"games_by_year": "release_year"}
 
 
 def fresh_warehouse(spark: SparkSession, root: str | None = None, tables: list[str] | None = None) -> Warehouse:
@@ -113,13 +115,15 @@ def load_year_into(wh: Warehouse, records: DataFrame, year: int) -> DataFrame:
 def load_tables_into(wh: Warehouse, tables: dict[str, DataFrame], year: int) -> DataFrame:
     """Refresh ``year`` of the fact and bridges from five built tables and upsert both dimensions.
 
+    The tables switch together; a load that fails leaves all five as they were.
     Returns rows per table and year present after the load.
     """
-    wh.reload_partition("loaded_games", year, tables["games"])
-    wh.reload_partition("loaded_game_genre", year, tables["game_genre"])
-    wh.reload_partition("loaded_game_platform", year, tables["game_platform"])
-    wh.merge_dimension("genre_dim", tables["genres"], "genre_id", ["name"])
-    wh.merge_dimension("platform_dim", tables["platforms"], "platform_id", ["name"])
+    with wh.together():
+        wh.reload_partition("loaded_games", year, tables["games"])
+        wh.reload_partition("loaded_game_genre", year, tables["game_genre"])
+        wh.reload_partition("loaded_game_platform", year, tables["game_platform"])
+        wh.merge_dimension("genre_dim", tables["genres"], "genre_id", ["name"])
+        wh.merge_dimension("platform_dim", tables["platforms"], "platform_id", ["name"])
     return wh.row_counts(["loaded_games", "loaded_game_genre", "loaded_game_platform", "genre_dim", "platform_dim"])
 
 
@@ -138,6 +142,69 @@ def load_year(spark: SparkSession, root: str, year: int = 2024, warehouse: str |
     return counts
 
 
+#: The id that each warehouse table counts.
+TABLE_IDS = {
+    "loaded_games": "game_id",
+    "loaded_game_genre": "game_id",
+    "loaded_game_platform": "game_id",
+    "genre_dim": "genre_id",
+    "platform_dim": "platform_id",
+}
+
+
+def version_counts(wh: Warehouse) -> DataFrame:
+    """What every version of the warehouse holds: ``version``, ``table_name``, ``year``, ``rows`` and distinct ``ids``.
+
+    Versions share the files that a load left alone, so each folder is counted once, however many versions name it.
+    """
+    versions = wh.versions()
+    counts = None
+    for table, key in TABLE_IDS.items():
+        folders = [row[0] for row in versions.where(F.col("table") == table).select("folder").distinct().collect()]
+        if not folders:
+            continue
+        files = wh.spark.read.schema(f"{key} long").parquet(*(f"{wh.root}/{folder}" for folder in folders))
+        folder = F.regexp_extract("_metadata.file_path", rf"({table}/files-[0-9a-f]+(/year=[0-9]+)?)/[^/]+$", 1)
+        own = files.groupBy(folder.alias("folder")).agg(F.count("*").alias("rows"), F.count_distinct(key).alias("ids"))
+        counts = own if counts is None else counts.unionByName(own)
+    return versions.join(counts, "folder").select("version", F.col("table").alias("table_name"), "year", "rows", "ids")
+
+
+def apply_topups(wh: Warehouse, page_files: DataFrame, side_location: str | None = None) -> DataFrame:
+    """Merge page files of corrected and new records into an existing warehouse, game by game.
+
+    The newest record of a year and game replaces that game's whole row of the year and its links in both
+    bridges; other rows stay.  Names of genres and platforms are upserted.  Only the years in the files are
+    rewritten, all five tables switch together, and applying the same files again changes nothing.
+    Unreadable files and records without an id are written to ``side_location``.  Returns the fact's rows with their links counted.
+    """
+    spark = wh.spark
+    envelopes = PG.page_envelopes(page_files)
+    PG.quarantine(envelopes).write.parquet(side_location or scratch_path(spark, "quarantine"))
+    path = scratch_path(spark, "newest_records")
+    U.newest_records(PG.page_records(envelopes, carried=["landed_at"])).write.parquet(path)
+    newest = spark.read.parquet(path)
+    years = [row[0] for row in newest.select("year").distinct().collect()]
+    held = F.col("year").isin(years)
+    with wh.together():
+        wh.replace_years("loaded_games", U.merged_games(wh.table("loaded_games").where(held), newest), years)
+        for name in ("genre", "platform"):
+            bridge, key = f"loaded_game_{name}", f"{name}_id"
+            links = U.merged_links(wh.table(bridge).where(held), newest, f"{name}s", key)
+            wh.replace_years(bridge, links, years)
+            wh.merge_dimension(f"{name}_dim", U.latest_names(newest, f"{name}s", key), key, ["name"])
+    return games_with_links(wh)
+
+
+def games_with_links(wh: Warehouse) -> DataFrame:
+    """The fact's rows, and how many ``genres`` and ``platforms`` the bridges hold for their game and year."""
+    games = wh.table("loaded_games")
+    for name in ("genre", "platform"):
+        links = wh.table(f"loaded_game_{name}").groupBy("game_id", "year").agg(F.count("*").alias(f"{name}s"))
+        games = games.join(links, ["game_id", "year"], "left").withColumn(f"{name}s", F.coalesce(f"{name}s", F.lit(0)))
+    return games
+
+
 # ---------------------------------------------------------------- views and marts
 
 def staging_view_sql(wh: Warehouse) -> dict[str, str]:
@@ -177,20 +244,19 @@ def materialize_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_mart(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Overwrite a mart table in full, partitioned or clustered as the mart asks."""
+    """Store a mart table in full, partitioned or clustered as the mart asks."""
     writer_df = df
     if name in MART_CLUSTERING:
         cols = MART_CLUSTERING[name]
         writer_df = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in cols]).sortWithinPartitions(*cols)
-    writer = writer_df.write.mode("overwrite").format("parquet").option("path", wh.path(name))
-    if name in MART_PARTITIONING:
-        writer = writer.partitionBy(*MART_PARTITIONING[name])
-    writer.saveAsTable(wh.name(name))
+    wh.create(name, writer_df, MART_PARTITIONING.get(name))
 
 
 def materialize_marts(wh: Warehouse, views: dict[str, DataFrame]) -> None:
-    for name, df in M.build_all(views).items():
-        store_mart(wh, name, df)
+    """Store all marts; they switch together."""
+    with wh.together():
+        for name, df in M.build_all(views).items():
+            store_mart(wh, name, df)
 
 
 def materialize_table(spark: SparkSession, root: str) -> DataFrame:
@@ -239,9 +305,13 @@ def build_marts_in(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(rows, "kind string, name string, value long")
 
 
-def build_marts(spark: SparkSession, root: str) -> DataFrame:
-    """Expose staging views, run the staging tests and rebuild the marts only when all pass."""
-    return build_marts_in(attached_warehouse(spark, root))
+def build_marts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Expose staging views, run the staging tests and rebuild the marts only when all pass.
+
+    ``warehouse`` is the folder of an existing warehouse, whose tables are read and which keeps
+    the marts.  Without it, the tables in ``root`` are read.
+    """
+    return build_marts_in(Warehouse(spark, warehouse) if warehouse else attached_warehouse(spark, root))
 
 
 

@@ -164,9 +164,15 @@ def marts_stage(wh: Warehouse, year: int | None) -> tuple:
 STAGES_SCHEMA = "year long, stage string, status string, detail long"
 
 
-def refresh_year(spark: SparkSession, root: str, year: int = 2024, max_pages: int | None = None) -> DataFrame:
-    """Extract, process, load and build marts for one year, stopping at the first failing stage."""
-    wh = fresh_warehouse(spark, root)
+def refresh_year(
+    spark: SparkSession, root: str, year: int = 2024, max_pages: int | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Extract, process, load and build marts for one year, stopping at the first failing stage.
+
+    ``warehouse`` is the folder of a warehouse to load into, which keeps the tables and
+    marts; a new one starts with the tables in ``root``.  Without it, nothing lasts.
+    """
+    wh = Warehouse(spark, warehouse).seed(read_warehouse(spark, root)) if warehouse else fresh_warehouse(spark, root)
     rows = refresh_year_in(spark, root, wh, scratch_path(spark, "landing"), year, max_pages)
     if rows[-1][2] == "ok":
         rows.append(marts_stage(wh, year))

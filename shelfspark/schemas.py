@@ -85,6 +85,7 @@ WAREHOUSE = {
 SOURCES = {
     "catalog_versions": CATALOG_VERSIONS,
     "page_files": PAGE_FILES,
+    "topup_pages": PAGE_FILES,
     "api_requests": API_REQUESTS,
     **WAREHOUSE,
 }

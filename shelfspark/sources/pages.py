@@ -9,6 +9,8 @@ folder into that shape, so every job below works on either.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,23 +96,24 @@ def readable(page_files: DataFrame) -> DataFrame:
     return page_files.join(bad, "file_path", "left_anti")
 
 
-def page_records(envelopes: DataFrame, with_shape: bool = False) -> DataFrame:
+def page_records(envelopes: DataFrame, with_shape: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Flatten each valid page's ``results`` into ordered records.
 
     One row per array element with ``file_path``, ``pos`` (0-based), the eight
     scalar fields and ``genres`` and ``platforms`` as ``array<struct<id, name>>``.
     Elements that are not JSON objects give all-null fields; ``with_shape``
     adds ``is_object`` to tell them apart and ``content``, the element's JSON (it
-    costs a pass over each record).
+    costs a pass over each record).  ``carried`` names columns of the file that its records keep.
     Repeated games are kept.
     """
     rec = F.col("rec")
     exploded = envelopes.where(F.col("results").isNotNull()).select(
-        "year", "file_path", F.posexplode("results").alias("pos", "rec")
+        "year", "file_path", *carried, F.posexplode("results").alias("pos", "rec")
     )
     return exploded.select(
         "year",
         "file_path",
+        *carried,
         F.col("pos").cast("long").alias("pos"),
         *P.record_columns(rec),
         P.genre_elements(rec).alias("genres"),

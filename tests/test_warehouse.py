@@ -174,3 +174,55 @@ def test_a_warehouse_opens_again_from_its_folder(spark):
     again = Warehouse(spark, root)  # another database, as in another session
     again.reload_partition("loaded_games", 2024, spark.createDataFrame([(4, "d")], "game_id long, name string"))
     assert sorted(tuple(r) for r in Warehouse(spark, root).table("loaded_games").collect()) == [(1, "a", 2023), (4, "d", 2024)]
+
+
+TABLES = ["loaded_games", "loaded_game_genre", "loaded_game_platform", "genre_dim", "platform_dim"]
+
+
+def test_a_load_that_fails_at_any_table_leaves_all_tables_as_they_were(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from shelfspark.operators import normalize as N
+    from shelfspark.plans.landing import year_records
+    from shelfspark.plans.loads import fresh_warehouse, load_tables_into
+
+    root = str(data_dir / "sf0.001")
+    wh = fresh_warehouse(spark, root)
+    before = {t: wh.table(t).exceptAll(wh.table(t).limit(0)).count() for t in TABLES}
+    built = N.build_tables(year_records(spark, root, 2024))
+    for name in built:
+        # a made-up fault in the writing stage: it comes after the shuffle that deals rows to files
+        fault = F.when(F.rand() >= 0, F.raise_error(F.lit("made-up failure")))
+        broken = built[name].withColumn(built[name].columns[1], fault.cast(built[name].dtypes[1][1]))
+        with pytest.raises(Exception, match="made-up failure"):
+            load_tables_into(wh, built | {name: broken}, 2024)
+        for opened in (wh, Warehouse(spark, wh.root)):
+            assert opened.version == 0 and {t: opened.table(t).count() for t in TABLES} == before
+    load_tables_into(wh, built, 2024)
+    assert wh.version == 1 and Warehouse(spark, wh.root).table("loaded_games").where("year = 2024").count() == built["games"].count()
+    old = Warehouse(spark, wh.root, version=0)
+    assert {t: old.table(t).count() for t in TABLES} == before
+    with pytest.raises(ValueError, match="no version 7"):
+        Warehouse(spark, wh.root, version=7)
+
+
+def test_a_later_session_finds_the_marts_of_a_refresh(spark, tmp_path):
+    from shelfspark.plans.loads import build_marts
+
+    folder = str(tmp_path / "warehouse")
+    games = spark.createDataFrame(
+        [(1, "a", "2024-02-03", 4.0, 1, 5, 1, 9, 2024)],
+        "game_id long, name string, released string, rating double, ratings_count long, added long, playtime long, metacritic long, year long",
+    )
+    links = "game_id long, {0}_id long, year long"
+    Warehouse(spark, folder).seed({
+        "loaded_games": games,
+        "loaded_game_genre": spark.createDataFrame([(1, 3, 2024)], links.format("genre")),
+        "loaded_game_platform": spark.createDataFrame([(1, 4, 2024)], links.format("platform")),
+        "genre_dim": spark.createDataFrame([(3, "Puzzle")], "genre_id long, name string"),
+        "platform_dim": spark.createDataFrame([(4, "PC")], "platform_id long, name string"),
+    })
+    assert build_marts(spark, "", folder).where("kind = 'mart'").count() == 5
+    later = Warehouse(spark.newSession(), folder)
+    assert [tuple(r) for r in later.table("games_by_genre").collect()] == [("Puzzle", 1)]
+    assert later.table("games_by_year").count() == 1
