@@ -8,11 +8,12 @@ source folder is never written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import marts as M
 from shelfspark.operators import normalize as N
+from shelfspark.operators import summaries as S
 from shelfspark.operators import topups as U
 from shelfspark.operators.catalog import genre_elements, platform_elements
 from shelfspark.plans.checks import STAGING_TESTS_SQL, staging_test_report
@@ -29,7 +30,7 @@ from shelfspark.schemas import WAREHOUSE
 from shelfspark.session import scratch_path
 from shelfspark.sources import pages as PG
 from shelfspark.sources.tables import read_catalog_feed, read_table, read_warehouse, table_path
-from shelfspark.sources.warehouse import Warehouse
+from shelfspark.sources.warehouse import YEARLY_TABLES, Warehouse
 
 MART_NAMES = ["games_by_year", "games_by_genre", "genre_avg_rating", "genre_popularity", "genre_platform_distribution"]
 #: Marts stored clustered by these columns (rows of one genre sit together).
@@ -259,6 +260,39 @@ def materialize_marts(wh: Warehouse, views: dict[str, DataFrame]) -> None:
             store_mart(wh, name, df)
 
 
+def update_marts(wh: Warehouse, year: int) -> None:
+    """Bring the stored marts up to date after a load of ``year``, from that year and the stored summaries of the others.
+
+    Of other years only those that share a game with ``year`` are read, and of these the columns
+    that ratings and popularity need.  The first call summarizes every year.  Summaries and marts switch together.
+    """
+    games, genres, platforms = (wh.table(t) for t in YEARLY_TABLES)
+    first = not wh.exists("mart_members")
+    own = F.lit(True) if first else F.col("year") == year
+    path = scratch_path(wh.spark, "summaries")
+
+    def stored(name: str, fresh: DataFrame, kept: Column) -> DataFrame:
+        """The new summary: fresh rows, and those that the load left true."""
+        every = fresh if first else fresh.unionByName(wh.table(name).where(kept))
+        every.write.parquet(f"{path}/{name}")
+        return wh.spark.read.schema(every.schema).parquet(f"{path}/{name}")
+
+    other = F.col("load_year") != year
+    members = stored("mart_members", S.members(games.where(own), genres.where(own), platforms.where(own)), other)
+    releases = stored("mart_releases", S.releases(games.where(own)), other)
+    if first:
+        fresh = S.scores(games, genres)
+    else:
+        sharing = F.col("year").isin(S.sharing_years(members, year))
+        fresh = S.scores(games.where(own), genres.where(own | sharing)).unionByName(S.scores(games.where(sharing), genres.where(own)))
+    scores = stored("mart_scores", fresh, (F.col("fact_year") != year) & (F.col("link_year") != year))
+    with wh.together():
+        for name, summary in (("mart_members", members), ("mart_releases", releases), ("mart_scores", scores)):
+            wh.create(name, summary)
+        for name, mart in S.marts(members, releases, scores, wh.table("genre_dim"), wh.table("platform_dim")).items():
+            store_mart(wh, name, mart)
+
+
 def materialize_table(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the five marts as stored tables and count the rows read back from each."""
     wh = attached_warehouse(spark, root)
