@@ -269,26 +269,21 @@ def update_marts(wh: Warehouse, year: int) -> None:
     games, genres, platforms = (wh.table(t) for t in YEARLY_TABLES)
     first = not wh.exists("mart_members")
     own = F.lit(True) if first else F.col("year") == year
-    path = scratch_path(wh.spark, "summaries")
+    other = F.col("load_year") != year
 
-    def stored(name: str, fresh: DataFrame, kept: Column) -> DataFrame:
-        """The new summary: fresh rows, and those that the load left true."""
-        every = fresh if first else fresh.unionByName(wh.table(name).where(kept))
-        every.write.parquet(f"{path}/{name}")
-        return wh.spark.read.schema(every.schema).parquet(f"{path}/{name}")
+    def summarized(name: str, fresh: DataFrame, kept: Column) -> DataFrame:
+        """Store a summary: fresh rows, and those that the load left true."""
+        return wh.create(name, fresh if first else fresh.unionByName(wh.table(name).where(kept)))
 
-    other = F.col("load_year") != year
-    members = stored("mart_members", S.members(games.where(own), genres.where(own), platforms.where(own)), other)
-    releases = stored("mart_releases", S.releases(games.where(own)), other)
-    if first:
-        fresh = S.scores(games, genres)
-    else:
-        sharing = F.col("year").isin(S.sharing_years(members, year))
-        fresh = S.scores(games.where(own), genres.where(own | sharing)).unionByName(S.scores(games.where(sharing), genres.where(own)))
-    scores = stored("mart_scores", fresh, (F.col("fact_year") != year) & (F.col("link_year") != year))
     with wh.together():
-        for name, summary in (("mart_members", members), ("mart_releases", releases), ("mart_scores", scores)):
-            wh.create(name, summary)
+        members = summarized("mart_members", S.members(games.where(own), genres.where(own), platforms.where(own)), other)
+        releases = summarized("mart_releases", S.releases(games.where(own)), other)
+        if first:
+            fresh = S.scores(games, genres)
+        else:
+            sharing = F.col("year").isin(S.sharing_years(members, year))
+            fresh = S.scores(games.where(own), genres.where(own | sharing)).unionByName(S.scores(games.where(sharing), genres.where(own)))
+        scores = summarized("mart_scores", fresh, (F.col("fact_year") != year) & (F.col("link_year") != year))
         for name, mart in S.marts(members, releases, scores, wh.table("genre_dim"), wh.table("platform_dim")).items():
             store_mart(wh, name, mart)
 

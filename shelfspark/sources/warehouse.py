@@ -166,9 +166,14 @@ class Warehouse:
         entry = {"table": table, "year": None, "folder": folder, "columns": columns, "partitioned": partitioned, "buckets": buckets}
         return [entry, *(entry | {"year": int(year), "folder": f"{folder}/year={year}"} for year in years)]
 
-    def create(self, table: str, df: DataFrame, partitioned: str | None = None) -> None:
-        """Write ``df`` as the table's whole contents, then switch to it; yearly tables are partitioned by ``year``."""
-        self._commit({table: self._write(table, df, partitioned)})
+    def create(self, table: str, df: DataFrame, partitioned: str | None = None) -> DataFrame:
+        """Write ``df`` as the table's whole contents, then switch to it; yearly tables are partitioned by ``year``.
+
+        Returns the written rows, also where the switch waits for other tables.
+        """
+        entries = self._write(table, df, partitioned)
+        self._commit({table: entries})
+        return self.spark.read.schema(df.schema).parquet(f"{self.root}/{entries[0]['folder']}")
 
     def replace_years(self, table: str, df: DataFrame, years: list[int]) -> None:
         """Let a yearly table hold exactly ``df``'s rows for ``years``; the files of other years stay as they are."""
