@@ -91,6 +91,35 @@ def genre_year_trend(stg_game_genre: DataFrame, stg_genres: DataFrame, stg_games
     )
 
 
+def genre_platform_year_cube(views: dict[str, DataFrame]) -> DataFrame:
+    """Distinct games for every choice of a genre name or all, a platform name or all, and a release year or all.
+
+    A game's links and years meet in one row first.  That row names each choice the game belongs to
+    once, so subtotals count it once too, and the counts combine before their only shuffle.
+    """
+    ids = [views[name].select("game_id") for name in ("stg_games", "stg_game_genre", "stg_game_platform")]
+    parts = {
+        "genre_name": genre_links(views["stg_game_genre"], views["stg_genres"]),
+        "platform_name": platform_links(views["stg_game_platform"], views["stg_platforms"]),
+        "release_year": game_release_years(views["stg_games"]),
+    }
+    rows = ids[0].union(ids[1]).union(ids[2]).where("game_id IS NOT NULL").distinct()
+    for name, part in parts.items():
+        own = part.select("game_id", F.struct(name).alias(name))
+        rows = rows.unionByName(own, allowMissingColumns=True)
+    games = rows.groupBy("game_id").agg(*(F.collect_set(name).alias(name) for name in parts))
+    flags = {"genre_name": "all_genres", "platform_name": "all_platforms", "release_year": "all_years"}
+
+    def choices(name: str, flag: str) -> Column:
+        """The game's own values, and all."""
+        own = F.transform(name, lambda e: F.struct(e[name].alias(name), F.lit(False).alias(flag)))
+        return F.inline(F.concat(own, F.array(F.struct(F.lit(None).alias(name), F.lit(True).alias(flag)))))
+
+    for name, flag in flags.items():
+        games = games.select(*(c for c in games.columns if c != name), choices(name, flag))
+    return games.groupBy(*flags, *flags.values()).agg(F.count(F.lit(1)).alias("games_count"))
+
+
 def platform_release_trend(stg_game_platform: DataFrame, stg_platforms: DataFrame, stg_games: DataFrame) -> DataFrame:
     """Distinct games per platform name and release year, all platforms."""
     links = platform_links(stg_game_platform, stg_platforms).select("game_id", "platform_name")

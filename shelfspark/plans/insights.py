@@ -49,6 +49,11 @@ def platform_release_trend(spark: SparkSession, root: str) -> DataFrame:
     return I.platform_release_trend(v["stg_game_platform"], v["stg_platforms"], v["stg_games"])
 
 
+def genre_platform_year_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct games for every combination of genre, platform and release year, with all subtotals."""
+    return I.genre_platform_year_cube(staging_views(spark, root))
+
+
 def top_games_per_genre(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The ``k`` most-added games in each genre, from each game's latest load year."""
     wh = read_warehouse(spark, root)

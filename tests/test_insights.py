@@ -52,3 +52,33 @@ def test_quantiles_within_rank_error(spark, data_dir):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (name, q)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_cube_equals_counting_every_choice(spark, data_dir, scale):
+    from collections import defaultdict
+    from itertools import product
+
+    root = str(data_dir / scale)
+    v = marts.staging_views(spark, root)
+    every = (None, True)
+    chosen = defaultdict(lambda: ({every}, {every}, {every}))
+    for view in ("stg_games", "stg_game_genre", "stg_game_platform"):
+        for (game,) in v[view].select("game_id").collect():
+            _ = chosen[game]
+    for k, name in enumerate(("genre", "platform")):
+        names = defaultdict(set)
+        for key, value in v[f"stg_{name}s"].collect():
+            names[key].add((value, False))
+        for game, key in v[f"stg_game_{name}"].collect():
+            if key is not None:
+                chosen[game][k].update(names[key])
+    for game, date in v["stg_games"].select("game_id", "released_date").collect():
+        if date is not None:
+            chosen[game][2].add((date.year, False))
+    counts = defaultdict(int)
+    for game, choices in chosen.items():
+        for choice in product(*choices) if game is not None else ():
+            counts[tuple(c[0] for c in choice) + tuple(c[1] for c in choice)] += 1
+    rows = insights.genre_platform_year_cube(spark, root).collect()
+    assert {tuple(r)[:6]: r.games_count for r in rows} == counts and len(rows) == len(counts)
