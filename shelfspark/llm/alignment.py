@@ -29,11 +29,13 @@ from shelfspark.llm.components import stored
 from shelfspark.sources.tables import read_table
 
 #: Text whose distinct units are encoded together, units that are joined, and joined strings given to a tokenizer at once.
-SLICE = 1 << 20
+SLICE = 1 << 21
 JOINED = 64
 ENCODED = 200
 #: Pairs whose counts are sent to every task, about 16 bytes each; the counts of rarer ones are joined.
 KEPT_PAIRS = 1 << 20
+#: Pairs that a task holds while it counts.
+HELD_PAIRS = 1 << 18
 #: Last bytes but one of white space outside ASCII.
 _WIDE_BLANK = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
@@ -271,7 +273,7 @@ def count_links(slices: DataFrame, definition, model) -> DataFrame:
             plain += np.bincount(own, times[found.plain], len(plain)).astype(np.int64)
             others.append(_summed(found.links[~found.plain], times[~found.plain]))
             held += len(others[-1][0])
-            if held > KEPT_PAIRS:
+            if held > HELD_PAIRS:
                 yield _counted(*_summed(*map(np.concatenate, zip(*others, strict=True))), False)
                 others, held = [], 0
         if others:
