@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.ordering import first_per_key, last_per_key, previous_within
+from shelfspark.operators.ordering import first_per_key, last_per_key, latest_within, previous_within
 
 #: Value columns of one catalog state, in stored order.
 STATE_COLUMNS = [
@@ -23,6 +23,8 @@ DIFF_COLUMNS = [
     "name", "released", "rating", "ratings_count", "added", "playtime", "metacritic", "genres", "platforms", "stores",
 ]
 TABLE_ORDER = ["_file", "_row"]
+#: Values that a landed record shares with a catalog state.
+RECORD_COLUMNS = ["name", "released", "rating", "ratings_count", "added", "playtime", "metacritic"]
 
 
 def distinct_states(feed: DataFrame, keep: str = "last") -> DataFrame:
@@ -157,3 +159,26 @@ def stale_rows(loaded_games: DataFrame, current: DataFrame) -> DataFrame:
         "game_id", "year", "status", "loaded_rating", "current_rating", "loaded_added", "current_added",
         "loaded_released", "current_released",
     )
+
+
+def records_as_of(records: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each landed record against the state its game had when the page landed.
+
+    ``records`` has ``file_path``, ``pos``, ``game_id``, ``landed_at`` and ``RECORD_COLUMNS``; those without an id are left out.
+    The state is the newest one updated by then, ties to the last in table order.  ``state_updated`` is null if there was none,
+    and so is ``differs``, which else lists the columns whose values are unequal; nulls equal each other.
+    """
+    known = feed.where("game_id IS NOT NULL AND updated IS NOT NULL")
+    states = known.select("game_id", F.col("updated").alias("at"), *TABLE_ORDER, F.struct("updated", *RECORD_COLUMNS).alias("state"))
+    landed = records.where("game_id IS NOT NULL").select(
+        "game_id", F.col("landed_at").alias("at"), F.struct("file_path", "pos", *RECORD_COLUMNS).alias("record")
+    )
+    both = states.unionByName(landed, allowMissingColumns=True)
+    # at one moment, states come before the records that may see them
+    order = [F.col("at").asc(), F.col("record.file_path").asc_nulls_first(), F.col("record.pos").asc(), *(F.col(c).asc() for c in TABLE_ORDER)]
+    found = latest_within(both, ["game_id"], order, "state", "then").where("record IS NOT NULL")
+    unequal = [F.when(~F.col(f"record.{c}").eqNullSafe(F.col(f"then.{c}")), F.lit(c)) for c in RECORD_COLUMNS]
+    differs = F.when(F.col("then").isNotNull(), F.array_compact(F.array(*unequal)))
+    return found.select(
+        "record.file_path", "record.pos", "game_id", F.col("at").alias("landed_at"), F.col("then.updated").alias("state_updated"), differs.alias("differs")
+    )

@@ -9,7 +9,7 @@ sending a whole key group to one task:
 * ``top_k_per_group`` filters ``row_number() <= k``; Catalyst inserts a partial
   window group limit below the shuffle, so each map task forwards at most k
   rows per group.
-* ``number_within`` and ``previous_within`` range-partition on the full
+* ``number_within``, ``previous_within`` and ``latest_within`` range-partition on the full
   (group, order) key, so a hot group is cut into bounded slices; the slices
   are stored, each is numbered or lagged on its own, and a small
   per-slice summary (one row per partition, a proven size bound) carries
@@ -163,3 +163,31 @@ def previous_within(
         out = out.withColumn(prefix + c, F.when(from_carry, F.col(f"_c_v.{c}")).otherwise(F.col(prefix + c)))
     out = out.withColumn("has_previous", (F.col(_LOCAL) > 1) | from_carry)
     return out.drop(_PART, _POS, _LOCAL, "_c_part", "_c_key", "_c_v")
+
+
+def latest_within(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, name: str, num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` of the group up to and including each row, null before the first.
+
+    Rows that look something up and rows that hold it, told apart by a null ``value``, make an as-of join when
+    they share a table.  A hot group is cut into range slices; a slice that starts inside a group
+    takes the value from the one-row-per-slice summary.
+    """
+    sliced = _slices(df, group, order, num_partitions)
+    upto = Window.unboundedPreceding, Window.currentRow
+    local = sliced.withColumn(name, F.last(value, ignorenulls=True).over(_local_rank(sliced, group).rowsBetween(*upto)))
+    key = F.struct(*[F.col(g) for g in group])
+    summary = local.groupBy(_PART).agg(
+        F.min_by(key, _POS).alias("_first"), F.max_by(F.struct(key.alias("g"), F.col(name).alias("v")), _POS).alias("_last")
+    )
+    same_end = Window.partitionBy("_last.g").orderBy(_PART).rowsBetween(*upto)
+    by_part = Window.orderBy(_PART)
+    carry = (
+        summary.withColumn("_value", F.last("_last.v", ignorenulls=True).over(same_end))
+        .withColumn("_prev", F.lag(F.struct("_last.g", "_value")).over(by_part))
+        .where(F.col("_prev.g").eqNullSafe(F.col("_first")))
+        .select(F.col(_PART).alias("_c_part"), F.col("_first").alias("_c_key"), F.col("_prev._value").alias("_carry"))
+    )
+    joined = local.join(F.broadcast(carry), (F.col(_PART) == F.col("_c_part")) & key.eqNullSafe(F.col("_c_key")), "left")
+    return joined.withColumn(name, F.coalesce(name, "_carry")).drop(_PART, _POS, "_c_part", "_c_key", "_carry")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import month_ranges, utc_timestamp
 from shelfspark.operators import catalog as C
+from shelfspark.operators import duplicates as D
 from shelfspark.operators import extract as X
 from shelfspark.plans.landing import LATE_PAGE_YEARS_SQL, UNION_ALL_SQL
 from shelfspark.session import shared_dir
@@ -54,6 +55,11 @@ def genre_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return C.name_variants(C.genre_elements(read_catalog_feed(spark, root)), "genre_id")
 
 
+def duplicate_games(spark: SparkSession, root: str) -> DataFrame:
+    """Games that the catalog seems to hold under two ids, by release date and nearly equal titles."""
+    return D.duplicate_games(C.current_values(read_catalog_feed(spark, root), ["name", "released"]))
+
+
 def filter_catalog(spark: SparkSession, root: str, lo: str = "2024-01-01", hi: str = "2024-12-31") -> DataFrame:
     """Games the extract asks for: released in ``[lo, hi]``, on a major platform, in a wanted store."""
     games = X.in_range(X.requested_games(read_catalog_feed(spark, root)), lo, hi)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
 from shelfspark.operators import normalize as N
 from shelfspark.plans.landing import read_processed, write_year_tables, year_records
@@ -33,6 +34,12 @@ def superseded_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def pages_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed record against the catalog's state when its page landed, to find outdated or altered ones."""
+    envelopes = PG.page_envelopes(read_page_files(spark, root)).where("year IS NOT NULL")
+    return C.records_as_of(PG.page_records(envelopes, carried=["landed_at"]), read_catalog_feed(spark, root))
+
+
 def popularity_history(spark: SparkSession, root: str, first: int = 2020, last: int = 2025) -> DataFrame:
     """Per month and genre: games with a popularity figure, its total, and what the total gained on the month before.
 

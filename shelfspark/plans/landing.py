@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import utc_timestamp
 from shelfspark.operators import normalize as N
 from shelfspark.operators import quality as Q
+from shelfspark.operators.drift import record_fields
 from shelfspark.session import scratch_path
 from shelfspark.sources import pages as PG
-from shelfspark.sources.tables import read_page_files, table_path
+from shelfspark.sources.tables import read_page_files, read_table, table_path
 
 #: Tables one processed year yields, with the keys their uniqueness is checked on.
 PROCESSED_KEYS = {
@@ -63,6 +64,11 @@ def quarantine_bad_pages(spark: SparkSession, root: str, side_location: str | No
     return spark.read.parquet(side).select("file_path", "pos", "reason")
 
 
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the records in both page feeds, with its types and when each was first and last seen."""
+    return record_fields(read_page_files(spark, root).unionByName(read_table(spark, root, "topup_pages")))
+
+
 def redact_page_urls(spark: SparkSession, root: str, in_place: bool = False) -> DataFrame:
     """Page files with every ``key`` URL parameter value replaced by ``REDACTED``.
 
