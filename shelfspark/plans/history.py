@@ -37,7 +37,10 @@ def superseded_pages(spark: SparkSession, root: str) -> DataFrame:
 def pages_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Every landed record against the catalog's state when its page landed, to find outdated or altered ones."""
     envelopes = PG.page_envelopes(read_page_files(spark, root)).where("year IS NOT NULL")
-    return C.records_as_of(PG.page_records(envelopes, carried=["landed_at"]), read_catalog_feed(spark, root))
+    records = PG.page_records(envelopes, carried=["landed_at"]).select("file_path", "pos", "game_id", "landed_at", *C.RECORD_COLUMNS)
+    path = scratch_path(spark, "landed_records")  # sorting reads its input twice, and bodies should be parsed once
+    records.write.parquet(path)
+    return C.records_as_of(spark.read.schema(records.schema).parquet(path), read_catalog_feed(spark, root))
 
 
 def popularity_history(spark: SparkSession, root: str, first: int = 2020, last: int = 2025) -> DataFrame:

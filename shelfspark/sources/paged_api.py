@@ -6,7 +6,8 @@ until it is null; a 404 ends the range successfully.  Statuses 502, 503 and
 10 seconds (six attempts in all).  Any other status, or a request out of
 attempts, ends the task's reading with a row that carries its ``error``: the task
 itself succeeds, so Spark never sends the request again, and ``raise_failures``
-stops the run.  The transport is injected: any callable taking a request dict and
+stops the run.  The task also leaves a marker in the shared folder, and the others,
+which look for it before each request, end in the same way.  The transport is injected: any callable taking a request dict and
 returning ``(status, payload)``, so tests and replays need no live service.
 Access keys are never written to rows: ``next`` URLs are stored with their
 ``key`` parameter redacted.
@@ -25,6 +26,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from shelfspark.session import local_path, scratch_path
+
 #: Statuses retried before giving up.
 RETRY_STATUSES = frozenset({502, 503, 504})
 #: Attempts per request, the first included.
@@ -86,6 +89,31 @@ def redact(text: str | None) -> str | None:
     return None if text is None else _KEY.sub(r"\1REDACTED", text)
 
 
+class StopMarker:
+    """A file by which the task of a failed request tells all others to stop."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def set(self, reason: str) -> None:
+        from pyarrow.fs import FileSystem
+
+        files, path = FileSystem.from_uri(self.path)
+        files.create_dir(path.rpartition("/")[0], recursive=True)
+        with files.open_output_stream(path) as file:
+            file.write(reason.encode())
+
+    def reason(self) -> str | None:
+        """Why the others should stop, or null if they should not."""
+        from pyarrow.fs import FileSystem
+
+        files, path = FileSystem.from_uri(self.path)
+        if not files.get_file_info(path).is_file:
+            return None
+        with files.open_input_stream(path) as file:
+            return file.read().decode() or "another request failed"
+
+
 class RangePartition(InputPartition):
     """The date ranges one task pages through, in order."""
 
@@ -95,10 +123,11 @@ class RangePartition(InputPartition):
 
 
 class PagedReader(DataSourceReader):
-    def __init__(self, ranges, page_size, transport, sleep, max_partitions=None, probe=False):
+    def __init__(self, ranges, page_size, transport, sleep, max_partitions=None, probe=False, stop=None):
         self.ranges, self.page_size, self.transport, self.sleep = ranges, page_size, transport, sleep
         self.max_partitions = max_partitions
         self.probe = probe
+        self.stop = StopMarker(stop) if stop else None
 
     def partitions(self):
         """One range per task, or at most ``max_partitions`` tasks to cap concurrent requests."""
@@ -117,12 +146,20 @@ class PagedReader(DataSourceReader):
                     for row in self._read_range(start, end, quota[0] if quota else None):
                         yield (*row, None)
             except FetchFailed as failure:
+                if self.stop:
+                    self.stop.set(str(failure))
                 yield (start, end, None, failure.status, None, None, None, None, None, str(failure))
                 return
 
+    def _fetch(self, request: dict) -> Fetched:
+        reason = self.stop.reason() if self.stop else None
+        if reason:
+            raise FetchFailed(reason)
+        return fetch_with_retry(self.transport, request, self.sleep)
+
     def _count(self, start: str, end: str) -> tuple:
         """A count probe: one request with a page size of 1; a 404 here is a failure."""
-        got = fetch_with_retry(self.transport, {"dates": f"{start},{end}", "page": 1, "page_size": 1, **FILTERS}, self.sleep)
+        got = self._fetch({"dates": f"{start},{end}", "page": 1, "page_size": 1, **FILTERS})
         if got.status != 200:
             raise FetchFailed(f"count probe for {start},{end} answered {got.status}", got.status)
         return (start, end, 1, got.status, got.attempts, got.waited_s, (got.payload or {}).get("count"), None, None)
@@ -131,7 +168,7 @@ class PagedReader(DataSourceReader):
         page = 1
         request = {"dates": f"{start},{end}", "page": page, "page_size": self.page_size, **FILTERS}
         while request is not None and (quota is None or page <= quota):
-            got = fetch_with_retry(self.transport, request, self.sleep)
+            got = self._fetch(request)
             body = got.payload or {}
             nxt = body.get("next")
             yield (
@@ -157,7 +194,8 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
     Options: ``ranges`` (JSON list of ``[start, end]`` ISO pairs, optionally with a
     third element: the most pages to fetch from that range), ``page_size``,
     ``max_partitions`` (most ranges fetched at once; default one task per range),
-    ``probe`` (``true``: one count probe per range instead of its pages).
+    ``probe`` (``true``: one count probe per range instead of its pages), ``stop`` (an unused path in a
+    shared folder, where a failed request leaves its marker).
     """
 
     class CatalogPages(DataSource):
@@ -173,7 +211,7 @@ def paged_source(transport: Transport, sleep: Callable[[float], None] = time.sle
             cap = self.options.get("max_partitions")
             probe = self.options.get("probe", "false") == "true"
             return PagedReader(
-                ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep, int(cap) if cap else None, probe
+                ranges, int(self.options.get("page_size", PAGE_SIZE)), transport, sleep, int(cap) if cap else None, probe, self.options.get("stop")
             )
 
     return CatalogPages
@@ -193,6 +231,7 @@ def read_pages(
         spark.read.format("catalog_pages")
         .option("ranges", json.dumps([list(r) for r in ranges]))
         .option("page_size", str(page_size))
+        .option("stop", local_path(scratch_path(spark, "stopped")))
     )
     if max_partitions:
         reader = reader.option("max_partitions", str(max_partitions))
@@ -201,7 +240,7 @@ def read_pages(
 
 def raise_failures(errors: list[str | None]) -> None:
     """Stop the run if any request failed; ``errors`` are those of its rows."""
-    failed = [error for error in errors if error is not None]
+    failed = sorted({error for error in errors if error is not None})
     if failed:
         raise FetchFailed(f"{len(failed)} request(s) failed: {failed[0]}")
 
@@ -214,6 +253,7 @@ def probe_counts(
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(paged_source(transport, sleep))
     reader = spark.read.format("catalog_pages").option("ranges", json.dumps([list(r) for r in ranges])).option("probe", "true")
+    reader = reader.option("stop", local_path(scratch_path(spark, "stopped")))
     if max_partitions:
         reader = reader.option("max_partitions", str(max_partitions))
     return reader.load().select("range_start", "range_end", "count", "error")

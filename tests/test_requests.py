@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import pytest
 
 from shelfspark.operators import requests as R
@@ -222,3 +223,19 @@ def test_a_refused_request_is_sent_once_and_stops_the_run(spark, tmp_path):
     with pytest.raises(FetchFailed):
         yearly.extract_year_from_service(spark, 2024, refuse, str(tmp_path / "landing"), sleep=lambda s: None)
     assert len(log.read_text().splitlines()) == 2
+
+
+def test_a_failed_request_stops_the_other_ranges(spark, tmp_path):
+    def answer(request):  # made-up service that refuses one range and is slow for the others
+        day = request["dates"][:10]
+        if day == "2024-01-01":
+            return 401, None
+        time.sleep(0.2)
+        (tmp_path / day).touch()
+        return 200, {"count": 0, "next": None, "results": []}
+
+    days = [f"2024-01-{day:02d}" for day in range(1, 31)]
+    rows = read_pages(spark, [(day, day) for day in days], answer, sleep=lambda s: None, max_partitions=2).collect()
+    errors = {row.error for row in rows if row.error}
+    assert len(errors) == 1 and "401" in errors.pop()
+    assert len(list(tmp_path.iterdir())) < 14  # the second task had 15 ranges
