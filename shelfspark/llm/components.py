@@ -1,8 +1,8 @@
-"""Connected components of a graph that is spread over the cluster."""
+"""Connected components of a graph that is spread over the cluster, and helpers for frames of any columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.session import scratch_path
@@ -15,6 +15,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one struct, ``user_columns``, so that an operator's own columns can't clash with them."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(0)).alias("user_columns"))
+
+
+def unpacked(columns: list[str], *used: str) -> list[Column]:
+    """The ``columns`` that ``packed`` was given, in their order."""
+    return [F.col(name) if name in used else F.col(f"user_columns.`{name}`") for name in columns]
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id reaches: ``id``, ``component``.
 

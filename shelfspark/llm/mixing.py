@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.components import packed, unpacked
 from shelfspark.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,6 +39,10 @@ def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
     return won
 
 
+#: Columns of the documents that decide the mix.
+USED = ("doc_id", "source", "text")
+
+
 def targets(sizes: np.ndarray, weights: np.ndarray, repeats: int = REPEATS) -> np.ndarray:
     """Share all words by weight; what exceeds ``repeats`` times a source's size goes to the others by weight."""
     sizes, weights = np.asarray(sizes, float), np.asarray(weights, float)
@@ -69,7 +74,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     """
     spark = docs.sparkSession
     docs = docs.drop("size", "source_size", "target", "taken")
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
+    sized = packed(docs, *USED).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).toPandas()
     sources = sources.iloc[sorted(range(len(sources)), key=lambda i: (sources.source[i] is None, sources.source[i] or ""))]
     sizes = sources["source_size"].to_numpy(float)
@@ -108,18 +113,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
         placed.join(quotas, ["source_no", "shard"])
         .withColumn("before", F.expr("sum(size) OVER (PARTITION BY source_no, shard ORDER BY draw, doc_id ROWS UNBOUNDED PRECEDING) - size"))
         .withColumn("taken", F.expr("whole * size + greatest(0, least(size, rest - before))"))
-        .select(*docs.columns, "size", "source_size", "target", "taken")
+        .select(*unpacked(docs.columns, *USED), "size", "source_size", "target", "taken")
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 1) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time cut to the words that remain."""
-    mixed = mix_sources(docs, weights, seed).where("taken > 0")
+    mixed = mix_sources(packed(docs, *USED), weights, seed).where("taken > 0")
     copies = mixed.withColumn("copy", F.explode(F.expr("sequence(0, (taken - 1) div size)")))
     left = copies.withColumn("left", F.expr("least(size, taken - copy * size)").cast("int"))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("left"))
     text = F.when(F.col("left") < F.col("size"), F.array_join(words, " ")).otherwise(F.col("text"))
-    return left.withColumn("text", text).select(*docs.columns)
+    return left.withColumn("text", text).select(*unpacked(docs.columns, *USED))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

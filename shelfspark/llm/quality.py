@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
             columns = [batch.column("good"), pa.array(list(form)), pa.array(words, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["good", "form", "words"])
 
-    sample = docs.join(labels.where(part), "doc_id").select(F.col("good").cast("int"), "text")
+    sample = docs.select("doc_id", "text").join(labels.where(part), "doc_id").select(F.col("good").cast("int"), "text")
     sample = sample.mapInArrow(describe, "good int, form array<double>, words array<bigint>").toPandas()
     model = None
     if sample["good"].nunique() == 2:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.bwt import repeated_windows
+from shelfspark.llm.components import packed, unpacked
 from shelfspark.llm.passages import Window, between, removed, repeated_spans
 from shelfspark.sources.tables import read_table
 
@@ -59,9 +60,9 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_BYTES, gram: int = ANCHO
             rows.append(text)
         return pd.Series(rows, dtype=object)
 
-    found = repeated_spans(docs, Window(size, gram, words=False), repeated_windows)
+    found = repeated_spans(packed(docs, "doc_id", "text"), Window(size, gram, words=False), repeated_windows)
     kept = found.withColumn("text", cut("text", "_repeated")).where("_repeated IS NULL OR length(text) > 0")
-    return kept.select(*docs.columns)
+    return kept.select(*unpacked(docs.columns, "doc_id", "text"))
 
 
 def deduplicated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
