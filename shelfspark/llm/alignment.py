@@ -50,14 +50,11 @@ def _byte_characters() -> dict[str, int]:
 class TokenizerPair:
     """Both tokenizers, and for each the bytes of its tokens."""
 
-    def __init__(self, definition: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+    first = second = None
 
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_proto=model)
+    def __init__(self, definition: str, model: bytes):
+        self.files = definition, model
+        self.load()
         self.blank = self.second.piece_to_id("▁")
         letters = _byte_characters()
         vocabulary = self.first.get_vocab()
@@ -79,6 +76,23 @@ class TokenizerPair:
         #: Each id as text with the sign that follows it: inside its side of a group, or at the end of it.
         self.written = pa.array(marked + [f"{k}{mark}" for k in range(len(two)) for mark in ",;"], pa.large_string())
 
+    def load(self) -> TokenizerPair:
+        """Make the encoders, unless they are there."""
+        if self.first is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+            from sentencepiece import SentencePieceProcessor
+            from tokenizers import Tokenizer
+
+            self.first = Tokenizer.from_str(self.files[0])
+            self.first.encode_special_tokens = True
+            self.second = SentencePieceProcessor(model_proto=self.files[1])
+        return self
+
+    def tables(self) -> TokenizerPair:
+        """Free the encoders and the words they remember; what remains describes the vocabularies."""
+        self.first = self.second = None
+        return self
+
     def _piece(self, k: int) -> bytes:
         piece = self.second.id_to_piece(k)
         if self.second.is_byte(k):
@@ -229,7 +243,7 @@ def encode_slices(docs: DataFrame, definition, model) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(definition.value, model.value)
+        pair = tokenizer_pair(definition.value, model.value).load()
         for batch in batches:
             data, offsets = T.flat(batch.column("text"))
             for i, j in T.slices(offsets, SLICE):
@@ -242,7 +256,7 @@ def encode_slices(docs: DataFrame, definition, model) -> DataFrame:
                 packed = [pa.array([numbers.astype(np.int32).tobytes()]) for numbers in (firsts, codes, *one, *two)]
                 yield pa.RecordBatch.from_arrays([docs, *packed], ["docs", *_PACKED])
 
-    blank = F.when(F.col("text") != "", F.concat(F.lit(" "), "text"))
+    blank = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")  # without nulls, tasks need no copy of a batch
     schema = "docs array<bigint>, " + ", ".join(f"{name} binary" for name in _PACKED)
     return docs.select(F.col("doc_id").cast("long"), blank.alias("text")).mapInArrow(encode, schema)
 
@@ -265,7 +279,7 @@ def count_links(slices: DataFrame, definition, model) -> DataFrame:
     """How many links the corpus has of each pair of ids: ``pair`` (first id times 2**32, plus the second) and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(definition.value, model.value)
+        pair = tokenizer_pair(definition.value, model.value).tables()
         plain, others, held = np.zeros(len(pair.same), np.int64), [], 0
         for _, found, units, _ in _aligned(batches, pair):
             times = np.bincount(units, minlength=len(found.groups))[found.unit]
@@ -336,7 +350,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, kept_pairs: in
     known = context.broadcast((kept["pair"].to_numpy(), kept["n"].to_numpy(), top))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(definition.value, model.value)
+        pair = tokenizer_pair(definition.value, model.value).tables()
         pairs, numbers, top = known.value
         for row, found, units, firsts in _aligned(batches, pair):
             n = np.zeros(len(found.links), np.int64)
@@ -366,7 +380,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, kept_pairs: in
         return described.select(*names)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(definition.value, model.value)
+        pair = tokenizer_pair(definition.value, model.value).tables()
         pairs = known.value[0]
         for row, found, units, firsts in _aligned(batches, pair):
             at = np.flatnonzero(~np.isin(found.links, pairs))
