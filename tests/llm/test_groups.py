@@ -8,7 +8,7 @@ import numpy as np
 
 from shelfspark.llm.components import components
 from shelfspark.llm.minhash import near_duplicates
-from shelfspark.llm.vectors import near_vectors
+from shelfspark.llm.vectors import Subspace, near_vectors
 
 
 def smallest_reachable(ids, links):
@@ -107,3 +107,26 @@ def test_near_vectors_of_several_lengths_and_in_double_precision(spark):
     frame = spark.createDataFrame(close, "vec_id long, embedding array<double>")
     assert [r["n_links"] for r in near_vectors(frame, 1 - 4e-11).collect()] == [0, 0]
     assert [r["n_links"] for r in near_vectors(frame, 1 - 6e-11).collect()] == [1, 1]
+
+
+def test_near_vectors_in_many_boxes(spark):
+    draw = np.random.default_rng(8)
+    rows = draw.standard_normal((900, 16))
+    rows = np.concatenate([rows, rows[:500] + 0.05 * draw.standard_normal((500, 16)), rows[0] + 0.03 * draw.standard_normal((300, 16))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    least = smallest_reachable(range(len(unit)), np.argwhere(np.triu(near)).tolist())
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(frame, chunk=150).collect()}
+    assert got == {i: (int(near[i].sum()), least[i]) for i in range(len(unit))}
+
+
+def test_vectors_are_sent_to_few_boxes_however_many_there_are():
+    draw = np.random.default_rng(9)
+    rows = draw.standard_normal((2000, 64))  # no axis is wider than the others, so cells tell few pairs apart
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for count in (50_000, 800_000):
+        own, visiting, boxes = Subspace(rows, count, 0.95).boxes(rows, np.arange(len(rows)))
+        assert len(own) == len(rows) and len(visiting) <= 8 * len(rows)
+        assert len(set(zip(visiting.tolist(), boxes.tolist(), strict=True))) == len(visiting)
