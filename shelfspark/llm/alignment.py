@@ -32,6 +32,8 @@ from shelfspark.sources.tables import read_table
 SLICE = 1 << 21
 JOINED = 64
 ENCODED = 200
+#: Slices that lie in one file, a few megabytes each.
+SLICES_PER_FILE = 4
 #: Pairs whose counts are sent to every task, about 16 bytes each; the counts of rarer ones are joined.
 KEPT_PAIRS = 1 << 20
 #: Pairs that a task holds while it counts.
@@ -338,7 +340,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, kept_pairs: in
     with open(piece_path, "rb") as file:
         model = context.broadcast(file.read())
     slices = encode_slices(docs, definition, model).withColumn("slice", F.monotonically_increasing_id())
-    slices = stored(slices, "token_slices")
+    slices = stored(slices, "token_slices", SLICES_PER_FILE)
     counts = stored(count_links(slices, definition, model), "pair_counts")
     second = F.col("pair").bitwiseAND((1 << 32) - 1).alias("second")
     tops = counts.groupBy(second).agg(F.max("n").alias("top"))  # a row for each id at most

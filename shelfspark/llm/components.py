@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from shelfspark.session import scratch_path
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a frame to the shared folder and read it back: its plan ends there."""
+def stored(frame: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
+    """Write a frame to the shared folder and read it back: its plan ends there.
+
+    ``rows_per_file`` keeps files of very large rows short, since a task that writes or reads one holds a hundred of them.
+    """
     path = scratch_path(frame.sparkSession, purpose)
-    frame.write.parquet(path)
+    frame.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -70,3 +70,10 @@ def test_alignment_equals_a_plain_walk(spark, paths, kept_pairs):
         assert row["n_best"] == sum(counts[link] == top[link[1]] for link in links)
         assert row["count_sum"] == sum(counts[link] for link in links)
     assert align_texts(frame.limit(0), *paths).count() == 0
+
+
+def test_large_rows_are_stored_in_short_files(spark):
+    from shelfspark.llm.components import stored
+
+    kept = stored(spark.range(9).coalesce(1), "short_files", 2)
+    assert kept.count() == 9 and len(kept.inputFiles()) == 5
