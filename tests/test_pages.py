@@ -201,3 +201,15 @@ def test_quarantine_keeps_content_and_the_rest_is_processed(spark, tmp_path):
     assert side == {"no_id": '{"name":"lost"}', "unparseable": '{"results": [{"id": 2'}
     done = landing.process_year(spark, str(tmp_path), 2024, str(tmp_path / "out"), skip_unreadable=True).collect()
     assert {r["item"]: r["rows"] for r in done}["bad_files"] == 0 and all(r.written for r in done)
+
+
+def test_records_by_year_read_each_body_once(spark, data_dir):
+    from shelfspark.plans.landing import records_by_year, year_records
+
+    root = str(data_dir / "sf0.001")
+    found = records_by_year(spark, root)
+    assert list(found) == sorted(found) and found
+    for year, records in found.items():
+        assert "body" not in records._jdf.queryExecution().toString()
+        want = year_records(spark, root, year)
+        assert sorted(map(str, records.select(want.columns).collect())) == sorted(map(str, want.collect()))
