@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import catalog as C
 from shelfspark.operators import extract as X
 from shelfspark.operators import normalize as N
-from shelfspark.plans.landing import read_processed, write_year_tables, year_records
+from shelfspark.plans.landing import read_processed, records_by_year, write_year_tables
 from shelfspark.plans.loads import load_tables_into
 from shelfspark.session import scratch_path
 from shelfspark.sources import pages as PG
@@ -78,22 +78,16 @@ def popularity_history(spark: SparkSession, root: str, first: int = 2020, last:
     return found.select(day.alias("month"), "genre_id", "games_count", "total_added", "gained")
 
 
-def loaded_years(spark: SparkSession, root: str) -> list[int]:
-    """Years with page records, in order."""
-    pages = PG.page_envelopes(read_page_files(spark, root)).where("year IS NOT NULL AND size(results) > 0")
-    return sorted(row["year"] for row in pages.select("year").distinct().collect())
-
-
 def dimension_history(spark: SparkSession, root: str) -> DataFrame:
     """Every name a genre or platform id has had across the yearly loads, with the first and last load that left it so.
 
     The dimensions themselves keep only the newest name.
     """
-    years = loaded_years(spark, root)
+    records_of = records_by_year(spark, root)
+    years = list(records_of)
     schema = "dimension string, id long, name string, year long"
     names = spark.createDataFrame([], schema)
-    for year in years:
-        records = year_records(spark, root, year)
+    for year, records in records_of.items():
         for dimension, built in (("genre", N.build_genres(records)), ("platform", N.build_platforms(records))):
             rows = built.toDF("id", "name").where("id IS NOT NULL")
             names = names.unionByName(
@@ -144,8 +138,8 @@ def load_stored_years(spark: SparkSession, root: str, processed: str | None = No
     Every load, and the count, opens the warehouse anew by its folder, as separate runs do.
     """
     processed, warehouse = processed or scratch_path(spark, "processed"), warehouse or scratch_path(spark, "warehouse")
-    for year in loaded_years(spark, root):
-        tables = N.build_tables(year_records(spark, root, year))
+    for year, records in records_by_year(spark, root).items():
+        tables = N.build_tables(records)
         write_year_tables(tables, processed, year)
         load_stored_year(spark.newSession(), processed, year, warehouse)
     held = Warehouse(spark, warehouse)
