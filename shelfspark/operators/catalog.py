@@ -57,8 +57,13 @@ def current_state(feed: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def current_values(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """Only the chosen columns of each game's newest state (no repeat removal needed)."""
-    return last_per_key(feed, ["game_id"], ["updated", *TABLE_ORDER], ["game_id", *columns])
+    """Only the chosen columns of each game's newest state (no repeat removal needed).
+
+    Only ids and positions are sorted.  Whole rows are then picked by position, which
+    spreads them evenly, however many states a game has.
+    """
+    newest = last_per_key(feed, ["game_id"], ["updated", *TABLE_ORDER], TABLE_ORDER).select(*TABLE_ORDER)
+    return feed.join(newest.hint("shuffle_hash"), TABLE_ORDER, "left_semi").select("game_id", *columns)
 
 
 def state_changes(feed: DataFrame) -> DataFrame:

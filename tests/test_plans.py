@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.operators import marts as M
+from shelfspark.operators.catalog import current_values
 from shelfspark.plans import feed, loads, marts
 
 from .conftest import plan_text, rows
@@ -44,3 +46,19 @@ def test_results_ignore_partitioning(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert few == many
+
+
+def _sorts(df) -> list[str]:
+    """The plan's sort nodes, each with its input columns."""
+    return [node for node in plan_text(df).split("\n\n") if ") Sort" in node.split("\n", 1)[0] and "SortAggregate" not in node.split("\n", 1)[0]]
+
+
+def test_newest_states_are_found_without_sorting_whole_rows(spark):
+    spread = [(1, f"2024-01-{day:02d}", "a", day, f"state {day}") for day in range(1, 29)]
+    late = [(2, "2024-05-01", "a", 90, "new"), (2, "2024-01-01", "b", 1, "late"), (2, "2024-05-01", "b", 0, "tie")]
+    without_id = [(None, "2024-01-01", "a", 91, "older"), (None, "2024-01-02", "a", 92, None), (3, None, "a", 93, "undated")]
+    feed_rows = spark.createDataFrame(spread + late + without_id, "game_id long, updated string, _file string, _row long, name string")
+    newest = current_values(feed_rows.withColumn("updated", F.to_timestamp("updated")), ["name"])
+    assert {tuple(r) for r in newest.collect()} == {(1, "state 28"), (2, "tie"), (None, None), (3, "undated")}
+    assert newest.count() == 4
+    assert _sorts(newest) and not any("name#" in node for node in _sorts(newest))
