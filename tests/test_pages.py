@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfspark.plans import landing
 from shelfspark.sources import pages as PG
 
+from .conftest import plan_text
+
 SCALES = ["sf0.01", "odd"]
 
 
@@ -134,6 +136,18 @@ def test_odd_shapes(spark):
     assert ("year=2024/a_20240101_20240131_006.json", None, "unparseable") in quarantined
 
 
+def test_quarantine_reads_each_body_once(spark):
+    # made-up pages, two of them broken on purpose
+    bodies = ['{"results": [{"id": 1}, {"id": null, "name": "x"}, 7, null, {"id": "no number"}]}', '{"results": 5}', "{", '{"count": 0}', '{"results": []}']
+    pages = spark.createDataFrame([(f"year=2024/a_20240101_20240131_{i:03d}.json", body) for i, body in enumerate(bodies)], "file_path string, body string")
+    found = PG.quarantine(PG.page_envelopes(pages))
+    assert {(int(r.file_path[-8:-5]), r.pos, r.reason, r.content) for r in found.collect()} == {
+        (0, 1, "no_id", '{"id":null,"name":"x"}'), (0, 2, "not_an_object", "7"), (0, 3, "not_an_object", "null"), (0, 4, "no_id", '{"id":"no number"}'),
+        (1, None, "results_not_array", bodies[1]), (2, None, "unparseable", bodies[2]),
+    }
+    assert "Union" not in plan_text(found)
+
+
 def test_redact_is_idempotent_and_keeps_other_text(spark):
     # made-up access keys, for the test only
     bodies = [
