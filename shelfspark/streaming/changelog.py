@@ -9,8 +9,7 @@ The current table is the newest row per key (``current``).  So that readers
 never scan the whole history, the sink folds everything up to batch ``n``
 into a snapshot (``_snapshots/upto=<n>``) every ``compact_every`` batches;
 ``current`` then reads the newest snapshot plus the batches after it, and
-partition pruning skips the rest.  The fold is an aggregate per key, so it
-stays partial however many batches exist.
+partition pruning skips the rest.
 """
 
 from __future__ import annotations
@@ -59,17 +58,22 @@ def read_changelog(spark: SparkSession, root: str) -> DataFrame:
 
 def current(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The newest row per key across the snapshot and the batches after it."""
-    log = read_changelog(spark, root)
+    return _newest(read_changelog(spark, root), keys)
+
+
+def _newest(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key's last batch.
+
+    A key has few rows, one per batch, so whole rows are shuffled before they are sorted: one
+    sorted file after the other would need memory for all that a compressed file holds.
+    """
     values = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return log.repartition(*keys).groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def snapshot(spark: SparkSession, root: str, keys: Sequence[str], upto: int) -> None:
     """Fold the log up to batch ``upto`` into ``_snapshots/upto=<upto>``."""
     root = root.rstrip("/")
-    log = read_changelog(spark, root).where(F.col("batch_id") <= upto)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    folded = log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    folded = _newest(read_changelog(spark, root).where(F.col("batch_id") <= upto), keys)
     folded.write.mode("overwrite").parquet(f"{root}/{SNAPSHOTS}/upto={upto}")

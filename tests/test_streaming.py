@@ -12,6 +12,9 @@ from shelfspark.plans.requests import fetch_totals
 from shelfspark.session import local_path, scratch_path
 from shelfspark.sources.tables import read_table
 from shelfspark.streaming import jobs
+from shelfspark.streaming.changelog import ChangelogSink, current
+
+from .conftest import plan_text
 
 
 def _arrive(spark, df, order, folder, parts):
@@ -69,3 +72,14 @@ def test_fetch_monitor_matches_batch(spark, data_dir):
         "run_id", "window_start", "attempts", "page_attempts", "ok", "failed", "records").collect())
     want = sorted(tuple(r) for r in fetch_totals(spark, root).collect())
     assert got == want
+
+
+def test_changelog_is_shuffled_before_it_is_sorted(spark):
+    root = scratch_path(spark, "test-changelog")
+    sink = ChangelogSink(root, ["id"])
+    for batch_id, rows in enumerate(([(1, "a"), (None, "b"), (3, "c")], [(1, "d"), (None, None)])):
+        sink(spark.createDataFrame(rows, "id long, name string"), batch_id)
+    newest = current(spark, root, ["id"])
+    assert {tuple(r) for r in newest.collect()} == {(1, "d"), (None, None), (3, "c")}
+    tree = plan_text(newest).split("\n\n")[0]  # the scan is its last line
+    assert "Sort" in tree and tree.rindex("Exchange") > tree.rindex("Sort")
