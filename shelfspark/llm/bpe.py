@@ -197,7 +197,7 @@ def encode_texts(docs: DataFrame, rank_path: str) -> DataFrame:
                     )
 
     return docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "text").mapInArrow(
-        encode, "doc_id bigint, n_tokens bigint, ids binary"
+        T.releasing(encode), "doc_id bigint, n_tokens bigint, ids binary"
     )
 
 
@@ -218,7 +218,7 @@ def decode_ids(encoded: DataFrame, rank_path: str) -> DataFrame:
             )
             yield batch.append_column("decoded", texts.cast(pa.binary()))
 
-    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
+    return encoded.mapInArrow(T.releasing(decode), StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

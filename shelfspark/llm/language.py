@@ -206,7 +206,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=[field.name for field in schema])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select("*", has_letter).mapInArrow(predict, schema)
+    return docs.select("*", has_letter).mapInArrow(T.releasing(predict), schema)
 
 
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
     kinds = [pa.int64()] * 4 + [pa.binary()]
     schema = "doc bigint, size bigint, one bigint, two bigint, sketch binary"
-    return docs.mapInArrow(sketch, schema)
+    return docs.mapInArrow(T.releasing(sketch), schema)
 
 
 def likely(pairs: DataFrame, folded: DataFrame, percent: int) -> DataFrame:
@@ -142,7 +142,7 @@ def likely(pairs: DataFrame, folded: DataFrame, percent: int) -> DataFrame:
     for end in ("a", "b"):
         own = folded.select(F.col("doc").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in ("size", "sketch")))
         pairs = pairs.join(own, end)
-    return pairs.mapInPandas(estimate, "a bigint, b bigint")
+    return pairs.mapInPandas(T.releasing(estimate), "a bigint, b bigint")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,7 +178,7 @@ def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             one, two = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["a", "b"])
 
-    return rows.select("a", "doc", "text").mapInArrow(compare, "a bigint, b bigint")
+    return rows.select("a", "doc", "text").mapInArrow(T.releasing(compare), "a bigint, b bigint")
 
 
 def meetings(folded: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def meetings(folded: DataFrame) -> DataFrame:
             doc = np.repeat(batch.column("doc").to_numpy(), BANDS)
             yield pa.RecordBatch.from_arrays([pa.array(bands(sketch).ravel()), pa.array(doc)], ["band", "doc"])
 
-    filed = folded.select("doc", "sketch").mapInArrow(file, "band bigint, doc bigint").repartition("band")
+    filed = folded.select("doc", "sketch").mapInArrow(T.releasing(file), "band bigint, doc bigint").repartition("band")
     shared = filed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     filed = stored(filed.join(shared, "band"), "bands")
     company = filed.groupBy("doc").agg(F.sum("members").alias("company"))
@@ -273,7 +273,7 @@ def _across(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             one, two = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.int64()), pa.array(two, pa.int64())], ["a", "b"])
 
-    return dealt.mapInArrow(compare, "a bigint, b bigint")
+    return dealt.mapInArrow(T.releasing(compare), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -158,7 +158,7 @@ def runs(docs: DataFrame, window: Window, buckets: int) -> DataFrame:
             yield entries(bucket[firsts], np.append(firsts, len(bucket)), False, [run[name][order] for name, _ in RUN + PLACE])
 
     schema = f"bucket int, settled boolean, {_ENTRY}"
-    return docs.select("doc", "version", "text").mapInArrow(find, schema)
+    return docs.select("doc", "version", "text").mapInArrow(T.releasing(find), schema)
 
 
 def _groups(key: np.ndarray) -> list[tuple[int, int]]:
@@ -208,7 +208,7 @@ def settle(entries: DataFrame, buckets: int) -> DataFrame:
         yield _places({name: run[name][first] for name in run}, np.zeros(len(first), bool), _fineness(sizes))
 
     schema = "doc bigint, version bigint, start bigint, count bigint, offset bigint, anchor bigint, settled boolean, fine int"
-    return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, schema)
+    return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(T.releasing(meet), schema)
 
 
 def _fineness(sizes: np.ndarray) -> np.ndarray:
@@ -287,7 +287,7 @@ def pieces(docs: DataFrame, places: DataFrame, window: Window) -> DataFrame:
             yield pd.DataFrame(rows, columns=columns)
 
     joined = docs.join(own, ["doc", "version"]).select("doc", "version", "text", "runs")
-    return joined.mapInPandas(cut, f"key bigint, {_SPAN}, piece binary")
+    return joined.mapInPandas(T.releasing(cut), f"key bigint, {_SPAN}, piece binary")
 
 
 def compare(found: DataFrame, window: Window, resolver: Resolver, buckets: int) -> DataFrame:
@@ -314,7 +314,7 @@ def compare(found: DataFrame, window: Window, resolver: Resolver, buckets: int)
                 yield _repeated(unit, resolver(list(unit["piece"]), unit["count"].to_numpy(np.int64), window.size))
                 begin = end
 
-    return found.repartition(buckets, "key").mapInPandas(meet, _SPAN)
+    return found.repartition(buckets, "key").mapInPandas(T.releasing(meet), _SPAN)
 
 
 def _repeated(unit: pd.DataFrame, again: list[np.ndarray]) -> pd.DataFrame:

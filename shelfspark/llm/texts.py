@@ -8,7 +8,9 @@ the control characters 0x09 to 0x0D; null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def releasing(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task`` over batches, which at its end gives the memory it has freed back to the system.
+
+    Spark keeps its Python workers for later tasks.  Idle ones would each hold the most that they ever took.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts or binaries back to back, and the offset of each (one more than rows)."""
     if column.null_count:

@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from shelfspark.llm import bpe, token_files
+from shelfspark.llm.texts import releasing
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -61,3 +62,19 @@ def test_code_lengths_are_a_full_prefix_code_within_the_limit():
         used = lengths[lengths > 0]
         assert ((counts > 0) == (lengths > 0)).all() and used.max() <= token_files.MOST_BITS
         assert len(used) == 1 or (2.0**-used).sum() == 1
+
+
+def test_a_finished_task_holds_no_freed_memory():
+    def held() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    def task(batches):
+        for size in batches:
+            blocks = [bytes(size) for _ in range(200_000)]
+            kept.append(blocks[-1])  # lies above all that is freed
+            yield len(blocks)
+
+    kept, before = [], held()
+    assert list(releasing(task)(iter([1000]))) == [200_000]
+    assert held() - before < 50_000_000
