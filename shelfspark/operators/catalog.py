@@ -62,7 +62,7 @@ def current_values(feed: DataFrame, columns: list[str]) -> DataFrame:
     Only ids and positions are sorted.  Whole rows are then picked by position, which
     spreads them evenly, however many states a game has.
     """
-    newest = last_per_key(feed, ["game_id"], ["updated", *TABLE_ORDER], TABLE_ORDER).select(*TABLE_ORDER)
+    newest = feed.groupBy("game_id").agg(F.max(F.struct("updated", *TABLE_ORDER)).alias("_at")).select("_at._file", "_at._row")
     return feed.join(newest.hint("shuffle_hash"), TABLE_ORDER, "left_semi").select("game_id", *columns)
 
 

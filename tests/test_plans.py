@@ -62,3 +62,10 @@ def test_newest_states_are_found_without_sorting_whole_rows(spark):
     assert {tuple(r) for r in newest.collect()} == {(1, "state 28"), (2, "tie"), (None, None), (3, "undated")}
     assert newest.count() == 4
     assert _sorts(newest) and not any("name#" in node for node in _sorts(newest))
+
+
+def test_newest_states_hold_each_position_once(spark):
+    feed_rows = spark.createDataFrame([(1, "a", 1, "x")], "game_id long, _file string, _row long, name string")
+    plan = plan_text(current_values(feed_rows.withColumn("updated", F.current_timestamp()), ["name"]))
+    found = [line for line in plan.splitlines() if line.startswith("Functions") and "partial_" in line]
+    assert found and all(line.count("_file#") == 1 for line in found)
