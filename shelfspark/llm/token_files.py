@@ -12,6 +12,7 @@ that is lost and run again leaves nothing behind.
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,11 +35,18 @@ KEPT_BYTES = 3 << 23
 #: Words that are encoded as one text, and texts given to the tokenizer at once.
 JOINED = 64
 ENCODED = 200
+#: Documents looked at for each part of the files, to make the parts about equal.
+LOOKED_AT = 50
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-_MARK = np.isin(np.arange(256), [ord(c) for c in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'])
+_LOWER = bytes(range(256)).lower()
+_BLANK, _LETTER, _MARK = 1, 2, 3
+#: The kind of each lower-cased byte; 0 for all others.
+_KINDS = bytearray(256)
+for _kind, _members in (
+    (_BLANK, np.flatnonzero(T.BLANK)), (_LETTER, range(97, 123)), (_MARK, b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')
+):
+    for _byte in _members:
+        _KINDS[_byte] = _kind
 
 
 class WordEncoder:
@@ -76,27 +84,28 @@ class WordEncoder:
         for i in range(0, len(alone), ENCODED):
             some = alone[i : i + ENCODED]
             self.known.update(zip(some, (ids.tobytes() for ids in self._ids([w.decode() for w in some])), strict=True))
-        self.kept += sum(len(word) + len(self.known[word]) for word in words)
+        self.kept += sum(map(len, words)) + sum(map(len, map(self.known.__getitem__, words)))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For slices ``i`` to ``j`` of the texts: their ids back to back, each text's followed by ``end``."""
-        data = _LOWER[data]
-        blank, cut = T.BLANK[data], np.zeros(len(data) + 1, bool)
+        data = data.tobytes().translate(_LOWER)
+        kinds, cut = np.frombuffer(data.translate(_KINDS), np.uint8), np.zeros(len(data) + 1, bool)
+        left, right = kinds[:-1], kinds[1:]
         # The tokenizer never joins across blanks, nor a letter with a following mark other than an apostrophe.
-        cut[1:-1] = (blank[:-1] & ~blank[1:]) | (_LETTER[data[:-1]] & _MARK[data[1:]])
+        cut[1:-1] = ((left == _BLANK) & (right != _BLANK)) | ((left == _LETTER) & (right == _MARK))
         cut[offsets] = True
         bounds = np.flatnonzero(cut)
         firsts = np.searchsorted(bounds, offsets)
         words = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         ).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = [word.rstrip() for word in words.dictionary.to_numpy(zero_copy_only=False)]
         if self.kept > KEPT_BYTES:
             self.known, self.kept = {}, 0
-        self._learn([word for word in distinct if word not in self.known])
+        self._learn(list(dict.fromkeys(word for word in distinct if word not in self.known)))
         rows = [self.known[word] for word in distinct]
         ids = np.frombuffer(b"".join(rows), np.uint32)
-        sizes = np.array([len(row) // 4 for row in rows], np.int64)
+        sizes = np.fromiter(map(len, rows), np.int64, len(rows)) // 4
         starts, codes = np.cumsum(sizes) - sizes, words.indices.to_numpy()
         for i, j in T.slices(offsets, SLICE):
             own = codes[firsts[i] : firsts[j]]
@@ -205,6 +214,13 @@ class Codebook:
         return ids[np.arange(CHECKPOINT) < counts[:, None]]
 
 
+def part_bounds(tokens: DataFrame, parts: int) -> list[tuple[int, int]]:
+    """The first document of every part but the first, so that ``parts`` parts in ascending order are about equal."""
+    keys = tokens.select("doc", "version")
+    found = sorted(map(tuple, keys.sample(min(1.0, LOOKED_AT * parts / max(1, keys.count())), seed=1).collect()))
+    return [found[k * len(found) // parts] for k in range(1, parts)] if found else []
+
+
 def write_token_files(tokens: DataFrame, path: str) -> None:
     """Write ``tokens`` (doc, version, ids) by ascending document to ``path``, the code lengths beside the blocks."""
     spark = tokens.sparkSession
@@ -224,7 +240,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
     spark.createDataFrame([(lengths.tolist(),)], "lengths array<int>").write.parquet(f"{path}/code")
-    book = Codebook(lengths)
+    book, bounds_of_parts = Codebook(lengths), part_bounds(tokens, buckets)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,15 +251,17 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                 packed, stops, begins = book.pack(ids[offsets[i] : offsets[j]], bounds)
                 marked = (np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))) % CHECKPOINT == 0
                 marks = np.concatenate([[0], np.cumsum(marked)])[bounds].astype(np.int32)
+                keys = batch.select(["doc", "version"]).slice(i, j - i).columns
                 columns = [
-                    *batch.select(["doc", "version"]).slice(i, j - i).columns,
+                    pa.array([bisect_right(bounds_of_parts, key) for key in zip(*(k.to_pylist() for k in keys), strict=True)], pa.int32()),
+                    *keys,
                     pa.array(np.diff(bounds)),
                     pa.LargeBinaryArray.from_buffers(
                         pa.large_binary(), j - i, [None, pa.py_buffer(stops), pa.py_buffer(packed)]
                     ).cast(pa.binary()),
                     pa.ListArray.from_arrays(marks, begins[marked]),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "version", "size", "packed", "checkpoints"])
+                yield pa.RecordBatch.from_arrays(columns, ["place", "doc", "version", "size", "packed", "checkpoints"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
@@ -253,7 +271,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
             start = int(ends[-1]) if len(ends) else start
 
     schema = "doc bigint, version bigint, size bigint, packed binary, checkpoints array<bigint>"
-    ordered = tokens.mapInArrow(pack, schema).repartitionByRange(buckets, "doc", "version")
+    # Packed once: a partitioning by range would pack all documents a first time to find its bounds.
+    ordered = tokens.mapInArrow(pack, f"place int, {schema}").repartitionById(buckets, "place").drop("place")
     ordered = ordered.sortWithinPartitions("doc", "version").withColumn("part", F.spark_partition_id())
     ordered.mapInArrow(place, f"{schema}, part int, start bigint").drop("version").write.parquet(f"{path}/blocks")
 

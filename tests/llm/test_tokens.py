@@ -6,12 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfspark.llm import bpe, token_files
-from shelfspark.llm.texts import releasing
+from shelfspark.llm.texts import flat, releasing
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,6 +57,30 @@ def test_token_files_hold_the_library_ids_in_order(spark, texts, tmp_path):
         start += len(ids)
 
 
+def test_a_word_is_encoded_once_whatever_follows_it():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        encoder = token_files.WordEncoder(file.read())
+    data, offsets = flat(pa.array(["word Word, word\n word", "word"]))
+    assert len(list(encoder.encode(data, offsets, 2))) == 1
+    assert sorted(encoder.known) == [b",", b"word"]
+
+
+def test_documents_are_packed_once(spark, tmp_path):
+    """The ids are read to count them and to pack them, and never to place the documents."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def ids(doc):
+        read.add(1)
+        return np.array([doc, 2], "<u4").tobytes()
+
+    tokens = spark.range(500).select(F.col("id").alias("doc"), F.lit(0).cast("long").alias("version"), ids("id").alias("ids"))
+    token_files.write_token_files(tokens, str(tmp_path / "tokens"))
+    assert read.value == 1000
+    rows = token_files.read_token_files(spark, str(tmp_path / "tokens")).orderBy("doc_id").collect()
+    assert [(row["doc_id"], row["start"]) for row in rows] == [(i, 2 * i) for i in range(500)]
+
+
 def test_code_lengths_are_a_full_prefix_code_within_the_limit():
     draw = np.random.default_rng(3)
     for counts in (draw.zipf(1.2, 300), 2 ** np.arange(40), np.array([5, 0, 0, 9]), np.array([0, 3])):
