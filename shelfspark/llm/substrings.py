@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm.bwt import repeated_windows
 from shelfspark.llm.components import packed, unpacked
 from shelfspark.llm.passages import Window, between, removed, repeated_spans
+from shelfspark.llm.texts import releasing
 from shelfspark.sources.tables import read_table
 
 WINDOW_BYTES = 100
@@ -28,16 +31,17 @@ def remove_repeated_bytes(docs: DataFrame, size: int = WINDOW_BYTES, gram: int =
     equal id and text count as one document.
     """
 
-    @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text, windows in zip(texts, repeated, strict=True):
-            data = b"" if text is None else text.encode()
-            spans = removed(windows, size)
-            kept = b"".join(data[a:b] for a, b in between(spans, len(data)))
-            rows.append((len(data), len(data) - len(kept), len(spans), kept))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, repeated in batches:
+            rows = []
+            for text, windows in zip(texts, repeated, strict=True):
+                data = b"" if text is None else text.encode()
+                spans = removed(windows, size)
+                kept = b"".join(data[a:b] for a, b in between(spans, len(data)))
+                rows.append((len(data), len(data) - len(kept), len(spans), kept))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    cut = F.pandas_udf(releasing(cut), "n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
     found = repeated_spans(docs.select("doc_id", "text"), Window(size, gram, words=False), repeated_windows)
     return found.select("doc_id", cut("text", "_repeated").alias("cut")).select("doc_id", "cut.*")
 
@@ -49,19 +53,19 @@ def without_repeats(docs: DataFrame, size: int = WINDOW_BYTES, gram: int = ANCHO
     empty before.  Other columns stay as they are.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        rows = []
-        for text, windows in zip(texts, repeated, strict=True):
-            if windows is not None and len(windows):
-                data = text.encode()
-                parts = between(removed(windows, size), len(data))
-                text = "".join(data[a:b].decode("utf-8", "ignore") for a, b in parts)
-            rows.append(text)
-        return pd.Series(rows, dtype=object)
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, repeated in batches:
+            rows = []
+            for text, windows in zip(texts, repeated, strict=True):
+                if windows is not None and len(windows):
+                    data = text.encode()
+                    parts = between(removed(windows, size), len(data))
+                    text = "".join(data[a:b].decode("utf-8", "ignore") for a, b in parts)
+                rows.append(text)
+            yield pd.Series(rows, dtype=object)
 
     found = repeated_spans(packed(docs, "doc_id", "text"), Window(size, gram, words=False), repeated_windows)
-    kept = found.withColumn("text", cut("text", "_repeated")).where("_repeated IS NULL OR length(text) > 0")
+    kept = found.withColumn("text", F.pandas_udf(releasing(cut), "string")("text", "_repeated")).where("_repeated IS NULL OR length(text) > 0")
     return kept.select(*unpacked(docs.columns, "doc_id", "text"))
 
 

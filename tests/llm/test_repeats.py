@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from functools import wraps
 
 import numpy as np
 import pytest
 
-from shelfspark.llm import bwt, passages
+from shelfspark.llm import bwt, passages, substrings
 from shelfspark.llm.phrases import located_phrases, remove_repeated_words
 from shelfspark.llm.substrings import remove_repeated_bytes, without_repeats
 
@@ -66,6 +67,25 @@ def test_odd_rows(spark):
     assert remove_repeated_bytes(frame.limit(0)).count() == remove_repeated_words(frame.limit(0)).count() == 0
 
 
+def test_cutting_texts_ends_with_the_release_of_memory(spark, monkeypatch):
+    ended = spark.sparkContext.accumulator(0)
+
+    def noted(task):
+        @wraps(task)
+        def run(batches):
+            yield from task(batches)
+            ended.add(1)
+
+        return run
+
+    monkeypatch.setattr(substrings, "releasing", noted, raising=False)
+    frame = spark.createDataFrame([(1, "a" * 300)], "doc_id long, text string")
+    for cut in (without_repeats, remove_repeated_bytes):
+        before = ended.value
+        assert cut(frame).count() == 1 and cut(frame).collect()
+        assert ended.value > before
+
+
 def test_cut_texts_hold_no_half_characters(spark):
     rows = [(1, "é" * 80), (2, "xé" + "é" * 80 + "ü")]
     texts = [row["text"] for row in without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 21, 9).collect()]
